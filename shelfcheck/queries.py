@@ -7,10 +7,15 @@ has to write files or gate on measured values.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcheck.plans import build
+from shelfcheck.plans import analytics, build, gates, snapshot
 from shelfcheck.plans.tables import EvidenceTables
+from shelfcheck.session import shared_dir
+from shelfcheck.sources.raw import Sources
 
 
 def _tables(spark: SparkSession, source_dir: str) -> EvidenceTables:
@@ -102,3 +107,79 @@ def catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmatched_price_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
     return build.unmatched_price_codes(t.prices, t.products)
+
+
+# ---------------------------------------------------------------- snapshot build
+
+def _snapshots_root(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/snapshots"
+
+
+def _new_snapshot_id() -> str:
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+
+
+def snapshot_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and publish a snapshot; returns its metrics as (metric, value) rows."""
+    result = snapshot.build_snapshot(spark, Sources.read(spark, source_dir), _snapshots_root(spark), _new_snapshot_id())
+    return snapshot.metrics_frame(spark, result.counts)
+
+
+def build_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and publish a snapshot; returns its one-row build report."""
+    result = snapshot.build_snapshot(spark, Sources.read(spark, source_dir), _snapshots_root(spark), _new_snapshot_id())
+    return spark.read.schema(snapshot.REPORT_SCHEMA).json(f"{result.path}/_report")
+
+
+def snapshot_file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build a snapshot; returns rows, bytes and SHA-256 of every table file it wrote."""
+    result = snapshot.build_snapshot(spark, Sources.read(spark, source_dir), _snapshots_root(spark), _new_snapshot_id())
+    return snapshot.snapshot_manifest(spark, result.path)
+
+
+def reconciliation_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three reconciliation gates, measured; raises GateError when one fails."""
+    t = _tables(spark, source_dir)
+    checks = gates.reconciliation_checks(t.products, t.prices, t.recall_links, t.catalogue)
+    rows = gates.enforce(checks)
+    return spark.createDataFrame(
+        [(r["check_name"], r["actual"], r["expected"], r["passed"]) for r in rows.values()],
+        "check_name string, actual bigint, expected bigint, passed boolean",
+    )
+
+
+# ---------------------------------------------------------------- interactive reads
+
+def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.overview(_tables(spark, source_dir))
+
+
+def catalogue_search(
+    spark: SparkSession, source_dir: str, q: str = "", status: str = "all", page: int = 1, page_size: int = 20
+) -> DataFrame:
+    return analytics.search(_tables(spark, source_dir), q, status, page, page_size)
+
+
+def _code_or_default(t: EvidenceTables, code: str | None) -> str | None:
+    return code if code is not None else analytics.best_evidenced_code(t)
+
+
+def product_drilldown(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    """Catalogue card of one code (default: the product with most price evidence)."""
+    t = _tables(spark, source_dir)
+    return analytics.product_card(t, _code_or_default(t, code))
+
+
+def product_notices(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.product_notices(t, _code_or_default(t, code))
+
+
+def product_latest_prices(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.product_latest_prices(t, _code_or_default(t, code))
+
+
+def product_price_trend(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return analytics.product_price_trend(t, _code_or_default(t, code))
