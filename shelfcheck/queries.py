@@ -12,9 +12,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcheck.plans import analytics, build, gates, snapshot
+from shelfcheck.plans import analytics, build, gates, review, snapshot
 from shelfcheck.plans.tables import EvidenceTables
 from shelfcheck.session import shared_dir
+from shelfcheck.sources import upload
 from shelfcheck.sources.raw import Sources
 
 
@@ -183,3 +184,41 @@ def product_latest_prices(spark: SparkSession, source_dir: str, code: str | None
 def product_price_trend(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
     t = _tables(spark, source_dir)
     return analytics.product_price_trend(t, _code_or_default(t, code))
+
+
+# ---------------------------------------------------------------- supplier review
+
+def supplier_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = Sources.read(spark, source_dir).supplier_files
+    return review.supplier_file_validation(upload.parsed_files(files))
+
+
+def supplier_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return review.supplier_review(t.supplier_files, t)
+
+
+def review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review.review_summary(supplier_review(spark, source_dir))
+
+
+def review_issue_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review.review_issue_histogram(supplier_review(spark, source_dir))
+
+
+def review_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review.review_csv_rows(supplier_review(spark, source_dir))
+
+
+def supplier_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _tables(spark, source_dir)
+    return review.supplier_exposure(review.supplier_review(t.supplier_files, t), t.supplier_files)
+
+
+def duplicate_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    files = Sources.read(spark, source_dir).supplier_files
+    return review.duplicate_skus(upload.upload_rows(upload.parsed_files(files)))
+
+
+def sample_supplier_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    return review.sample_supplier_file(_tables(spark, source_dir))
