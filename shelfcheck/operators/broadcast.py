@@ -1,0 +1,21 @@
+"""Broadcast hints behind a measured size bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are shipped whole to every task.
+LOOKUP_MAX_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Counting a lookup table is one cheap job; beyond the bound the join
+    falls back to Spark's own strategy (shuffled join, or AQE's runtime
+    broadcast when the shuffled side turns out small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcheck.plans import analytics, build, gates, review, snapshot
+from shelfcheck.plans import analytics, build, gates, measures, review, snapshot, star
 from shelfcheck.plans.tables import EvidenceTables
 from shelfcheck.session import shared_dir
 from shelfcheck.sources import upload
@@ -222,3 +222,119 @@ def duplicate_skus(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sample_supplier_file(spark: SparkSession, source_dir: str) -> DataFrame:
     return review.sample_supplier_file(_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- star schema and measures
+
+def _star(spark: SparkSession, source_dir: str) -> tuple[EvidenceTables, star.Star]:
+    t = _tables(spark, source_dir)
+    return t, star.Star.derive(t)
+
+
+def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_product(_tables(spark, source_dir))
+
+
+def fact_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.fact_price(_tables(spark, source_dir))
+
+
+def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_location(_tables(spark, source_dir))
+
+
+def dim_notice(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_notice(_tables(spark, source_dir))
+
+
+def fact_recall_link(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.fact_recall_link(_tables(spark, source_dir))
+
+
+def dim_price_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_price_date(_tables(spark, source_dir))
+
+
+def dim_recall_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.dim_recall_date(_tables(spark, source_dir))
+
+
+def unmapped_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return star.unmapped_categories(_tables(spark, source_dir))
+
+
+def star_relationship_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six relationship checks as a table.
+
+    The export enforces them (star.enforce_relationships raises a GateError
+    naming each failing relationship); this job reports them.
+    """
+    _, s = _star(spark, source_dir)
+    return star.relationship_checks(s)
+
+
+def star_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the star under the shared folder, gate it, and return rows per table.
+
+    When the relationship gate fails the export is not completed (no
+    manifest is written) and the job returns no rows.
+    """
+    folder = f"{shared_dir(spark)}/star/{_new_snapshot_id()}"
+    try:
+        return star.export_star(spark, _tables(spark, source_dir), folder).counts
+    except gates.GateError:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+
+
+def star_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, s = _star(spark, source_dir)
+    return measures.star_measures(s)
+
+
+def median_comparable_price(
+    spark: SparkSession, source_dir: str, selection: measures.Selection | None = None
+) -> DataFrame:
+    """Guarded median; by default for the best-evidenced code with its most observed currency and unit."""
+    t, s = _star(spark, source_dir)
+    if selection is None:
+        selection = measures.default_selection(t.prices, analytics.best_evidenced_code(t))
+    return measures.median_comparable_price(spark, s, selection)
+
+
+def rollup_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.rollup_coverage(_star(spark, source_dir)[1])
+
+
+def rollup_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.rollup_category(_star(spark, source_dir)[1])
+
+
+def rollup_notice_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.rollup_notice_month(_star(spark, source_dir)[1])
+
+
+def rollup_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.rollup_country(_star(spark, source_dir)[1])
+
+
+def rollup_median_month(
+    spark: SparkSession, source_dir: str, selection: measures.Selection | None = None
+) -> DataFrame:
+    """Monthly guarded median; by default for the best-evidenced code, currency and unit."""
+    t, s = _star(spark, source_dir)
+    if selection is None:
+        selection = measures.default_selection(t.prices, analytics.best_evidenced_code(t))
+    return measures.rollup_median_month(s, selection)
+
+
+def validation_checks(
+    spark: SparkSession, source_dir: str, selection: measures.Selection | None = None,
+    expected: dict | None = None,
+) -> DataFrame:
+    """Twelve star checks; expected values default to totals measured on the snapshot tables."""
+    t, s = _star(spark, source_dir)
+    if selection is None:
+        selection = measures.default_selection(t.prices, analytics.best_evidenced_code(t))
+    if expected is None:
+        expected = measures.expected_from_snapshot(t, selection)
+    return measures.validation_checks(spark, s, selection, expected)
