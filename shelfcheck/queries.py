@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcheck.plans import analytics, build, gates, measures, review, snapshot, star
+from shelfcheck.plans import analytics, audit, build, gates, measures, merge, review, snapshot, star, subset
 from shelfcheck.plans.tables import EvidenceTables
 from shelfcheck.session import shared_dir
 from shelfcheck.sources import upload
@@ -338,3 +340,72 @@ def validation_checks(
     if expected is None:
         expected = measures.expected_from_snapshot(t, selection)
     return measures.validation_checks(spark, s, selection, expected)
+
+
+# ---------------------------------------------------------------- audit and exposure
+
+def evidence_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.evidence_audit(_tables(spark, source_dir))
+
+
+def notice_price_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.notice_price_evidence(_tables(spark, source_dir))
+
+
+def store_recall_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.store_recall_exposure(_tables(spark, source_dir))
+
+
+def approx_distinct_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.approx_distinct_codes(_tables(spark, source_dir))
+
+
+def approx_monthly_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.approx_monthly_price_quantiles(_tables(spark, source_dir))
+
+
+# ---------------------------------------------------------------- demo subset
+
+def demo_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return subset.demo_selection(_tables(spark, source_dir))
+
+
+def demo_subset_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cut the demo subset into the shared folder; returns rows per subset table."""
+    folder = f"{shared_dir(spark)}/demo/{_new_snapshot_id()}"
+    return subset.export_subset(spark, _tables(spark, source_dir), folder)
+
+
+def demo_subset_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export a demo subset, then load it back through the manifest checks; returns its counts."""
+    t = _tables(spark, source_dir)
+    folder = f"{shared_dir(spark)}/demo/{_new_snapshot_id()}"
+    subset.export_subset(spark, t, folder)
+    loaded = subset.load_subset(spark, folder)
+    counts = subset.subset_counts(loaded)
+    about = spark.read.parquet(f"{folder}/_manifest/about")
+    report = snapshot.report_frame(
+        spark, "demo", datetime.now(timezone.utc), counts, t.source_manifests, {}, 0.0
+    ).withColumn("selection", F.lit(about.first()["selection"]))
+    report.coalesce(1).write.mode("errorifexists").json(f"{folder}/_load_report")
+    return snapshot.metrics_frame(spark, counts)
+
+
+# ---------------------------------------------------------------- incremental prices
+
+def default_cutoff(rows: DataFrame):
+    """Median upload time of the price rows: splits the table into two halves to merge."""
+    return rows.agg(F.percentile_approx(F.unix_micros("created"), 0.5).alias("m")).select(
+        F.timestamp_micros("m").alias("cutoff")
+    ).first()["cutoff"]
+
+
+def price_batch_merge(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
+    """Accepted prices built from rows uploaded before ``cutoff``, then upserted with the rest."""
+    t = _tables(spark, source_dir)
+    rows = t.price_rows
+    if cutoff is None:
+        cutoff = default_cutoff(rows)
+    earlier, batch = merge.split_by_upload_time(rows, cutoff)
+    base = merge.accepted_with_upload_time(earlier)
+    return merge.merge_price_batch(base, batch).select(*build.PRICE_COLUMNS)
