@@ -16,7 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def micros_since_epoch(ts_ntz: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ def _descending_key(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         return F.bitwise_not(F.unix_micros(col))
     if isinstance(dtype, T.TimestampNTZType):
-        return F.bitwise_not(F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, col))
+        return F.bitwise_not(micros_since_epoch(col))
     if isinstance(dtype, T.BooleanType):
         return ~col
     raise TypeError(f"descending order is not supported for {dtype.simpleString()}")

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from shelfcheck.functions.text import strip_ws
@@ -42,7 +43,11 @@ FIELD_TOO_LONG = "field_too_long"
 EMPTY = "empty"
 MALFORMED = "malformed_csv"
 
-PARSED_SCHEMA = "problem string, header array<string>, records array<array<string>>"
+PARSED_SCHEMA = T.StructType([
+    T.StructField("problem", T.StringType()),
+    T.StructField("header", T.ArrayType(T.StringType())),
+    T.StructField("records", T.ArrayType(T.ArrayType(T.StringType()))),
+])
 
 # Python workers need not have this package installed: the parser ships by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
