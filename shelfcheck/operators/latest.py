@@ -67,13 +67,31 @@ def order_key(df: DataFrame, order: list[By]) -> Column:
     return F.struct(*fields)
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list[By], count_as: str | None = None) -> DataFrame:
+def with_tie_break(df: DataFrame, keys: list[str], order: list[By]) -> list[By]:
+    """``order`` followed by every other orderable column, ascending with NULLs last.
+
+    Rows equal under the business order are interchangeable, but a fixed
+    choice among them makes every rerun produce the same table.
+    """
+    named = {t.column for t in order} | set(keys)
+    scalar = [
+        f.name for f in df.schema.fields
+        if f.name not in named and not isinstance(f.dataType, (T.MapType, T.StructType))
+    ]
+    return list(order) + [asc(c) for c in scalar]
+
+
+def keep_first(
+    df: DataFrame, keys: list[str], order: list[By], count_as: str | None = None, fixed_ties: bool = True
+) -> DataFrame:
     """One row per key: the first row under ``order``; optionally the group size.
 
-    Rows still tied under ``order`` are interchangeable; any of them may be
-    kept. Output columns are the input columns in input order, plus
-    ``count_as`` when given.
+    With ``fixed_ties`` remaining ties are broken on the other orderable
+    columns (see :func:`with_tie_break`). Output columns are the input
+    columns in input order, plus ``count_as`` when given.
     """
+    if fixed_ties:
+        order = with_tie_break(df, keys, order)
     payload_cols = [c for c in df.columns if c not in keys]
     payload = F.struct(*[F.col(c) for c in payload_cols])
     aggs = [F.min_by(payload, order_key(df, order)).alias("_kept")]
