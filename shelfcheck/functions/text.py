@@ -90,8 +90,12 @@ def ascii_fold(col: Column) -> Column:
         expanded = folded
         for ch, proj in multi:
             expanded = F.replace(expanded, F.lit(ch), F.lit(proj))
-        multi_class = "[" + "".join(_escape(ch) for ch, _ in multi) + "]"
-        folded = F.when(folded.rlike(multi_class), expanded).otherwise(folded)
+        # Guard: only texts holding such a character (rare) pay for the replace chain.
+        # Deleting them with translate and comparing lengths is one hash lookup per
+        # character, far cheaper than a regex class of a few hundred code points.
+        multi_chars = "".join(ch for ch, _ in multi)
+        holds_multi = F.length(F.translate(folded, multi_chars, "")) < F.length(folded)
+        folded = F.when(holds_multi, expanded).otherwise(folded)
     return F.regexp_replace(folded, "[^\\x00-\\x7F]", "")
 
 

@@ -81,6 +81,32 @@ def with_tie_break(df: DataFrame, keys: list[str], order: list[By]) -> list[By]:
     return list(order) + [asc(c) for c in scalar]
 
 
+def _decode(value: Column, dtype: T.DataType) -> Column:
+    """Inverse of :func:`_descending_key`."""
+    plain = F.bitwise_not(value)
+    if isinstance(dtype, T.LongType):
+        return plain
+    if isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
+        return plain.cast(dtype)
+    if isinstance(dtype, T.DateType):
+        return F.date_from_unix_date(plain.cast("int"))
+    if isinstance(dtype, T.TimestampType):
+        return F.timestamp_micros(plain)
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.timestamp_add("MICROSECOND", plain, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return ~value
+
+
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return True
+
+
 def keep_first(
     df: DataFrame, keys: list[str], order: list[By], count_as: str | None = None, fixed_ties: bool = True
 ) -> DataFrame:
@@ -89,16 +115,40 @@ def keep_first(
     With ``fixed_ties`` remaining ties are broken on the other orderable
     columns (see :func:`with_tie_break`). Output columns are the input
     columns in input order, plus ``count_as`` when given.
+
+    The row travels as one struct whose leading fields are the encoded
+    order terms and whose trailing fields are the remaining columns, so
+    ``min`` of that struct is the wanted row and every value crosses the
+    shuffle once.
     """
     if fixed_ties:
         order = with_tie_break(df, keys, order)
-    payload_cols = [c for c in df.columns if c not in keys]
-    payload = F.struct(*[F.col(c) for c in payload_cols])
-    aggs = [F.min_by(payload, order_key(df, order)).alias("_kept")]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    ordered = [t.column for t in order]
+    rest = [c for c in df.columns if c not in keys and c not in ordered]
+    aggs = []
+    if all(_orderable(types[c]) for c in rest):
+        fields: list[Column] = []
+        for i, term in enumerate(order):
+            col = F.col(term.column)
+            fields.append((col.isNull() if term.nulls_last else col.isNotNull()).alias(f"n{i}"))
+            fields.append((_descending_key(col, types[term.column]) if term.descending else col).alias(f"v{i}"))
+        fields += [F.col(c).alias(f"r{j}") for j, c in enumerate(rest)]
+        aggs.append(F.min(F.struct(*fields)).alias("_kept"))
+        decoded = {}
+        for i, term in enumerate(order):
+            v = F.col(f"_kept.v{i}")
+            decoded[term.column] = _decode(v, types[term.column]) if term.descending else v
+        for j, c in enumerate(rest):
+            decoded[c] = F.col(f"_kept.r{j}")
+    else:
+        payload = F.struct(*[F.col(c) for c in df.columns if c not in keys])
+        aggs.append(F.min_by(payload, order_key(df, order)).alias("_kept"))
+        decoded = {c: F.col(f"_kept.{c}") for c in df.columns if c not in keys}
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     grouped = df.groupBy(*keys).agg(*aggs)
-    out = [F.col(c) if c in keys else F.col(f"_kept.{c}").alias(c) for c in df.columns]
+    out = [F.col(c) if c in keys else decoded[c].cast(types[c]).alias(c) for c in df.columns]
     if count_as:
         out.append(F.col(count_as))
     return grouped.select(*out)
