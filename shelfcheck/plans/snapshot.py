@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from shelfcheck.plans import build
 from shelfcheck.plans.gates import CHECK_REPORT_KEYS, GateError, enforce, reconciliation_checks
 from shelfcheck.plans.tables import EvidenceTables, PublishedTables
-from shelfcheck.sources.files import exists, hand_over, manifest_of, write_table
+from shelfcheck.sources.files import exists, hand_over, manifest_of, run_concurrently, write_table
 from shelfcheck.sources.raw import Sources
 
 # Build-report metrics, in report order.
@@ -93,37 +93,34 @@ def report_frame(
     return spark.createDataFrame([row], REPORT_SCHEMA)
 
 
-def snapshot_counts(
-    t: EvidenceTables, written: PublishedTables
-) -> dict[str, int]:
-    """All build metrics, measured: raw counts from the sources, the rest from the written tables."""
-    src = t.product_source.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("gtin").isNull()).alias("invalid")
-    ).first()
-    cat = written.catalogue.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if((F.col("price_count") > 0) & (F.col("notice_count") > 0)).alias("three"),
-        F.count_if(F.col("name_conflict")).alias("conflicts"),
-    ).first()
-    counts = {
-        "product_source": src["rows"],
-        "products": written.products.count(),
-        "price_source": t.sources.price_observations.count(),
-        "prices": written.prices.count(),
-        "notices": written.notices.count(),
-        "recall_links": written.recall_links.count(),
-        "recall_rejected": written.recall_rejected.count(),
-        "catalogue": cat["rows"],
-        "locations": written.locations.count(),
-        "recall_source_records": t.sources.recall_notices.count(),
+def _stacked_counts(parts: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several tables in one Spark job: (name, count) rows unioned, then collected."""
+    stacked = None
+    for name, df in parts.items():
+        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        stacked = one if stacked is None else stacked.unionByName(one)
+    return {r["name"]: int(r["n"]) for r in stacked.collect()}
+
+
+def snapshot_counts(t: EvidenceTables, written: PublishedTables) -> dict[str, int]:
+    """All build metrics, measured on the written tables (recall records on the source)."""
+    counts = _stacked_counts({
+        "product_source": written.product_source,
+        "invalid_product_codes": written.product_source.where(F.col("gtin").isNull()),
+        "products": written.products,
+        "price_source": written.price_rows,
+        "prices": written.prices,
+        "notices": written.notices,
+        "recall_links": written.recall_links,
+        "recall_rejected": written.recall_rejected,
+        "catalogue": written.catalogue,
+        "locations": written.locations,
+        "recall_source_records": t.sources.recall_notices,
         "recall_price_overlap": written.recall_links.select("gtin")
-        .join(written.prices.select("gtin"), "gtin", "left_semi")
-        .distinct()
-        .count(),
-        "three_source_overlap": cat["three"],
-        "description_conflicts": cat["conflicts"],
-        "invalid_product_codes": src["invalid"],
-    }
+        .join(written.prices.select("gtin"), "gtin", "left_semi").distinct(),
+        "three_source_overlap": written.catalogue.where((F.col("price_count") > 0) & (F.col("notice_count") > 0)),
+        "description_conflicts": written.catalogue.where(F.col("name_conflict")),
+    })
     counts["duplicate_product_rows"] = (
         counts["product_source"] - counts["products"] - counts["invalid_product_codes"]
     )
@@ -131,14 +128,33 @@ def snapshot_counts(
 
 
 def write_snapshot_tables(spark: SparkSession, t: EvidenceTables, folder: str) -> PublishedTables:
-    """Write the eight snapshot tables, each step continuing from the files just written."""
-    products = hand_over(spark, t.products.sortWithinPartitions("gtin"), f"{folder}/products")
-    prices = hand_over(spark, t.prices.sortWithinPartitions("gtin", "observed_on"), f"{folder}/prices")
-    write_table(build.locations_latest(prices), f"{folder}/locations")
-    notices = hand_over(spark, t.notices, f"{folder}/notices")
-    blocks = t.recall_blocks
-    links = hand_over(spark, build.recall_links(blocks, notices), f"{folder}/recall_links")
-    write_table(build.recall_rejected(blocks, notices), f"{folder}/recall_rejected")
+    """Write the snapshot tables, each step continuing from the files just written.
+
+    The product, price and recall branches share no input and are written
+    concurrently; the review and the catalogue follow once their inputs exist.
+    """
+
+    def products_branch():
+        # Projected sources first: the code rules run once, in parallel, and are persisted.
+        product_src = hand_over(spark, t.product_source, f"{folder}/product_source")
+        return hand_over(spark, build.products_latest(product_src).sortWithinPartitions("gtin"), f"{folder}/products")
+
+    def prices_branch():
+        rows = hand_over(spark, t.price_rows, f"{folder}/price_rows")
+        prices = hand_over(
+            spark, build.prices_accepted(rows).sortWithinPartitions("gtin", "observed_on"), f"{folder}/prices"
+        )
+        write_table(build.locations_latest(prices), f"{folder}/locations")
+        return prices
+
+    def recalls_branch():
+        notices = hand_over(spark, t.notices, f"{folder}/notices")
+        blocks = t.recall_blocks
+        links = hand_over(spark, build.recall_links(blocks, notices), f"{folder}/recall_links")
+        write_table(build.recall_rejected(blocks, notices), f"{folder}/recall_rejected")
+        return notices, links
+
+    products, prices, (notices, links) = run_concurrently(products_branch, prices_branch, recalls_branch)
     review = hand_over(
         spark, build.description_conflict_flags(links, notices, products), f"{folder}/recall_product_review"
     )
@@ -159,9 +175,9 @@ def published_path(spark: SparkSession, snapshots_root: str, snapshot_id: str) -
 
 
 def build_snapshot(
-    spark: SparkSession, sources: Sources, snapshots_root: str, snapshot_id: str
+    spark: SparkSession, sources: Sources, snapshots_root: str, snapshot_id: str, source_dir: str | None = None
 ) -> BuildResult:
-    """Build, gate and publish one immutable snapshot."""
+    """Build, gate and publish one immutable snapshot (remembered for ``source_dir`` when given)."""
     started = time.time()
     root = f"{snapshots_root.rstrip('/')}/{snapshot_id}"
     if published_path(spark, snapshots_root, snapshot_id) is not None:
@@ -187,9 +203,34 @@ def build_snapshot(
     report.coalesce(1).write.mode("errorifexists").json(f"{folder}/_report")
     marker = spark.createDataFrame([(snapshot_id, folder)], "snapshot_id string, path string")
     write_table(marker.coalesce(1), f"{root}/_published")
+    if source_dir is not None:
+        remember(spark, source_dir, folder)
     return BuildResult(snapshot_id, folder, counts, checks, report)
 
 
+# Snapshots published in this application, by source folder: read-side jobs reuse them.
+_PUBLISHED: dict[tuple[str, str], str] = {}
+
+
+def remember(spark: SparkSession, source_dir: str, path: str) -> None:
+    _PUBLISHED[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = path
+
+
+def tables_for(spark: SparkSession, source_dir: str, snapshots_root: str) -> PublishedTables:
+    """Snapshot tables of a source folder: the one published in this application, else a new build.
+
+    Sources are immutable downloads, so a snapshot built from a folder stays
+    valid for it; read-side jobs then read the written tables instead of
+    re-deriving them from the raw sources.
+    """
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    sources = Sources.read(spark, source_dir)
+    if key not in _PUBLISHED:
+        snapshot_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+        build_snapshot(spark, sources, snapshots_root, snapshot_id, source_dir=source_dir)
+    return PublishedTables(spark, _PUBLISHED[key], sources)
+
+
 def snapshot_manifest(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """Rows, bytes and SHA-256 of every table file of a written snapshot."""
     from shelfcheck.plans.tables import SNAPSHOT_TABLES
@@ -199,5 +240,5 @@ def snapshot_manifest(spark: SparkSession, snapshot_path: str) -> DataFrame:
 
 __all__ = [
     "BuildResult", "GateError", "SnapshotExists", "build_snapshot", "metrics_frame",
-    "published_path", "report_frame", "snapshot_counts", "snapshot_manifest",
+    "published_path", "remember", "report_frame", "snapshot_counts", "snapshot_manifest", "tables_for",
 ]

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcheck.plans import build
 from shelfcheck.sources.raw import Sources
 
-# Tables a snapshot build writes, by file name.
+# Tables a snapshot build writes, by folder name. product_source and price_rows
+# are the projected sources with their canonical codes, persisted first so that
+# every later filter on the code is a Parquet pushdown.
 SNAPSHOT_TABLES = (
+    "product_source",
+    "price_rows",
     "products",
     "prices",
     "locations",
@@ -123,16 +127,29 @@ class EvidenceTables:
 class PublishedTables(EvidenceTables):
     """Snapshot tables read back from a published snapshot directory.
 
-    Raw-source tables (product_source, price_source, notices_flattened,
-    recall blocks) are still available when the sources are given.
+    Each written table is opened on first use. Tables derived only from the
+    raw sources (notices_flattened, recall blocks) are still available when
+    the sources are given.
     """
 
     def __init__(self, spark: SparkSession, snapshot_path: str, sources: Sources | None = None):
         super().__init__(sources)  # type: ignore[arg-type]
         self.spark = spark
         self.path = snapshot_path.rstrip("/")
-        for name in SNAPSHOT_TABLES:
-            # cached_property reads the instance dict first, so these shadow the derivations.
-            self.__dict__[name] = spark.read.parquet(f"{self.path}/{name}")
-        self.__dict__["price_counts"] = build.price_counts_by_code(self.prices)
-        self.__dict__["recall_counts"] = build.recall_counts_by_code(self.recall_product_review)
+
+    def _open(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{name}")
+
+    @cached_property
+    def price_source(self) -> DataFrame:
+        return self.price_rows.select(*build.PRICE_COLUMNS)
+
+
+def _written(name: str) -> cached_property:
+    prop = cached_property(lambda self: self._open(name))
+    prop.__set_name__(PublishedTables, name)
+    return prop
+
+
+for _name in SNAPSHOT_TABLES:
+    setattr(PublishedTables, _name, _written(_name))

@@ -22,15 +22,16 @@ from shelfcheck.sources.raw import Sources
 
 
 def _tables(spark: SparkSession, source_dir: str) -> EvidenceTables:
-    return EvidenceTables.read(spark, source_dir)
+    """Tables of the snapshot published from ``source_dir`` (built on first use)."""
+    return snapshot.tables_for(spark, source_dir, _snapshots_root(spark))
 
 
 # ---------------------------------------------------------------- build tables
 
 def gtin_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product and price barcode with canonical code and reject reason."""
-    t = _tables(spark, source_dir)
-    return build.gtin_validation(t.sources.product_records, t.sources.price_observations)
+    s = Sources.read(spark, source_dir)
+    return build.gtin_validation(s.product_records, s.price_observations)
 
 
 def product_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,7 +125,9 @@ def _new_snapshot_id() -> str:
 
 def snapshot_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish a snapshot; returns its metrics as (metric, value) rows."""
-    result = snapshot.build_snapshot(spark, Sources.read(spark, source_dir), _snapshots_root(spark), _new_snapshot_id())
+    result = snapshot.build_snapshot(
+        spark, Sources.read(spark, source_dir), _snapshots_root(spark), _new_snapshot_id(), source_dir=source_dir
+    )
     return snapshot.metrics_frame(spark, result.counts)
 
 
@@ -141,8 +144,8 @@ def snapshot_file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconciliation_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three reconciliation gates, measured; raises GateError when one fails."""
-    t = _tables(spark, source_dir)
+    """The three reconciliation gates, measured on the derived tables; raises GateError when one fails."""
+    t = EvidenceTables.read(spark, source_dir)
     checks = gates.reconciliation_checks(t.products, t.prices, t.recall_links, t.catalogue)
     rows = gates.enforce(checks)
     return spark.createDataFrame(

@@ -31,7 +31,21 @@ def hand_over(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     from the raw sources) and gives later joins exact size statistics.
     """
     write_table(df, path)
-    return spark.read.parquet(path)
+    # The schema is known: reading it back needs no footer scan or listing job.
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def run_concurrently(*steps):
+    """Run independent driver-side steps (each submitting its own Spark jobs) at the same time.
+
+    Spark schedules jobs from several threads side by side, so branches of a
+    build that share no input keep all executors busy instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -17,7 +17,22 @@ from shelfcheck.schemas import SOURCE_SCHEMAS
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     schema = SOURCE_SCHEMAS[table]
-    return spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    df = spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+    return spread_if_narrow(df, spark.sparkContext.defaultParallelism)
+
+
+def spread_if_narrow(df: DataFrame, parallelism: int) -> DataFrame:
+    """Round-robin a scan that has fewer splits than the cluster can run at once.
+
+    Parquet splits only at row-group boundaries, so a source delivered as
+    one file with one large row group is read by a single task, and every
+    per-row rule after it (code checks, name folding) would run serially.
+    Sources with enough splits are returned untouched: no extra shuffle.
+    Column pruning and filters still reach the scan below the exchange.
+    """
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 @dataclass(frozen=True)
