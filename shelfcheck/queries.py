@@ -18,6 +18,9 @@ from shelfcheck.plans import analytics, audit, build, gates, measures, merge, re
 from shelfcheck.plans.tables import EvidenceTables
 from shelfcheck.session import shared_dir
 from shelfcheck.sources import upload
+from shelfcheck.streaming import notices as notices_stream
+from shelfcheck.streaming import prices as prices_stream
+from shelfcheck.streaming import uploads as uploads_stream
 from shelfcheck.sources.raw import Sources
 
 
@@ -412,3 +415,44 @@ def price_batch_merge(spark: SparkSession, source_dir: str, cutoff=None) -> Data
     earlier, batch = merge.split_by_upload_time(rows, cutoff)
     base = merge.accepted_with_upload_time(earlier)
     return merge.merge_price_batch(base, batch).select(*build.PRICE_COLUMNS)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/streams/{name}/{_new_snapshot_id()}"
+
+
+def price_stream_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price observations of the folder read as a stream; per-code counts after all rows arrived."""
+    folder = _stream_dir(spark, "price_counts")
+    query = prices_stream.start_price_winners(
+        spark, source_dir, "price_observations*.parquet", f"{folder}/winners", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    return prices_stream.price_counts_from_log(spark.read.parquet(f"{folder}/winners"))
+
+
+def notice_stream_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recall records of the folder read as a stream; current candidate links after all arrived."""
+    folder = _stream_dir(spark, "notice_links")
+    query = notices_stream.start_notice_records(
+        spark, source_dir, "recall_notices*.parquet", f"{folder}/records", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    _, links, _ = notices_stream.current_links(spark.read.parquet(f"{folder}/records"))
+    return links
+
+
+def supplier_file_stream_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Uploads of the folder read as a stream and reviewed against the folder's published snapshot."""
+    t = _tables(spark, source_dir)
+    folder = _stream_dir(spark, "upload_review")
+    query = uploads_stream.start_upload_review(
+        spark, source_dir, "supplier_files*.parquet", t, f"{folder}/out", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    _, rows = uploads_stream.reviewed(spark, f"{folder}/out")
+    return rows.select(
+        "file_id", "row", "sku", "barcode", "gtin", "issues", "status", "notice_count", "batch_status", "price_count"
+    )
