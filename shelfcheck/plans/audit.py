@@ -54,15 +54,18 @@ def evidence_audit(t: EvidenceTables) -> DataFrame:
         (F.col("r") - 1).alias("join_inflation"), "blank_names",
     )
     known = t.products.select("gtin")
-    orphan_prices = t.prices.join(known, "gtin", "left_anti")
+    # Per-code counts before the anti joins: a hot code is one row, not a skewed partition.
+    prices_per_code = t.prices.groupBy("gtin").agg(F.count(F.lit(1)).alias("n"))
     price_part = t.prices.agg(
         (F.count(F.lit(1)) - F.count_distinct("price_id")).alias("duplicate_price_ids"),
         F.count_if(F.col("currency") == "").alias("empty_currency"),
         F.count_if(F.isnan("price") | F.col("price").isin(float("inf"), float("-inf"))).alias("non_finite_prices"),
     )
-    unmatched_part = orphan_prices.agg(F.count(F.lit(1)).alias("unmatched_price_rows"))
+    unmatched_part = prices_per_code.join(known, "gtin", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("unmatched_price_rows")
+    )
     codes_part = (
-        t.prices.select("gtin").unionByName(t.recall_links.select("gtin"))
+        prices_per_code.select("gtin").unionByName(t.recall_links.select("gtin"))
         .join(known, "gtin", "left_anti")
         .agg(F.count_distinct("gtin").alias("codes_without_card"))
     )

@@ -384,10 +384,11 @@ def catalogue(products: DataFrame, price_counts: DataFrame, recall_counts: DataF
 
 def unmatched_price_codes(prices: DataFrame, products: DataFrame) -> DataFrame:
     """Valid codes with accepted prices but no product record."""
-    orphan = prices.join(products.select("gtin"), "gtin", "left_anti")
-    return orphan.groupBy("gtin").agg(
+    # Aggregate per code first: the anti join then sees one row per code, never a hot key.
+    per_code = prices.groupBy("gtin").agg(
         F.count(F.lit(1)).alias("price_rows"),
         F.min("observed_on").alias("first_date"),
         F.max("observed_on").alias("last_date"),
         F.count_distinct("location_id").alias("stores"),
     )
+    return per_code.join(products.select("gtin"), "gtin", "left_anti")

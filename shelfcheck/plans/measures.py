@@ -275,6 +275,6 @@ def expected_from_snapshot(t, selected: Selection) -> dict[str, float | None]:
         "Selected price rows": sel["n"],
         "Selected price median": sel["m"] if sel["n"] else None,
         "Mixed monthly medians suppressed": months,
-        "Unmatched codes with prices": t.prices.select("gtin").join(known, "gtin", "left_anti").distinct().count(),
-        "Unmatched codes with recalls": t.recall_links.select("gtin").join(known, "gtin", "left_anti").distinct().count(),
+        "Unmatched codes with prices": t.prices.select("gtin").distinct().join(known, "gtin", "left_anti").count(),
+        "Unmatched codes with recalls": t.recall_links.select("gtin").distinct().join(known, "gtin", "left_anti").count(),
     }

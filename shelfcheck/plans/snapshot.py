@@ -116,8 +116,8 @@ def snapshot_counts(t: EvidenceTables, written: PublishedTables) -> dict[str, in
         "catalogue": written.catalogue,
         "locations": written.locations,
         "recall_source_records": t.sources.recall_notices,
-        "recall_price_overlap": written.recall_links.select("gtin")
-        .join(written.prices.select("gtin"), "gtin", "left_semi").distinct(),
+        "recall_price_overlap": written.recall_links.select("gtin").distinct()
+        .join(written.prices.select("gtin").distinct(), "gtin", "left_semi"),
         "three_source_overlap": written.catalogue.where((F.col("price_count") > 0) & (F.col("notice_count") > 0)),
         "description_conflicts": written.catalogue.where(F.col("name_conflict")),
     })

@@ -207,10 +207,11 @@ def relationship_checks(star: Star) -> DataFrame:
     for fact, fcol, dim, dcol in RELATIONSHIPS:
         dim_keys = star.table(dim).select(F.col(dcol).alias("k"))
         dup = dim_keys.agg((F.count(F.lit(1)) - F.count_distinct("k")).alias("v"))
-        keys = star.table(fact).select(F.col(fcol).alias("k"))
-        # A NULL key never matches, so it counts as an orphan.
+        # Fact keys are counted per key first (a hot key collapses map-side); a NULL key
+        # never matches a dimension key, so it counts as an orphan.
+        keys = star.table(fact).groupBy(F.col(fcol).alias("k")).agg(F.count(F.lit(1)).alias("n"))
         orphans = keys.join(dim_keys.where(F.col("k").isNotNull()).distinct(), "k", "left_anti").agg(
-            F.count(F.lit(1)).alias("v")
+            F.coalesce(F.sum("n"), F.lit(0)).alias("v")
         )
         label = [F.lit(fact).alias("fact_table"), F.lit(fcol).alias("fact_column"),
                  F.lit(dim).alias("dimension_table"), F.lit(dcol).alias("dimension_column")]
