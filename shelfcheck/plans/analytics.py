@@ -91,7 +91,7 @@ def search(t: EvidenceTables, q: str = "", status: str = "all", page: int = 1, p
     cat = t.catalogue
     cond = F.lit(True)
     if q:
-        pattern = F.lit(like_pattern(q))
+        pattern = like_pattern(q)  # bound as a literal pattern value, never spliced into SQL text
         cond = (
             F.coalesce(F.col("name").ilike(pattern), F.lit(False))
             | F.coalesce(F.col("brand").ilike(pattern), F.lit(False))

@@ -56,18 +56,24 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def file_manifest(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
-    """One row per Parquet part file of a written table: rows, bytes and SHA-256."""
-    files = (
+def file_checksums(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
+    """Bytes and SHA-256 of every Parquet part file of a table, from the raw bytes only."""
+    return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .load(table_dir)
         .select(
+            F.lit(table).alias("table_name"),
             F.regexp_extract("path", "[^/]+$", 0).alias("file_name"),
             F.col("length").alias("bytes"),
             F.sha2("content", 256).alias("sha256"),
         )
     )
+
+
+def file_manifest(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
+    """One row per Parquet part file of a written table: rows, bytes and SHA-256."""
+    files = file_checksums(spark, table_dir, table).drop("table_name")
     counts = (
         spark.read.parquet(table_dir)
         .select(F.regexp_extract(F.col("_metadata.file_path"), "[^/]+$", 0).alias("file_name"))
