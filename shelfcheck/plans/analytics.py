@@ -81,6 +81,21 @@ def overview(t: EvidenceTables) -> DataFrame:
     return out
 
 
+def build_report_of(t: EvidenceTables) -> DataFrame | None:
+    """The build report written beside a published snapshot's tables (None for derived tables)."""
+    path = getattr(t, "path", None)
+    if path is None:
+        return None
+    from shelfcheck.plans.snapshot import REPORT_SCHEMA
+
+    return t.spark.read.schema(REPORT_SCHEMA).json(f"{path}/_report")
+
+
+def overview_with_report(t: EvidenceTables) -> tuple[DataFrame, DataFrame | None]:
+    """Dashboard sections together with the snapshot's build report."""
+    return overview(t), build_report_of(t)
+
+
 def like_pattern(q: str) -> str:
     """ILIKE pattern for 'contains q', where only '%' and '_' in q are wildcards."""
     return "%" + q.replace("\\", "\\\\") + "%"

@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -194,7 +195,7 @@ def build_snapshot(
     report = report_frame(
         spark,
         "full",
-        spark.range(1).select(F.current_timestamp()).first()[0],
+        datetime.now(timezone.utc),
         counts,
         sources.source_manifests,
         {CHECK_REPORT_KEYS[name]: bool(r["passed"]) for name, r in checks.items()},

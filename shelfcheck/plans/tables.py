@@ -35,7 +35,7 @@ SNAPSHOT_TABLES = (
 class EvidenceTables:
     """Lazily derived snapshot tables over one set of raw sources."""
 
-    def __init__(self, sources: Sources):
+    def __init__(self, sources: Sources | None):
         self.sources = sources
 
     @classmethod
@@ -133,7 +133,7 @@ class PublishedTables(EvidenceTables):
     """
 
     def __init__(self, spark: SparkSession, snapshot_path: str, sources: Sources | None = None):
-        super().__init__(sources)  # type: ignore[arg-type]
+        super().__init__(sources)
         self.spark = spark
         self.path = snapshot_path.rstrip("/")
 
