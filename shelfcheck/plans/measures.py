@@ -215,10 +215,12 @@ def validation_actuals(spark: SparkSession, star: Star, selected: Selection) ->
 
 
 def validation_checks(
-    spark: SparkSession, star: Star, selected: Selection, expected: dict[str, float | None]
+    spark: SparkSession, star: Star, selected: Selection, expected: dict[str, float | None],
+    actual: dict[str, float | None] | None = None,
 ) -> DataFrame:
     """Twelve stacked checks: actual against expected; a NULL actual never passes."""
-    actual = validation_actuals(spark, star, selected)
+    if actual is None:
+        actual = validation_actuals(spark, star, selected)
     rows = []
     for name in VALIDATION_CHECKS:
         a = None if actual[name] is None else float(actual[name])

@@ -187,10 +187,13 @@ def build_snapshot(
     lazy = EvidenceTables(sources)
     written = write_snapshot_tables(spark, lazy, folder)
 
-    checks = enforce(
-        reconciliation_checks(written.products, written.prices, written.recall_links, written.catalogue)
+    # Gates and counts read the same written tables and are independent jobs.
+    checks, counts = run_concurrently(
+        lambda: enforce(
+            reconciliation_checks(written.products, written.prices, written.recall_links, written.catalogue)
+        ),
+        lambda: snapshot_counts(lazy, written),
     )
-    counts = snapshot_counts(lazy, written)
     seconds = time.time() - started
     report = report_frame(
         spark,

@@ -18,6 +18,7 @@ from shelfcheck.plans import analytics, audit, build, gates, measures, merge, re
 from shelfcheck.plans.tables import EvidenceTables
 from shelfcheck.session import shared_dir
 from shelfcheck.sources import upload
+from shelfcheck.sources.files import run_concurrently
 from shelfcheck.streaming import notices as notices_stream
 from shelfcheck.streaming import prices as prices_stream
 from shelfcheck.streaming import uploads as uploads_stream
@@ -343,9 +344,12 @@ def validation_checks(
     t, s = _star(spark, source_dir)
     if selection is None:
         selection = measures.default_selection(t.prices, analytics.best_evidenced_code(t))
-    if expected is None:
-        expected = measures.expected_from_snapshot(t, selection)
-    return measures.validation_checks(spark, s, selection, expected)
+    # Star-side actuals and snapshot-side expectations are independent jobs.
+    actual, measured = run_concurrently(
+        lambda: measures.validation_actuals(spark, s, selection),
+        lambda: expected if expected is not None else measures.expected_from_snapshot(t, selection),
+    )
+    return measures.validation_checks(spark, s, selection, measured, actual)
 
 
 # ---------------------------------------------------------------- audit and exposure

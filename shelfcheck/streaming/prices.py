@@ -17,7 +17,6 @@ are computed from those, exactly as in a batch build.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcheck.operators.latest import desc, keep_first
 from shelfcheck.plans import build

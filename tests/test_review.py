@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from fixture_sources import fixture_sources
 from shelfcheck.plans import review
