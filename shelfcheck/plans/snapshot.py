@@ -212,27 +212,29 @@ def build_snapshot(
     return BuildResult(snapshot_id, folder, counts, checks, report)
 
 
-# Snapshots published in this application, by source folder: read-side jobs reuse them.
-_PUBLISHED: dict[tuple[str, str], str] = {}
+# Snapshots published by this process, by source folder: read-side jobs reuse them.
+_PUBLISHED: dict[str, str] = {}
 
 
 def remember(spark: SparkSession, source_dir: str, path: str) -> None:
-    _PUBLISHED[(spark.sparkContext.applicationId, source_dir.rstrip("/"))] = path
+    _PUBLISHED[source_dir.rstrip("/")] = path
 
 
 def tables_for(spark: SparkSession, source_dir: str, snapshots_root: str) -> PublishedTables:
-    """Snapshot tables of a source folder: the one published in this application, else a new build.
+    """Snapshot tables of a source folder: one already published from it, else a new build.
 
-    Sources are immutable downloads, so a snapshot built from a folder stays
-    valid for it; read-side jobs then read the written tables instead of
-    re-deriving them from the raw sources.
+    Source folders are immutable downloads, so a snapshot built from a folder
+    stays valid for it (also across sessions, as long as its files exist);
+    read-side jobs then read the written tables instead of re-deriving them
+    from the raw sources.
     """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    key = source_dir.rstrip("/")
     sources = Sources.read(spark, source_dir)
-    if key not in _PUBLISHED:
+    path = _PUBLISHED.get(key)
+    if path is None or not exists(spark, f"{path}/catalogue"):
         snapshot_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-        build_snapshot(spark, sources, snapshots_root, snapshot_id, source_dir=source_dir)
-    return PublishedTables(spark, _PUBLISHED[key], sources)
+        path = build_snapshot(spark, sources, snapshots_root, snapshot_id, source_dir=source_dir).path
+    return PublishedTables(spark, path, sources)
 
 
 def snapshot_manifest(spark: SparkSession, snapshot_path: str) -> DataFrame:
