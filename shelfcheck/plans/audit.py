@@ -138,3 +138,21 @@ def approx_monthly_price_quantiles(t: EvidenceTables, rank_error: float = MEDIAN
         F.count(F.lit(1)).alias("observations"),
         approx_median("price", rank_error).cast("double").alias("approx_median"),
     )
+
+
+def store_metadata_history(t: EvidenceTables) -> DataFrame:
+    """Every distinct (country, city, store name) a store showed in accepted prices, with its date span.
+
+    Store metadata changes over time (renamed stores, missing city, country
+    case); the latest-location table keeps only the newest values, this one
+    keeps each version. A busy store is reduced map-side per version.
+    """
+    return (
+        t.prices.where(F.col("location_id").isNotNull())
+        .groupBy("location_id", "country", "city", "store")
+        .agg(
+            F.min("observed_on").alias("first_seen"),
+            F.max("observed_on").alias("last_seen"),
+            F.count(F.lit(1)).alias("observations"),
+        )
+    )

@@ -460,3 +460,16 @@ def supplier_file_stream_review(spark: SparkSession, source_dir: str) -> DataFra
     return rows.select(
         "file_id", "row", "sku", "barcode", "gtin", "issues", "status", "notice_count", "batch_status", "price_count"
     )
+
+
+# ---------------------------------------------------------------- further reports
+
+def gtin_validation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid and invalid barcodes per source, invalid ones split by reject reason."""
+    s = Sources.read(spark, source_dir)
+    return build.gtin_validation_counts(build.gtin_validation(s.product_records, s.price_observations))
+
+
+def store_metadata_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each version of a store's country, city and name seen in accepted prices, with its date span."""
+    return audit.store_metadata_history(_tables(spark, source_dir))
