@@ -19,12 +19,25 @@ _ISO_TIME = (
 )
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """A TIMESTAMP instant as its UTC wall clock (TIMESTAMP_NTZ), whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar day of a TIMESTAMP instant, whatever the session zone."""
+    return F.to_date(utc_wall_clock(instant))
+
+
 def parse_publication_time(text: Column) -> Column:
-    """ISO-8601 text to a UTC wall-clock TIMESTAMP_NTZ; anything else NULL.
+    """ISO-8601 text to a TIMESTAMP instant; anything else NULL.
 
-    A date alone is midnight; a time without offset is taken as UTC; an
-    offset is subtracted so the result is UTC. Independent of the session
-    time zone.
+    A date alone is midnight UTC; a time without offset is taken as UTC; an
+    offset is applied. The instant is built from epoch microseconds, so the
+    result does not depend on the session time zone.
     """
     ok = text.rlike(_ISO_TIME)
 
@@ -47,7 +60,8 @@ def parse_publication_time(text: Column) -> Column:
     off_m = F.substring(offset, 5, 2).cast("int")
     shift = F.make_dt_interval(F.lit(0), -sign * off_h, -sign * off_m, F.lit(0).cast("decimal(8,6)"))
     utc = F.when(has_offset, local + shift).otherwise(local)
-    return F.when(ok, utc)
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), utc)
+    return F.when(ok, F.timestamp_micros(micros))
 
 
 def _element_text(e: Column) -> Column:

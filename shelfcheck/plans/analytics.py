@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.gtin import canonical_gtin
+from shelfcheck.functions.recall import utc_wall_clock
 from shelfcheck.operators.broadcast import bounded_broadcast
 from shelfcheck.operators.median import exact_median
 from shelfcheck.plans.build import REVIEW_STATUSES
@@ -48,7 +49,7 @@ def overview(t: EvidenceTables) -> DataFrame:
     status = cat.groupBy(F.col("review_status").alias("label")).agg(F.count(F.lit(1)).alias("value"))
     month = (
         t.notices.where(F.col("published_at").isNotNull())
-        .groupBy(F.date_format("published_at", "yyyy-MM").alias("label"))
+        .groupBy(F.date_format(utc_wall_clock(F.col("published_at")), "yyyy-MM").alias("label"))
         .agg(F.count(F.lit(1)).alias("value"))
     )
     country_label = F.upper(

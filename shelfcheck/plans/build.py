@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcheck.functions.gtin import canonical_gtin, gtin_reason
 from shelfcheck.functions.recall import identification_text, parse_publication_time
 from shelfcheck.functions.text import first_token, name_tokens, strip_ws, tokens_conflict
-from shelfcheck.operators.latest import asc, desc, keep_first, micros_since_epoch
+from shelfcheck.operators.latest import asc, desc, keep_first
 
 FOOD_FAMILY = "alimentation"
 
@@ -341,7 +341,7 @@ def notices_by_code(links: DataFrame, notices: DataFrame) -> DataFrame:
     # Sort key inside the array: published_at descending NULL last, then notice_id.
     entry = F.struct(
         F.col("published_at").isNull().alias("k0"),
-        F.bitwise_not(micros_since_epoch(F.col("published_at"))).alias("k1"),
+        F.bitwise_not(F.unix_micros(F.col("published_at"))).alias("k1"),
         F.col("notice_id").alias("k2"),
         F.struct("notice_id", "source_url", "name", "published_at").alias("notice"),
     )

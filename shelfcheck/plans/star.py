@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcheck.functions.recall import utc_date
 from shelfcheck.operators.broadcast import bounded_broadcast
 from shelfcheck.plans.gates import GateError
 from shelfcheck.plans.tables import EvidenceTables
@@ -133,7 +134,7 @@ def english_category(notices: DataFrame, labels: DataFrame) -> DataFrame:
 def dim_notice(t: EvidenceTables) -> DataFrame:
     return english_category(t.notices, t.category_labels).select(
         F.col("notice_id").alias("NoticeId"),
-        F.to_date(F.col("published_at")).alias("PublishedDate"),
+        utc_date(F.col("published_at")).alias("PublishedDate"),
         F.coalesce(F.col("english"), F.lit(UNMAPPED_CATEGORY)).alias("Category"),
         F.col("category").alias("CategoryOriginal"),
         F.col("name").alias("NoticeNameOriginal"),
@@ -171,7 +172,7 @@ def dim_price_date(t: EvidenceTables) -> DataFrame:
 
 
 def dim_recall_date(t: EvidenceTables) -> DataFrame:
-    return calendar(t.notices.select(F.to_date("published_at").alias("d")), "d")
+    return calendar(t.notices.select(utc_date(F.col("published_at")).alias("d")), "d")
 
 
 @dataclass

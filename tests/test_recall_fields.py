@@ -54,3 +54,20 @@ def test_publication_time(spark):
     df = spark.createDataFrame([(c,) for c in cases], "c string")
     got = [r[0] for r in df.select(parse_publication_time(F.col("c"))).collect()]
     assert got == [python_time(c) for c in cases]
+
+
+def test_publication_time_ignores_session_zone(spark):
+    from shelfcheck.functions.recall import utc_date
+
+    df = spark.createDataFrame([("2024-02-01T00:30:00+01:00",), ("2024-02-01",)], "c string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        parsed = parse_publication_time(F.col("c"))
+        rows = df.select(F.unix_micros(parsed).alias("m"), utc_date(parsed).alias("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    want = [datetime(2024, 1, 31, 23, 30, tzinfo=timezone.utc), datetime(2024, 2, 1, tzinfo=timezone.utc)]
+    assert [r["m"] for r in rows] == [int((w - epoch).total_seconds()) * 1_000_000 for w in want]
+    assert [str(r["d"]) for r in rows] == ["2024-01-31", "2024-02-01"]
