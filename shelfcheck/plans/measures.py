@@ -103,8 +103,29 @@ def rollup_median_month(star: Star, sel: Selection = Selection()) -> DataFrame:
     return out.orderBy("MonthStart")
 
 
-def star_measures(star: Star) -> DataFrame:
-    """All measures, no filters, as one row."""
+def filtered_star(star: Star, sel: Selection) -> Star:
+    """The star under report filters: dimension selections restrict related facts, never the reverse.
+
+    A code selection restricts the product dimension and both facts; currency,
+    unit, date and country selections restrict price facts only (a country
+    selection also the store dimension). Notices are never filtered by facts.
+    """
+    products = star.DimProduct
+    links = star.FactRecallLink
+    if sel.product_codes is not None:
+        products = products.where(F.col("ProductCode").isin(list(sel.product_codes)))
+        links = links.where(F.col("ProductCode").isin(list(sel.product_codes)))
+    stores = star.DimLocation
+    if sel.countries is not None:
+        stores = stores.where(F.col("CountryCode").isin(list(sel.countries)))
+    return Star(products, selected_prices(star, sel), stores, star.DimNotice, links, star.DimPriceDate,
+                star.DimRecallDate)
+
+
+def star_measures(star: Star, sel: Selection | None = None) -> DataFrame:
+    """All measures as one row, optionally under report filters (see :func:`filtered_star`)."""
+    if sel is not None:
+        star = filtered_star(star, sel)
     p = star.DimProduct
     inc = F.col("InProductCatalogue")
     product_part = p.agg(

@@ -35,6 +35,22 @@ def spread_if_narrow(df: DataFrame, parallelism: int) -> DataFrame:
     return df
 
 
+def read_recall_register(spark: SparkSession, path: str, json_array: bool = True) -> DataFrame:
+    """The recall register as published: one JSON array of records (or NDJSON when json_array=False).
+
+    Read with the recall schema; identification_produits is a string field,
+    so an array or scalar value keeps its JSON text for the identification
+    rules. A single JSON array cannot be split, so it is read by one task;
+    large registers should be delivered as NDJSON, which splits by line.
+    """
+    from shelfcheck.schemas import RECALL_NOTICES
+
+    reader = spark.read.schema(RECALL_NOTICES)
+    if json_array:
+        reader = reader.option("multiLine", True)
+    return spread_if_narrow(reader.json(path), spark.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Sources:
     """The raw inputs of one snapshot, as lazily read DataFrames."""

@@ -150,3 +150,32 @@ def test_audit_figures_match_catalogue(t):
     assert figures["price_coverage"] == pytest.approx(sum(r["price_count"] > 0 for r in cat) / len(cat))
     known = {r["gtin"] for r in cat}
     assert figures["unmatched_price_rows"] == sum(1 for r in t.prices.select("gtin").collect() if r["gtin"] not in known)
+
+
+def test_measures_filter_flows_from_dimensions(spark, t):
+    s = star.Star.derive(t)
+    code = analytics.best_evidenced_code(t)
+    sel = measures.Selection(product_codes=(code,), countries=("FR",))
+    row = measures.star_measures(s, sel).first()
+    assert row["catalogue_products"] == 1
+    fr_prices = s.FactPrice.where(F.col("ProductCode") == code).join(
+        s.DimLocation.where(F.col("CountryCode") == "FR"), "LocationId", "left_semi").count()
+    assert row["price_observations"] == fr_prices
+    assert row["historical_notices"] == s.DimNotice.count()
+
+
+def test_recall_register_json_array(spark, scratch):
+    import json
+    from shelfcheck.sources.raw import read_recall_register
+
+    # Made-up register records for the test: one array value, one scalar value.
+    records = [{"id": "N1", "categorie_produit": "alimentation", "numero_version": 2,
+                "identification_produits": ["3017620422003 LOT1", "|96385074"]},
+               {"id": "N2", "categorie_produit": "alimentation", "identification_produits": 3017620422003}]
+    path = os.path.join(scratch, "recalls.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump(records, fh)
+    rows = {r["id"]: r for r in read_recall_register(spark, path).collect()}
+    blocks = build.recall_blocks(read_recall_register(spark, path)).where(F.col("routed") == "link")
+    assert json.loads(rows["N1"]["identification_produits"]) == records[0]["identification_produits"]
+    assert sorted(r["gtin"] for r in blocks.collect()) == ["00000096385074", "03017620422003", "03017620422003"]
