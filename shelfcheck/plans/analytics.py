@@ -102,9 +102,15 @@ def like_pattern(q: str) -> str:
     return "%" + q.replace("\\", "\\\\") + "%"
 
 
-def search(t: EvidenceTables, q: str = "", status: str = "all", page: int = 1, page_size: int = 20) -> DataFrame:
-    """One page of catalogue rows matching text, code and status, with the total match count."""
-    cat = t.catalogue
+SEARCH_COLUMNS = [
+    "gtin", "raw_code", "name", "brand", "quantity", "price_count", "notice_count", "review_status",
+    "latest_price_date",
+]
+SEARCH_ORDER = [F.col("notice_count").desc(), F.col("price_count").desc(), F.col("gtin").asc()]
+
+
+def search_matches(cat: DataFrame, q: str = "", status: str = "all") -> DataFrame:
+    """Catalogue rows matching text, code and status (unordered)."""
     cond = F.lit(True)
     if q:
         pattern = like_pattern(q)  # bound as a literal pattern value, never spliced into SQL text
@@ -118,22 +124,45 @@ def search(t: EvidenceTables, q: str = "", status: str = "all", page: int = 1, p
         cond = cond & (F.col("review_status") == F.lit(status))
     elif status == "priced":
         cond = cond & (F.col("price_count") > 0)
-    matches = cat.where(cond).select(
-        "gtin", "raw_code", "name", "brand", "quantity", "price_count", "notice_count", "review_status",
-        "latest_price_date",
-    )
+    return cat.where(cond).select(*SEARCH_COLUMNS)
+
+
+def search(t: EvidenceTables, q: str = "", status: str = "all", page: int = 1, page_size: int = 20) -> DataFrame:
+    """One page of catalogue rows matching text, code and status, with the total match count."""
+    matches = search_matches(t.catalogue, q, status)
     page = max(int(page), 1)
     page_size = max(int(page_size), 1)
     # The total is one scalar: measured first, then bound into the page as a literal.
     total = matches.count()
     return (
-        matches.orderBy(F.col("notice_count").desc(), F.col("price_count").desc(), F.col("gtin").asc())
+        matches.orderBy(*SEARCH_ORDER)
         .offset((page - 1) * page_size)
         .limit(page_size)
         .withColumn("total", F.lit(total).cast("bigint"))
     )
 
 
+def search_after(
+    t: EvidenceTables, q: str = "", status: str = "all", after: tuple[int, int, str] | None = None,
+    page_size: int = 20,
+) -> DataFrame:
+    """Keyset page: the rows after ``after`` = (notice_count, price_count, gtin) of the last row shown.
+
+    Deep pages cost the same as the first: the position is a predicate on the
+    sort key, so no task keeps offset + page_size rows.
+    """
+    matches = search_matches(t.catalogue, q, status)
+    if after is not None:
+        notices, prices, code = after
+        n, p, g = F.col("notice_count"), F.col("price_count"), F.col("gtin")
+        matches = matches.where(
+            (n < F.lit(notices))
+            | ((n == F.lit(notices)) & (p < F.lit(prices)))
+            | ((n == F.lit(notices)) & (p == F.lit(prices)) & (g > F.lit(code)))
+        )
+    return matches.orderBy(*SEARCH_ORDER).limit(max(int(page_size), 1))
+
+
 def canonical_code_value(code: str | None) -> Column:
     return canonical_gtin(F.lit(code).cast("string"))
 

@@ -392,3 +392,30 @@ def unmatched_price_codes(prices: DataFrame, products: DataFrame) -> DataFrame:
         F.count_distinct("location_id").alias("stores"),
     )
     return per_code.join(products.select("gtin"), "gtin", "left_anti")
+
+
+# ---------------------------------------------------------------- rules over any table
+
+def validate_codes(df: DataFrame, column: str) -> DataFrame:
+    """Any table with a barcode column, plus its canonical gtin, validity and reject reason."""
+    return df.withColumn("gtin", canonical_gtin(F.col(column))).withColumn(
+        "reason", gtin_reason(F.col(column))
+    ).withColumn("valid", F.col("gtin").isNotNull())
+
+
+def extract_candidate_codes(df: DataFrame, text_column: str, keys: list[str]) -> DataFrame:
+    """One row per '|'-separated block of a free-text column: its first token, canonical code and route.
+
+    The text is used as it is (no JSON handling); blocks are numbered from 1,
+    empty blocks included, and routed to 'link' or 'rejected'.
+    """
+    pieces = df.select(*keys, F.posexplode(F.split(F.coalesce(F.col(text_column), F.lit("")), "\\|", -1)).alias("pos", "piece"))
+    blocks = pieces.select(*keys, (F.col("pos") + 1).cast("int").alias("block_no"), strip_ws(F.col("piece")).alias("raw_block"))
+    coded = blocks.withColumn("raw_code", first_token(F.col("raw_block")))
+    coded = coded.withColumn("gtin", canonical_gtin(F.col("raw_code")))
+    return coded.withColumn("routed", F.when(F.col("gtin").isNotNull(), F.lit("link")).otherwise(F.lit("rejected")))
+
+
+def flag_conflicts(df: DataFrame, left: str, right: str, flag: str = "name_conflict") -> DataFrame:
+    """Any table of text pairs, plus whether the two texts are non-empty and share no meaningful word."""
+    return df.withColumn(flag, tokens_conflict(name_tokens(F.col(left)), name_tokens(F.col(right))))

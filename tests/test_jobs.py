@@ -179,3 +179,23 @@ def test_recall_register_json_array(spark, scratch):
     blocks = build.recall_blocks(read_recall_register(spark, path)).where(F.col("routed") == "link")
     assert json.loads(rows["N1"]["identification_produits"]) == records[0]["identification_produits"]
     assert sorted(r["gtin"] for r in blocks.collect()) == ["00000096385074", "03017620422003", "03017620422003"]
+
+
+def test_keyset_pages_follow_offset_pages(t):
+    first = analytics.search(t, "", "all", page=1, page_size=7).collect()
+    last = first[-1]
+    nxt = analytics.search_after(t, "", "all", after=(last["notice_count"], last["price_count"], last["gtin"]), page_size=7)
+    assert [r["gtin"] for r in nxt.collect()] == [r["gtin"] for r in analytics.search(t, "", "all", page=2, page_size=7).collect()]
+
+
+def test_rules_over_any_table(spark):
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, " 3017620422003", "Pâte à tartiner", "Biscuits sablés | LOT 1"),
+                                (2, "123", None, None)], "id int, code string, a string, txt string")
+    codes = {r["id"]: (r["gtin"], r["reason"], r["valid"]) for r in build.validate_codes(df, "code").collect()}
+    assert codes == {1: ("03017620422003", None, True), 2: (None, "format", False)}
+    flags = {r["id"]: r["name_conflict"] for r in build.flag_conflicts(df, "a", "txt").collect()}
+    assert flags == {1: True, 2: False}
+    blocks = build.extract_candidate_codes(df.withColumn("txt", F.lit("3017620422003 LOT | x |")), "txt", ["id"])
+    got = sorted((r["id"], r["block_no"], r["raw_code"], r["routed"]) for r in blocks.collect())
+    assert got[:3] == [(1, 1, "3017620422003", "link"), (1, 2, "x", "rejected"), (1, 3, "", "rejected")]
