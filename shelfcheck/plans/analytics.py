@@ -106,7 +106,11 @@ SEARCH_COLUMNS = [
     "gtin", "raw_code", "name", "brand", "quantity", "price_count", "notice_count", "review_status",
     "latest_price_date",
 ]
-SEARCH_ORDER = [F.col("notice_count").desc(), F.col("price_count").desc(), F.col("gtin").asc()]
+
+
+def search_order() -> list[Column]:
+    """Most notices first, then most prices, then code."""
+    return [F.col("notice_count").desc(), F.col("price_count").desc(), F.col("gtin").asc()]
 
 
 def search_matches(cat: DataFrame, q: str = "", status: str = "all") -> DataFrame:
@@ -135,7 +139,7 @@ def search(t: EvidenceTables, q: str = "", status: str = "all", page: int = 1, p
     # The total is one scalar: measured first, then bound into the page as a literal.
     total = matches.count()
     return (
-        matches.orderBy(*SEARCH_ORDER)
+        matches.orderBy(*search_order())
         .offset((page - 1) * page_size)
         .limit(page_size)
         .withColumn("total", F.lit(total).cast("bigint"))
@@ -160,7 +164,7 @@ def search_after(
             | ((n == F.lit(notices)) & (p < F.lit(prices)))
             | ((n == F.lit(notices)) & (p == F.lit(prices)) & (g > F.lit(code)))
         )
-    return matches.orderBy(*SEARCH_ORDER).limit(max(int(page_size), 1))
+    return matches.orderBy(*search_order()).limit(max(int(page_size), 1))
 
 
 def canonical_code_value(code: str | None) -> Column:
