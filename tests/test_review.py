@@ -78,3 +78,22 @@ def test_summary_histogram_and_export(spark, reviewed):
     assert validation == {1: (True, None, 3), 2: (False, "missing_columns", None), 3: (True, None, 1)}
     dups = review.duplicate_skus(upload.upload_rows(upload.parsed_files(t.supplier_files))).collect()
     assert [(r["file_id"], r["sku"], r["occurrences"], r["rows"]) for r in dups] == [(1, "S1", 2, [1, 2])]
+
+
+def test_review_csv_files_and_sample_text(spark, reviewed, scratch):
+    import csv
+    import io
+    import os
+
+    t, rows = reviewed
+    folder = os.path.join(scratch, "csv")
+    review.write_review_csv(review.review_csv_rows(rows), folder)
+    part = [f for f in os.listdir(os.path.join(folder, "file_id=1")) if f.endswith(".csv")][0]
+    with open(os.path.join(folder, "file_id=1", part), encoding="utf-8") as fh:
+        lines = list(csv.reader(fh))
+    assert lines[0] == [c for c in review.EXPORT_COLUMNS if c != "file_id"]
+    assert [r[0] for r in lines[1:]] == ["1", "2", "3"]
+    text = review.sample_file_text(review.sample_supplier_file(t))
+    got = list(csv.reader(io.StringIO(text)))
+    assert got[0] == ["sku", "barcode", "name", "batch"]
+    assert got[1][0] == "DEMO-001" and got[1][1].strip().lstrip("0") == "3017620422003"
