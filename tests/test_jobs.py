@@ -199,3 +199,56 @@ def test_rules_over_any_table(spark):
     blocks = build.extract_candidate_codes(df.withColumn("txt", F.lit("3017620422003 LOT | x |")), "txt", ["id"])
     got = sorted((r["id"], r["block_no"], r["raw_code"], r["routed"]) for r in blocks.collect())
     assert got[:3] == [(1, 1, "3017620422003", "link"), (1, 2, "x", "rejected"), (1, 3, "", "rejected")]
+
+
+def test_overview_sections_match_brute_force(t):
+    got = {}
+    for r in analytics.overview(t).collect():
+        got.setdefault(r["section"], {})[(r["label"], r["source_label"])] = r["value"]
+    cat = t.catalogue.select("review_status", "price_count", "notice_count").collect()
+    status = {}
+    for r in cat:
+        status[(r["review_status"], None)] = status.get((r["review_status"], None), 0) + 1
+    assert got["status"] == status
+    def group(r):
+        if r["price_count"] > 0 and r["notice_count"] > 0:
+            return "Products + prices + recalls"
+        if r["price_count"] > 0:
+            return "Products + prices"
+        return "Products + recalls" if r["notice_count"] > 0 else "Product record only"
+    coverage = {}
+    for r in cat:
+        coverage[(group(r), None)] = coverage.get((group(r), None), 0) + 1
+    assert got["coverage"] == coverage
+    countries = {}
+    for r in t.prices.select("country").collect():
+        label = ("Unknown" if not r["country"] else r["country"]).upper()
+        countries[label] = countries.get(label, 0) + 1
+    top = sorted(countries.items(), key=lambda kv: (-kv[1], kv[0]))[:8]
+    assert got["country"] == {(k, None): v for k, v in top}
+
+
+def test_exposure_reports_match_brute_force(t):
+    links = [(r["notice_id"], r["gtin"]) for r in t.recall_links.select("notice_id", "gtin").collect()]
+    prices = t.prices.select("gtin", "location_id", "observed_on").collect()
+    by_code = {}
+    for p in prices:
+        by_code.setdefault(p["gtin"], []).append(p)
+    expect = {}
+    for notice in {n for n, _ in links}:
+        codes = {g for n, g in links if n == notice}
+        rows = [p for g in codes for p in by_code.get(g, [])]
+        stores = {p["location_id"] for p in rows if p["location_id"] is not None}
+        expect[notice] = (len(codes), len(rows), len(stores), max((p["observed_on"] for p in rows), default=None))
+    got = {r["notice_id"]: (r["linked_codes"], r["price_rows"], r["stores"], r["last_price_date"])
+           for r in audit.notice_price_evidence(t).collect()}
+    assert got == expect
+    candidates = {g for _, g in links}
+    per_store = {}
+    for p in prices:
+        if p["location_id"] is not None and p["gtin"] in candidates:
+            per_store.setdefault(p["location_id"], []).append(p)
+    expect = {k: (len({p["gtin"] for p in v}), len(v), max(p["observed_on"] for p in v)) for k, v in per_store.items()}
+    got = {r["location_id"]: (r["candidate_codes"], r["observations"], r["last_observed"])
+           for r in audit.store_recall_exposure(t).collect()}
+    assert got == expect
