@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from shelfcheck.plans import build
 from shelfcheck.plans.gates import CHECK_REPORT_KEYS, GateError, enforce, reconciliation_checks
 from shelfcheck.plans.tables import EvidenceTables, PublishedTables
-from shelfcheck.sources.files import exists, hand_over, manifest_of, run_concurrently, write_table
+from shelfcheck.sources.files import committed, hand_over, manifest_of, run_concurrently, write_table
 from shelfcheck.sources.raw import Sources
 
 # Build-report metrics, in report order.
@@ -170,7 +170,7 @@ def write_snapshot_tables(spark: SparkSession, t: EvidenceTables, folder: str) -
 def published_path(spark: SparkSession, snapshots_root: str, snapshot_id: str) -> str | None:
     """Folder of the published attempt of a snapshot id, or None when unpublished."""
     marker = f"{snapshots_root.rstrip('/')}/{snapshot_id}/_published"
-    if not exists(spark, marker):
+    if not committed(spark, marker):
         return None
     return spark.read.parquet(marker).first()["path"]
 
@@ -231,7 +231,7 @@ def tables_for(spark: SparkSession, source_dir: str, snapshots_root: str) -> Pub
     key = source_dir.rstrip("/")
     sources = Sources.read(spark, source_dir)
     path = _PUBLISHED.get(key)
-    if path is None or not exists(spark, f"{path}/catalogue"):
+    if path is None or not committed(spark, f"{path}/catalogue"):
         snapshot_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
         path = build_snapshot(spark, sources, snapshots_root, snapshot_id, source_dir=source_dir).path
     return PublishedTables(spark, path, sources)

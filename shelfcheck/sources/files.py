@@ -49,6 +49,7 @@ def run_concurrently(*steps):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists (read through the binary-file source; use on small files)."""
     try:
         spark.read.format("binaryFile").load(path).limit(1).count()
         return True
@@ -56,6 +57,11 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def committed(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a table folder was fully written: its commit marker exists (nothing else is read)."""
+    return exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS")
+
+
 def file_checksums(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
     """Bytes and SHA-256 of every Parquet part file of a table, from the raw bytes only."""
     return (

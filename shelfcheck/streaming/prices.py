@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcheck.operators.latest import desc, keep_first
 from shelfcheck.plans import build
 from shelfcheck.schemas import PRICE_OBSERVATIONS
-from shelfcheck.sources.files import exists, write_table
+from shelfcheck.sources.files import committed, write_table
 
 
 def running_winners(stream: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def running_winners(stream: DataFrame) -> DataFrame:
 
 def _append_batch(spark: SparkSession, log_dir: str, df: DataFrame, batch_id: int) -> None:
     target = f"{log_dir}/batch={batch_id}"
-    if not exists(spark, target):
+    if not committed(spark, target):
         write_table(df, target)
 
 
