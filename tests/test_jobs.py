@@ -252,3 +252,26 @@ def test_exposure_reports_match_brute_force(t):
     got = {r["location_id"]: (r["candidate_codes"], r["observations"], r["last_observed"])
            for r in audit.store_recall_exposure(t).collect()}
     assert got == expect
+
+
+def test_dim_product_matches_brute_force(t):
+    cards = {r["gtin"]: r for r in t.catalogue.collect()}
+    priced = {r["gtin"] for r in t.prices.select("gtin").collect()}
+    linked = {r["gtin"] for r in t.recall_links.select("gtin").collect()}
+    got = {r["ProductCode"]: r for r in star.dim_product(t).collect()}
+    assert set(got) == set(cards) | priced | linked
+    for code, r in got.items():
+        c = cards.get(code)
+        assert r["InProductCatalogue"] == (c is not None)
+        assert r["HasObservedPrice"] == (code in priced) and r["HasRecallCandidate"] == (code in linked)
+        if c is None:
+            assert (r["ProductNameOriginal"], r["CoverageGroup"], r["MissingName"]) == ("[No source name]", "No product record", False)
+            continue
+        name = (c["name"] or "").strip(" ")
+        assert r["ProductNameOriginal"] == (name or "[No source name]")
+        assert r["MissingName"] == (name == "")
+        assert r["PackSizeOriginal"] == (c["quantity"] if c["quantity"] is not None else "[Unknown pack size]")
+        both, p_only, n_only = c["price_count"] > 0 and c["notice_count"] > 0, c["price_count"] > 0, c["notice_count"] > 0
+        group = ("Prices and recall candidates" if both else "Prices only" if p_only
+                 else "Recall candidates only" if n_only else "Product record only")
+        assert r["CoverageGroup"] == group
