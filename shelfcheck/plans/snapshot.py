@@ -142,11 +142,9 @@ def write_snapshot_tables(spark: SparkSession, t: EvidenceTables, folder: str) -
 
     def prices_branch():
         rows = hand_over(spark, t.price_rows, f"{folder}/price_rows")
-        prices = hand_over(
+        return hand_over(
             spark, build.prices_accepted(rows).sortWithinPartitions("gtin", "observed_on"), f"{folder}/prices"
         )
-        write_table(build.locations_latest(prices), f"{folder}/locations")
-        return prices
 
     def recalls_branch():
         notices = hand_over(spark, t.notices, f"{folder}/notices")
@@ -156,14 +154,18 @@ def write_snapshot_tables(spark: SparkSession, t: EvidenceTables, folder: str) -
         return notices, links
 
     products, prices, (notices, links) = run_concurrently(products_branch, prices_branch, recalls_branch)
-    review = hand_over(
-        spark, build.description_conflict_flags(links, notices, products), f"{folder}/recall_product_review"
-    )
-    catalogue = build.catalogue(
-        products, build.price_counts_by_code(prices), build.recall_counts_by_code(review)
-    )
-    # Unique keys: range partitioning gives files with disjoint code ranges for point lookups.
-    write_table(catalogue.repartitionByRange("gtin").sortWithinPartitions("gtin"), f"{folder}/catalogue")
+
+    def catalogue_branch():
+        review = hand_over(
+            spark, build.description_conflict_flags(links, notices, products), f"{folder}/recall_product_review"
+        )
+        catalogue = build.catalogue(
+            products, build.price_counts_by_code(prices), build.recall_counts_by_code(review)
+        )
+        # Unique keys: range partitioning gives files with disjoint code ranges for point lookups.
+        write_table(catalogue.repartitionByRange("gtin").sortWithinPartitions("gtin"), f"{folder}/catalogue")
+
+    run_concurrently(lambda: write_table(build.locations_latest(prices), f"{folder}/locations"), catalogue_branch)
     return PublishedTables(spark, folder, t.sources)
 
 
