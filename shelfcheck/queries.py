@@ -39,80 +39,99 @@ def gtin_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every product record with its canonical code and one chosen display name (fr, then main, then first)."""
     return _tables(spark, source_dir).product_source
 
 
 def products_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One product per canonical code: the latest modified record, with how many records stand behind it."""
     return _tables(spark, source_dir).products
 
 
 def duplicate_product_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Codes that several records normalise to, with their raw renderings and the record kept."""
     t = _tables(spark, source_dir)
     return build.duplicate_product_codes(t.product_source, t.products)
 
 
 def price_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every price observation projected to named columns with a canonical product code."""
     return _tables(spark, source_dir).price_source
 
 
 def prices_accepted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted price observations (valid code, positive price, currency, date), one per observation id."""
     return _tables(spark, source_dir).prices
 
 
 def price_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price observations that were not accepted, with the first rule they fail, so they stay queryable."""
     return build.price_rejections(_tables(spark, source_dir).price_rows)
 
 
 def locations_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest known metadata of every store seen in accepted prices."""
     return _tables(spark, source_dir).locations
 
 
 def price_counts_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per code: accepted observations, latest observation date and distinct stores."""
     return _tables(spark, source_dir).price_counts
 
 
 def notices_flattened(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food recall records as typed notice rows, publication time parsed to UTC."""
     return _tables(spark, source_dir).notices_flattened
 
 
 def notices_latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest version of every food recall notice."""
     return _tables(spark, source_dir).notices
 
 
 def recall_code_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every identification block of every food record, with its candidate code and route."""
     return _tables(spark, source_dir).recall_blocks
 
 
 def recall_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidate (notice, code) links of the latest notice versions, with their block texts."""
     return _tables(spark, source_dir).recall_links
 
 
 def recall_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined blocks of the latest notice versions whose first token is no valid code."""
     return _tables(spark, source_dir).recall_rejected
 
 
 def name_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Token sets of every distinct product and notice name, used to compare descriptions."""
     t = _tables(spark, source_dir)
     return build.name_tokens_table(t.product_source, t.notices_flattened)
 
 
 def description_conflict_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Candidate links with both names and whether they share no meaningful word."""
     return _tables(spark, source_dir).recall_product_review
 
 
 def recall_counts_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per code: candidate notices and whether any has a conflicting description."""
     return _tables(spark, source_dir).recall_counts
 
 
 def notices_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per candidate code, its notices newest first as a list."""
     return _tables(spark, source_dir).notices_by_code
 
 
 def catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per product with price and recall evidence aggregated separately and a review status."""
     return _tables(spark, source_dir).catalogue
 
 
 def unmatched_price_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid codes with accepted prices but no product record, with volume and date range."""
     t = _tables(spark, source_dir)
     return build.unmatched_price_codes(t.prices, t.products)
 
@@ -161,12 +180,14 @@ def reconciliation_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- interactive reads
 
 def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard sections: products by status, notices per month, prices per country, coverage, categories."""
     return analytics.overview(_tables(spark, source_dir))
 
 
 def catalogue_search(
     spark: SparkSession, source_dir: str, q: str = "", status: str = "all", page: int = 1, page_size: int = 20
 ) -> DataFrame:
+    """One page of catalogue rows matching text, code and status, with the total number of matches."""
     return analytics.search(_tables(spark, source_dir), q, status, page, page_size)
 
 
@@ -181,16 +202,19 @@ def product_drilldown(spark: SparkSession, source_dir: str, code: str | None = N
 
 
 def product_notices(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    """Candidate notices of one product (default: the most-priced product), newest first."""
     t = _tables(spark, source_dir)
     return analytics.product_notices(t, _code_or_default(t, code))
 
 
 def product_latest_prices(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    """The 100 most recent accepted prices of one product (default: the most-priced product)."""
     t = _tables(spark, source_dir)
     return analytics.product_latest_prices(t, _code_or_default(t, code))
 
 
 def product_price_trend(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+    """Monthly exact median price of one product per currency and unit (default: the most-priced product)."""
     t = _tables(spark, source_dir)
     return analytics.product_price_trend(t, _code_or_default(t, code))
 
@@ -198,38 +222,46 @@ def product_price_trend(spark: SparkSession, source_dir: str, code: str | None =
 # ---------------------------------------------------------------- supplier review
 
 def supplier_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every uploaded supplier CSV checked against the upload contract, with the first problem found."""
     files = Sources.read(spark, source_dir).supplier_files
     return review.supplier_file_validation(upload.parsed_files(files))
 
 
 def supplier_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row of every valid upload reviewed against the catalogue and recall candidates."""
     t = _tables(spark, source_dir)
     return review.supplier_review(t.supplier_files, t)
 
 
 def review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reviewed upload: rows, rows needing review and rows matched to a product."""
     return review.review_summary(supplier_review(spark, source_dir))
 
 
 def review_issue_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per reviewed upload: how many rows carry each review issue."""
     return review.review_issue_histogram(supplier_review(spark, source_dir))
 
 
 def review_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review rows as formula-safe export columns with joined issue lists and notice links."""
     return review.review_csv_rows(supplier_review(spark, source_dir))
 
 
 def supplier_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier across its valid uploads: reviewed rows, rows needing review, recall exposure."""
     t = _tables(spark, source_dir)
     return review.supplier_exposure(review.supplier_review(t.supplier_files, t), t.supplier_files)
 
 
 def duplicate_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKUs repeated within one valid upload, with their row numbers, for the supplier to fix."""
     files = Sources.read(spark, source_dir).supplier_files
     return review.duplicate_skus(upload.upload_rows(upload.parsed_files(files)))
 
 
 def sample_supplier_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 25-row sample upload of the best-evidenced priced products, to try the review."""
     return review.sample_supplier_file(_tables(spark, source_dir))
 
 
@@ -241,34 +273,42 @@ def _star(spark: SparkSession, source_dir: str) -> tuple[EvidenceTables, star.St
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star product dimension over every code seen anywhere, with evidence flags and a coverage group."""
     return star.dim_product(_tables(spark, source_dir))
 
 
 def fact_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star price fact: one row per accepted observation, defaults for missing unit and store."""
     return star.fact_price(_tables(spark, source_dir))
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star store dimension with default labels and a sentinel store for prices without one."""
     return star.dim_location(_tables(spark, source_dir))
 
 
 def dim_notice(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star notice dimension with the English category label and original texts."""
     return star.dim_notice(_tables(spark, source_dir))
 
 
 def fact_recall_link(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star fact of candidate links with the description flag and original block text."""
     return star.fact_recall_link(_tables(spark, source_dir))
 
 
 def dim_price_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuous calendar of price observation days."""
     return star.dim_price_date(_tables(spark, source_dir))
 
 
 def dim_recall_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Continuous calendar of notice publication days (UTC)."""
     return star.dim_recall_date(_tables(spark, source_dir))
 
 
 def unmapped_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Notice sub-categories without an English label, with how many latest notices use each."""
     return star.unmapped_categories(_tables(spark, source_dir))
 
 
@@ -296,6 +336,7 @@ def star_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def star_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All BI measures over the star as one row (coverage, missing names, evidence counts, stores)."""
     _, s = _star(spark, source_dir)
     return measures.star_measures(s)
 
@@ -311,18 +352,22 @@ def median_comparable_price(
 
 
 def rollup_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue products per coverage group, largest first."""
     return measures.rollup_coverage(_star(spark, source_dir)[1])
 
 
 def rollup_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Historical notices per English category label, largest first."""
     return measures.rollup_category(_star(spark, source_dir)[1])
 
 
 def rollup_notice_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Historical notices per publication month, undated notices as one row."""
     return measures.rollup_notice_month(_star(spark, source_dir)[1])
 
 
 def rollup_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price observations per store country, largest first."""
     return measures.rollup_country(_star(spark, source_dir)[1])
 
 
@@ -355,28 +400,34 @@ def validation_checks(
 # ---------------------------------------------------------------- audit and exposure
 
 def evidence_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit figures: coverage, unmatched evidence, naive join inflation, duplicate keys, odd values."""
     return audit.evidence_audit(_tables(spark, source_dir))
 
 
 def notice_price_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per linked latest notice: price evidence of its candidate codes, without fan-out."""
     return audit.notice_price_evidence(_tables(spark, source_dir))
 
 
 def store_recall_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store: accepted prices of recall-candidate codes and how many such codes."""
     return audit.store_recall_exposure(_tables(spark, source_dir))
 
 
 def approx_distinct_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimate of distinct valid codes per evidence source, for fast monitoring."""
     return audit.approx_distinct_codes(_tables(spark, source_dir))
 
 
 def approx_monthly_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch monthly median per code, currency and unit, for trend screening at scale."""
     return audit.approx_monthly_price_quantiles(_tables(spark, source_dir))
 
 
 # ---------------------------------------------------------------- demo subset
 
 def demo_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Demo products: up to 60 per review status, most price evidence first."""
     return subset.demo_selection(_tables(spark, source_dir))
 
 
