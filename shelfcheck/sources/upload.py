@@ -94,9 +94,16 @@ def parse_uploads(content: pd.Series) -> pd.DataFrame:
 
 
 def parsed_files(supplier_files: DataFrame) -> DataFrame:
-    """supplier_files with the parse result in column ``parsed``."""
+    """supplier_files with the parse result in column ``parsed``.
+
+    The parser is declared non-deterministic only so that Catalyst evaluates
+    it once per file: a deterministic Python UDF would be re-run for every
+    operator that reads a different field of its result (the validity
+    filter, the header, the records).
+    """
+    parse = parse_uploads.asNondeterministic()
     return supplier_files.select(
-        "file_id", "supplier_name", "file_name", "received_at", parse_uploads(F.col("content")).alias("parsed")
+        "file_id", "supplier_name", "file_name", "received_at", parse(F.col("content")).alias("parsed")
     )
 
 
