@@ -287,6 +287,18 @@ def export_star(spark: SparkSession, t: EvidenceTables, folder: str) -> StarExpo
             for f, fc, d, dc in RELATIONSHIPS
         ]).alias("relationships"),
     )
+    report_path = getattr(t, "path", None)
+    if report_path is not None:
+        # Build counts of the snapshot the star was exported from (one-row report).
+        counts = spark.read.json(f"{report_path}/_report").select("counts").first()
+        build_counts = {k: v for k, v in (counts["counts"].asDict() if counts and counts["counts"] else {}).items()}
+    else:
+        build_counts = {}
+    manifest_doc = manifest_doc.withColumn(
+        "build_counts",
+        F.create_map(*[x for k, v in sorted(build_counts.items()) for x in (F.lit(k), F.lit(v).cast("bigint"))])
+        if build_counts else F.create_map().cast("map<string,bigint>"),
+    )
     manifest_doc.coalesce(1).write.mode("errorifexists").json(f"{folder}/_manifest")
     return StarExport(folder, counts, checks, files)
 

@@ -275,3 +275,16 @@ def test_dim_product_matches_brute_force(t):
         group = ("Prices and recall candidates" if both else "Prices only" if p_only
                  else "Recall candidates only" if n_only else "Product record only")
         assert r["CoverageGroup"] == group
+
+
+def test_star_export_writes_gated_manifest(spark, data_dir, scratch):
+    from shelfcheck.plans.snapshot import tables_for
+
+    published = tables_for(spark, os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "snapshots"))
+    result = star.export_star(spark, published, os.path.join(scratch, "star"))
+    counts = {r["table_name"]: r["row_count"] for r in result.counts.collect()}
+    assert set(counts) == {name for name, _ in star.STAR_TABLES}
+    manifest = spark.read.json(os.path.join(scratch, "star", "_manifest")).first()
+    assert all(r["passed"] for r in manifest["relationships"])
+    assert manifest["build_counts"]["catalogue"] == published.catalogue.count()
+    assert sum(f["rows"] for f in manifest["files"] if f["table_name"] == "FactPrice") == counts["FactPrice"]
