@@ -290,8 +290,8 @@ def export_star(spark: SparkSession, t: EvidenceTables, folder: str) -> StarExpo
     report_path = getattr(t, "path", None)
     if report_path is not None:
         # Build counts of the snapshot the star was exported from (one-row report).
-        counts = spark.read.json(f"{report_path}/_report").select("counts").first()
-        build_counts = {k: v for k, v in (counts["counts"].asDict() if counts and counts["counts"] else {}).items()}
+        report_row = spark.read.json(f"{report_path}/_report").select("counts").first()
+        build_counts = report_row["counts"].asDict() if report_row and report_row["counts"] else {}
     else:
         build_counts = {}
     manifest_doc = manifest_doc.withColumn(
