@@ -31,7 +31,7 @@ def running_winners(stream: DataFrame) -> DataFrame:
 
 
 def _append_batch(spark: SparkSession, log_dir: str, df: DataFrame, batch_id: int) -> None:
-    target = f"{log_dir}/batch={batch_id}"
+    target = f"{log_dir}/micro_batch={batch_id}"
     if not committed(spark, target):
         write_table(df, target)
 
@@ -58,7 +58,7 @@ def start_price_winners(
 
 def current_prices(winner_log: DataFrame) -> DataFrame:
     """The latest emitted winner of every observation id."""
-    return keep_first(winner_log, ["price_id"], [desc("batch")], fixed_ties=False).drop("batch")
+    return keep_first(winner_log, ["price_id"], [desc("micro_batch")], fixed_ties=False).drop("micro_batch")
 
 
 def price_counts_from_log(winner_log: DataFrame) -> DataFrame:

@@ -45,3 +45,27 @@ def test_notice_stream_later_version_first(spark, scratch):
     batch = EvidenceTables(fixture_sources(spark))
     assert _rows(links) == _rows(batch.recall_links)
     assert _rows(rejected) == _rows(batch.recall_rejected)
+
+
+def test_upload_stream_restart_reviews_each_file_once(spark, scratch):
+    from datetime import datetime
+
+    from shelfcheck.plans import review
+    from shelfcheck.streaming import uploads as uploads_stream
+
+    # Made-up supplier uploads for the test.
+    files = [(1, "A", "a.csv", datetime(2026, 3, 1), "sku,barcode\nS1,3017620422003\nS2,96385074\n"),
+             (2, "B", "b.csv", datetime(2026, 3, 2), "sku,name\nx,y\n"),
+             (3, "A", "c.csv", datetime(2026, 3, 3), "barcode,sku\n12345,S9\n")]
+    t = EvidenceTables(fixture_sources(spark, files))
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _drop_file(spark, landing, "supplier_files-1", files[:2], schemas.SUPPLIER_FILES)
+    uploads_stream.start_upload_review(spark, landing, "supplier_files*.parquet", t, out, ck).awaitTermination()
+    _drop_file(spark, landing, "supplier_files-2", files[2:], schemas.SUPPLIER_FILES)
+    uploads_stream.start_upload_review(spark, landing, "supplier_files*.parquet", t, out, ck).awaitTermination()
+    validation, rows = uploads_stream.reviewed(spark, out)
+    assert sorted(r["file_id"] for r in validation.collect()) == [1, 2, 3]
+    want = review.supplier_review(t.supplier_files, t)
+    assert _rows(rows.select(*want.columns)) == _rows(want)
