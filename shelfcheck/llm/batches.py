@@ -12,17 +12,16 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4_000_000
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in slices of bounded text size; null texts become empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The rows of all batches in slices of bounded text size, each with its texts (null as empty)."""
     for batch in batches:
-        at = batch.schema.get_field_index(column)
-        batch = batch.set_column(at, column, pc.fill_null(batch.column(at), ""))
-        size = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False).astype(np.int64))
+        texts = pc.fill_null(batch[column], "")
+        size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             done = size[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(size, done + most, side="right")))
-            yield batch.slice(start, end - start)
+            yield batch.slice(start, end - start), texts.slice(start, end - start)
             start = end
 
 

@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 BLOCK = 4096
 
 
-def block_pairs(entries: DataFrame, item: str, block: int = BLOCK) -> DataFrame:
-    """Give each entry of ``entries(bucket, ...)`` the comparisons it takes part in.
+def block_pairs(entries: DataFrame, *item: str, block: int = BLOCK, least: int = 2) -> DataFrame:
+    """Give each entry of ``entries(bucket, ...)``, which ``item`` tells apart, the comparisons it takes part in.
 
     Adds ``i`` and ``j`` (the two blocks to compare) and ``side`` (which of them
-    holds the entry). Buckets with one item drop out; a bucket that fits one block
+    holds the entry). Buckets with fewer than ``least`` items drop out; a bucket that fits one block
     has one comparison, and one of n blocks has n(n+1)/2, over as many tasks.
     """
-    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= least)
     blocks = F.ceil(F.col("held") / block).cast("int")
-    own = F.pmod(F.xxhash64(item), blocks).cast("int")
+    own = F.pmod(F.xxhash64(*item), blocks).cast("int")
     return (
         entries.join(sizes.select("bucket", blocks.alias("blocks"), "held"), "bucket")
         .withColumn("own", own)
@@ -45,7 +45,7 @@ def compare_blocks(pairs: DataFrame, compare: Callable[[pa.Table, np.ndarray], p
     keys = ["bucket", "i", "j"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, keys):
+        for table in whole_groups(batches, keys):
             yield from compare(table, _starts(table, keys)).to_batches()
 
     return pairs.repartition(*keys).sortWithinPartitions(*keys, "side").mapInArrow(run, schema)
@@ -60,7 +60,7 @@ def _starts(table: pa.Table, keys: list[str]) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 4 * BLOCK) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 4 * BLOCK) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows that end where a group of equal keys ends."""
     held: list[pa.RecordBatch] = []
     n = 0
