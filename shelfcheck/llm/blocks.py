@@ -19,24 +19,24 @@ from pyspark.sql import functions as F
 BLOCK = 4096
 
 
-def block_pairs(entries: DataFrame, *item: str, block: int = BLOCK, least: int = 2) -> DataFrame:
+def block_pairs(entries: DataFrame, *item: str, block: int = BLOCK) -> DataFrame:
     """Give each entry of ``entries(bucket, ...)``, which ``item`` tells apart, the comparisons it takes part in.
 
     Adds ``i`` and ``j`` (the two blocks to compare) and ``side`` (which of them
-    holds the entry). Buckets with fewer than ``least`` items drop out; a bucket that fits one block
-    has one comparison, and one of n blocks has n(n+1)/2, over as many tasks.
+    holds the entry). A bucket that fits one block has one comparison, and one of
+    n blocks has n(n+1)/2, over as many tasks.
     """
-    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= least)
-    blocks = F.ceil(F.col("held") / block).cast("int")
-    own = F.pmod(F.xxhash64(*item), blocks).cast("int")
+    large = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > block)
+    large = large.select("bucket", F.ceil(F.col("held") / block).cast("int").alias("blocks"))
     return (
-        entries.join(sizes.select("bucket", blocks.alias("blocks"), "held"), "bucket")
-        .withColumn("own", own)
+        entries.join(large, "bucket", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("own", F.pmod(F.xxhash64(*item), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("i", F.least("own", "other"))
         .withColumn("j", F.greatest("own", "other"))
         .withColumn("side", (F.col("own") == F.col("j")).cast("int"))
-        .drop("own", "other", "blocks", "held")
+        .drop("own", "other", "blocks")
     )
 
 
