@@ -64,13 +64,30 @@ def parse_publication_time(text: Column) -> Column:
     return F.when(ok, F.timestamp_micros(micros))
 
 
-def _element_text(e: Column) -> Column:
-    kind = F.schema_of_variant(e)
+# Closes the array in which a field is parsed, to tell text after its first value.
+_END_MARK = "end of field"
+_NUMBER = "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+
+
+def _quoted_numbers(json_text: Column) -> Column:
+    """Valid JSON with each number as a string of its own characters.
+
+    One pass over strings and numbers puts a control character, which JSON text
+    cannot hold, around numbers and twice after strings.
+    """
+    token = r'("(?:[^"\\]|\\.)*")|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+    marked = F.regexp_replace(json_text, token, "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+
+
+def _value_text(value: Column, written: Column) -> Column:
+    """Text of a JSON value; ``written`` is the same value with its numbers as strings."""
+    kind = F.schema_of_variant(value)
     return (
-        F.when(e.isNull() | F.is_variant_null(e), F.lit("None"))
-        .when(kind == "BOOLEAN", F.when(F.variant_get(e, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(kind == "STRING", F.variant_get(e, "$", "string"))
-        .otherwise(F.to_json(e))
+        F.when(value.isNull() | F.is_variant_null(value), F.lit("None"))
+        .when(kind == "BOOLEAN", F.when(F.try_variant_get(value, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
+        .when((kind == "STRING") | kind.rlike(_NUMBER), F.try_variant_get(written, "$", "string"))
+        .otherwise(F.to_json(value))
     )
 
 
@@ -80,20 +97,20 @@ def identification_text(raw: Column) -> Column:
     A JSON array gives its elements as text joined by one space (null as
     'None', booleans as 'True'/'False', numbers as written); a JSON string
     gives the string; another scalar its text; NULL (or JSON null) gives
-    ''; text that is not JSON is used as it is.
+    ''; text that is not one JSON value, to its end, is used as it is.
     """
-    v = F.try_parse_json(raw)
-    elements = F.try_variant_get(v, "$", "array<variant>")
-    kind = F.schema_of_variant(v)
-    scalar = (
-        F.when(kind == "STRING", F.variant_get(v, "$", "string"))
-        .when(kind == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .otherwise(F.to_json(v))
-    )
+    field = F.concat(F.lit("["), raw, F.lit(f',"{_END_MARK}"]'))
+    parsed = F.try_variant_get(F.try_parse_json(field), "$", "array<variant>")
+    whole = (F.size(parsed) == 2) & (F.try_variant_get(F.get(parsed, F.lit(1)), "$", "string") == _END_MARK)
+    value = F.get(parsed, F.lit(0))
+    written = F.get(F.try_variant_get(F.try_parse_json(_quoted_numbers(field)), "$", "array<variant>"), F.lit(0))
+    elements = F.try_variant_get(value, "$", "array<variant>")
+    as_written = F.try_variant_get(written, "$", "array<variant>")
+    texts = F.transform(elements, lambda e, i: _value_text(e, F.get(as_written, i)))
     return (
         F.when(raw.isNull(), F.lit(""))
-        .when(v.isNull(), raw)
-        .when(F.is_variant_null(v), F.lit(""))
-        .when(elements.isNotNull(), F.array_join(F.transform(elements, _element_text), " "))
-        .otherwise(scalar)
+        .when(~F.coalesce(whole, F.lit(False)), raw)
+        .when(F.is_variant_null(value), F.lit(""))
+        .when(elements.isNotNull(), F.array_join(texts, " "))
+        .otherwise(_value_text(value, written))
     )

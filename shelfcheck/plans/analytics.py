@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions.gtin import canonical_gtin
 from shelfcheck.functions.recall import utc_wall_clock
-from shelfcheck.operators.broadcast import bounded_broadcast
 from shelfcheck.operators.median import exact_median
 from shelfcheck.plans.build import REVIEW_STATUSES
 from shelfcheck.plans.tables import EvidenceTables
@@ -71,7 +70,7 @@ def overview(t: EvidenceTables) -> DataFrame:
     )
     # The label table is tiny and fixed; the eight top categories are joined to it.
     labels = t.category_labels.select(F.col("original").alias("label"), F.col("english"))
-    category = top_categories.join(bounded_broadcast(labels), "label", "left").select(
+    category = top_categories.join(labels, "label", "left").select(
         F.coalesce(F.col("english"), F.lit(UNMAPPED_CATEGORY)).alias("label"),
         F.col("label").alias("source_label"),
         "value",

@@ -178,9 +178,9 @@ def published_path(spark: SparkSession, snapshots_root: str, snapshot_id: str) -
 
 
 def build_snapshot(
-    spark: SparkSession, sources: Sources, snapshots_root: str, snapshot_id: str, source_dir: str | None = None
+    spark: SparkSession, sources: Sources, snapshots_root: str, snapshot_id: str
 ) -> BuildResult:
-    """Build, gate and publish one immutable snapshot (remembered for ``source_dir`` when given)."""
+    """Build, gate and publish one immutable snapshot."""
     started = time.time()
     root = f"{snapshots_root.rstrip('/')}/{snapshot_id}"
     if published_path(spark, snapshots_root, snapshot_id) is not None:
@@ -209,34 +209,14 @@ def build_snapshot(
     report.coalesce(1).write.mode("errorifexists").json(f"{folder}/_report")
     marker = spark.createDataFrame([(snapshot_id, folder)], "snapshot_id string, path string")
     write_table(marker.coalesce(1), f"{root}/_published")
-    if source_dir is not None:
-        remember(spark, source_dir, folder)
     return BuildResult(snapshot_id, folder, counts, checks, report)
 
 
-# Snapshots published by this process, by source folder: read-side jobs reuse them.
-_PUBLISHED: dict[str, str] = {}
-
-
-def remember(spark: SparkSession, source_dir: str, path: str) -> None:
-    _PUBLISHED[source_dir.rstrip("/")] = path
-
-
 def tables_for(spark: SparkSession, source_dir: str, snapshots_root: str) -> PublishedTables:
-    """Snapshot tables of a source folder: one already published from it, else a new build.
-
-    Source folders are immutable downloads, so a snapshot built from a folder
-    stays valid for it (also across sessions, as long as its files exist);
-    read-side jobs then read the written tables instead of re-deriving them
-    from the raw sources.
-    """
-    key = source_dir.rstrip("/")
+    """Build and publish a snapshot of a source folder as it is now, and open its tables."""
     sources = Sources.read(spark, source_dir)
-    path = _PUBLISHED.get(key)
-    if path is None or not committed(spark, f"{path}/catalogue"):
-        snapshot_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
-        path = build_snapshot(spark, sources, snapshots_root, snapshot_id, source_dir=source_dir).path
-    return PublishedTables(spark, path, sources)
+    snapshot_id = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    return PublishedTables(spark, build_snapshot(spark, sources, snapshots_root, snapshot_id).path, sources)
 
 
 def snapshot_manifest(spark: SparkSession, snapshot_path: str) -> DataFrame:
@@ -248,5 +228,5 @@ def snapshot_manifest(spark: SparkSession, snapshot_path: str) -> DataFrame:
 
 __all__ = [
     "BuildResult", "GateError", "SnapshotExists", "build_snapshot", "metrics_frame",
-    "published_path", "remember", "report_frame", "snapshot_counts", "snapshot_manifest", "tables_for",
+    "published_path", "report_frame", "snapshot_counts", "snapshot_manifest", "tables_for",
 ]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.recall import utc_date
-from shelfcheck.operators.broadcast import bounded_broadcast
 from shelfcheck.plans.gates import GateError
 from shelfcheck.plans.tables import EvidenceTables
 from shelfcheck.sources.files import manifest_of, write_table
@@ -128,7 +127,7 @@ def dim_location(t: EvidenceTables) -> DataFrame:
 def english_category(notices: DataFrame, labels: DataFrame) -> DataFrame:
     """Notices with ``english`` from the label table on exact, case-sensitive match."""
     lookup = labels.select(F.col("original").alias("category"), F.col("english"))
-    return notices.join(bounded_broadcast(lookup), "category", "left")
+    return notices.join(lookup, "category", "left")
 
 
 def dim_notice(t: EvidenceTables) -> DataFrame:
@@ -245,7 +244,7 @@ def enforce_relationships(checks: DataFrame) -> list[dict]:
 
 def unmapped_categories(t: EvidenceTables) -> DataFrame:
     """Notice sub-categories without an English label, with their number of latest notices."""
-    mapped = bounded_broadcast(t.category_labels.select(F.col("original").alias("label")))
+    mapped = t.category_labels.select(F.col("original").alias("label"))
     # A NULL category equals no label, so it stays as its own row.
     notices = t.notices.select("category")
     return (

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcheck.plans import build
+from shelfcheck.sources.files import hand_over
 from shelfcheck.sources.raw import Sources
 
 # Tables a snapshot build writes, by folder name. product_source and price_rows
@@ -145,6 +146,30 @@ class PublishedTables(EvidenceTables):
         return self.price_rows.select(*build.PRICE_COLUMNS)
 
 
+class WrittenTables(EvidenceTables):
+    """Snapshot tables derived from the sources as they are now, each written once when a job first uses it.
+
+    For jobs that read a table several times: it is derived once, and later
+    steps start from its files below ``folder``.
+    """
+
+    def __init__(self, spark: SparkSession, sources: Sources, folder: str):
+        super().__init__(sources)
+        self.spark = spark
+        self.folder = folder
+
+    @cached_property
+    def price_source(self) -> DataFrame:
+        return self.price_rows.select(*build.PRICE_COLUMNS)
+
+
+def _derived(name: str) -> cached_property:
+    derive = getattr(EvidenceTables, name).func
+    prop = cached_property(lambda self: hand_over(self.spark, derive(self), f"{self.folder}/{name}"))
+    prop.__set_name__(WrittenTables, name)
+    return prop
+
+
 def _written(name: str) -> cached_property:
     prop = cached_property(lambda self: self._open(name))
     prop.__set_name__(PublishedTables, name)
@@ -153,3 +178,4 @@ def _written(name: str) -> cached_property:
 
 for _name in SNAPSHOT_TABLES:
     setattr(PublishedTables, _name, _written(_name))
+    setattr(WrittenTables, _name, _derived(_name))

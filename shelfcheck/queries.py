@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.plans import analytics, audit, build, gates, measures, merge, review, snapshot, star, subset
-from shelfcheck.plans.tables import EvidenceTables
+from shelfcheck.plans.tables import EvidenceTables, WrittenTables
 from shelfcheck.session import shared_dir
 from shelfcheck.sources import upload
-from shelfcheck.sources.files import run_concurrently
+from shelfcheck.sources.files import hand_over, run_concurrently
 from shelfcheck.streaming import notices as notices_stream
 from shelfcheck.streaming import prices as prices_stream
 from shelfcheck.streaming import uploads as uploads_stream
@@ -26,8 +26,8 @@ from shelfcheck.sources.raw import Sources
 
 
 def _tables(spark: SparkSession, source_dir: str) -> EvidenceTables:
-    """Tables of the snapshot published from ``source_dir`` (built on first use)."""
-    return snapshot.tables_for(spark, source_dir, _snapshots_root(spark))
+    """Tables derived from ``source_dir`` as it is now, each written once to a folder of this run when first used."""
+    return WrittenTables(spark, Sources.read(spark, source_dir), f"{shared_dir(spark)}/run-{uuid.uuid4().hex}")
 
 
 # ---------------------------------------------------------------- build tables
@@ -40,12 +40,12 @@ def gtin_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every product record with its canonical code and one chosen display name (fr, then main, then first)."""
-    return _tables(spark, source_dir).product_source
+    return EvidenceTables.read(spark, source_dir).product_source
 
 
 def products_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """One product per canonical code: the latest modified record, with how many records stand behind it."""
-    return _tables(spark, source_dir).products
+    return EvidenceTables.read(spark, source_dir).products
 
 
 def duplicate_product_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,12 +56,12 @@ def duplicate_product_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every price observation projected to named columns with a canonical product code."""
-    return _tables(spark, source_dir).price_source
+    return EvidenceTables.read(spark, source_dir).price_source
 
 
 def prices_accepted(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted price observations (valid code, positive price, currency, date), one per observation id."""
-    return _tables(spark, source_dir).prices
+    return EvidenceTables.read(spark, source_dir).prices
 
 
 def price_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,37 +71,37 @@ def price_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def locations_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest known metadata of every store seen in accepted prices."""
-    return _tables(spark, source_dir).locations
+    return EvidenceTables.read(spark, source_dir).locations
 
 
 def price_counts_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per code: accepted observations, latest observation date and distinct stores."""
-    return _tables(spark, source_dir).price_counts
+    return EvidenceTables.read(spark, source_dir).price_counts
 
 
 def notices_flattened(spark: SparkSession, source_dir: str) -> DataFrame:
     """Food recall records as typed notice rows, publication time parsed to UTC."""
-    return _tables(spark, source_dir).notices_flattened
+    return EvidenceTables.read(spark, source_dir).notices_flattened
 
 
 def notices_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version of every food recall notice."""
-    return _tables(spark, source_dir).notices
+    return EvidenceTables.read(spark, source_dir).notices
 
 
 def recall_code_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every identification block of every food record, with its candidate code and route."""
-    return _tables(spark, source_dir).recall_blocks
+    return EvidenceTables.read(spark, source_dir).recall_blocks
 
 
 def recall_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidate (notice, code) links of the latest notice versions, with their block texts."""
-    return _tables(spark, source_dir).recall_links
+    return EvidenceTables.read(spark, source_dir).recall_links
 
 
 def recall_rejected(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined blocks of the latest notice versions whose first token is no valid code."""
-    return _tables(spark, source_dir).recall_rejected
+    return EvidenceTables.read(spark, source_dir).recall_rejected
 
 
 def name_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,22 +112,22 @@ def name_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def description_conflict_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Candidate links with both names and whether they share no meaningful word."""
-    return _tables(spark, source_dir).recall_product_review
+    return EvidenceTables.read(spark, source_dir).recall_product_review
 
 
 def recall_counts_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per code: candidate notices and whether any has a conflicting description."""
-    return _tables(spark, source_dir).recall_counts
+    return EvidenceTables.read(spark, source_dir).recall_counts
 
 
 def notices_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per candidate code, its notices newest first as a list."""
-    return _tables(spark, source_dir).notices_by_code
+    return EvidenceTables.read(spark, source_dir).notices_by_code
 
 
 def catalogue(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per product with price and recall evidence aggregated separately and a review status."""
-    return _tables(spark, source_dir).catalogue
+    return EvidenceTables.read(spark, source_dir).catalogue
 
 
 def unmatched_price_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def _new_snapshot_id() -> str:
 def snapshot_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish a snapshot; returns its metrics as (metric, value) rows."""
     result = snapshot.build_snapshot(
-        spark, Sources.read(spark, source_dir), _snapshots_root(spark), _new_snapshot_id(), source_dir=source_dir
+        spark, Sources.read(spark, source_dir), _snapshots_root(spark), _new_snapshot_id()
     )
     return snapshot.metrics_frame(spark, result.counts)
 
@@ -244,8 +244,11 @@ def review_issue_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def review_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Review rows as formula-safe export columns with joined issue lists and notice links."""
-    return review.review_csv_rows(supplier_review(spark, source_dir))
+    """Write one formula-safe CSV per reviewed file below the shared folder; returns the rows written."""
+    folder = f"{shared_dir(spark)}/review-{uuid.uuid4().hex}"
+    rows = hand_over(spark, review.review_csv_rows(supplier_review(spark, source_dir)), f"{folder}/rows")
+    review.write_review_csv(rows, f"{folder}/csv")
+    return rows
 
 
 def supplier_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,11 +347,9 @@ def star_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 def median_comparable_price(
     spark: SparkSession, source_dir: str, selection: measures.Selection | None = None
 ) -> DataFrame:
-    """Guarded median; by default for the best-evidenced code with its most observed currency and unit."""
-    t, s = _star(spark, source_dir)
-    if selection is None:
-        selection = measures.default_selection(t.prices, analytics.best_evidenced_code(t))
-    return measures.median_comparable_price(spark, s, selection)
+    """Guarded median of a selection; by default of all rows."""
+    _, s = _star(spark, source_dir)
+    return measures.median_comparable_price(spark, s, selection or measures.Selection())
 
 
 def rollup_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -374,11 +375,9 @@ def rollup_country(spark: SparkSession, source_dir: str) -> DataFrame:
 def rollup_median_month(
     spark: SparkSession, source_dir: str, selection: measures.Selection | None = None
 ) -> DataFrame:
-    """Monthly guarded median; by default for the best-evidenced code, currency and unit."""
-    t, s = _star(spark, source_dir)
-    if selection is None:
-        selection = measures.default_selection(t.prices, analytics.best_evidenced_code(t))
-    return measures.rollup_median_month(s, selection)
+    """Monthly guarded median of a selection; by default of all rows."""
+    _, s = _star(spark, source_dir)
+    return measures.rollup_median_month(s, selection or measures.Selection())
 
 
 def validation_checks(

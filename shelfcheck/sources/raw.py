@@ -16,23 +16,7 @@ from shelfcheck.schemas import SOURCE_SCHEMAS
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    schema = SOURCE_SCHEMAS[table]
-    df = spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
-    return spread_if_narrow(df, spark.sparkContext.defaultParallelism)
-
-
-def spread_if_narrow(df: DataFrame, parallelism: int) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster can run at once.
-
-    Parquet splits only at row-group boundaries, so a source delivered as
-    one file with one large row group is read by a single task, and every
-    per-row rule after it (code checks, name folding) would run serially.
-    Sources with enough splits are returned untouched: no extra shuffle.
-    Column pruning and filters still reach the scan below the exchange.
-    """
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    return spark.read.schema(SOURCE_SCHEMAS[table]).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
 def read_recall_register(spark: SparkSession, path: str, json_array: bool = True) -> DataFrame:
@@ -48,7 +32,7 @@ def read_recall_register(spark: SparkSession, path: str, json_array: bool = True
     reader = spark.read.schema(RECALL_NOTICES)
     if json_array:
         reader = reader.option("multiLine", True)
-    return spread_if_narrow(reader.json(path), spark.sparkContext.defaultParallelism)
+    return reader.json(path)
 
 
 @dataclass(frozen=True)
@@ -64,4 +48,19 @@ class Sources:
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "Sources":
-        return cls(**{name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS})
+        """The tables of a source folder, each opened on first use."""
+        return SourceFolder(spark, source_dir)
+
+
+class SourceFolder(Sources):
+    """Sources that open a table only when a job asks for it."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        object.__setattr__(self, "spark", spark)
+        object.__setattr__(self, "source_dir", source_dir)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SOURCE_SCHEMAS:
+            raise AttributeError(name)
+        object.__setattr__(self, name, read_source(self.spark, self.source_dir, name))
+        return self.__dict__[name]

@@ -33,7 +33,8 @@ def running_winners(stream: DataFrame) -> DataFrame:
 def _append_batch(spark: SparkSession, log_dir: str, df: DataFrame, batch_id: int) -> None:
     target = f"{log_dir}/micro_batch={batch_id}"
     if not committed(spark, target):
-        write_table(df, target)
+        # A stop during the write leaves whole files of the same winners; repeating them does no harm.
+        write_table(df, target, mode="append")
 
 
 def start_price_winners(

@@ -71,3 +71,17 @@ def test_publication_time_ignores_session_zone(spark):
     want = [datetime(2024, 1, 31, 23, 30, tzinfo=timezone.utc), datetime(2024, 2, 1, tzinfo=timezone.utc)]
     assert [r["m"] for r in rows] == [int((w - epoch).total_seconds()) * 1_000_000 for w in want]
     assert [str(r["d"]) for r in rows] == ["2024-01-31", "2024-02-01"]
+
+
+def test_text_after_a_json_value_and_numbers_stay_as_written(spark):
+    from pyspark.sql import functions as F
+
+    from shelfcheck.functions.recall import identification_text
+
+    cases = {
+        "3017620422003 LOT A | 96385074": "3017620422003 LOT A | 96385074", '"abc" | 96385074': '"abc" | 96385074', "12 pieces": "12 pieces",
+        "[1] x": "[1] x", "true x": "true x", "null x": "null x", "1, 2": "1, 2", "12.50": "12.50", "1e3": "1e3", '[12.50, "a 1e3", 1e3, null, true]': "12.50 a 1e3 1e3 None True",
+        '"a \\"7\\" b"': 'a "7" b', "null": "", "true": "True", "0096385074": "0096385074", '["x"],"end of field"': '["x"],"end of field"',
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "raw string").select("raw", identification_text(F.col("raw")).alias("text")).collect()
+    assert {r["raw"]: r["text"] for r in rows} == cases
