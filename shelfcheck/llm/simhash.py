@@ -60,7 +60,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id and fingerprint (64 bits as a long) of every row of ``docs(doc_id, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, most=1_000_000):
             hashes = [shingle_hashes(t, words) for t in texts.to_pylist()]
             counts = np.array([len(h) for h in hashes])
             out = np.zeros(len(hashes), dtype=np.uint64)
