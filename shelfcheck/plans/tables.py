@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcheck.plans import build
+from shelfcheck.sources import upload
 from shelfcheck.sources.files import hand_over
 from shelfcheck.sources.raw import Sources
 
@@ -56,6 +57,10 @@ class EvidenceTables:
     def supplier_files(self) -> DataFrame:
         return self.sources.supplier_files
 
+    @cached_property
+    def upload_rows(self) -> DataFrame:
+        return upload.upload_rows(upload.parsed_files(self.supplier_files))
+
     # products
     @cached_property
     def product_source(self) -> DataFrame:
@@ -179,3 +184,5 @@ def _written(name: str) -> cached_property:
 for _name in SNAPSHOT_TABLES:
     setattr(PublishedTables, _name, _written(_name))
     setattr(WrittenTables, _name, _derived(_name))
+# Written, so that each upload is parsed once however often its rows are read.
+setattr(WrittenTables, "upload_rows", _derived("upload_rows"))

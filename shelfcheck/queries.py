@@ -229,8 +229,7 @@ def supplier_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def supplier_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row of every valid upload reviewed against the catalogue and recall candidates."""
-    t = _tables(spark, source_dir)
-    return review.supplier_review(t.supplier_files, t)
+    return review.supplier_review(_tables(spark, source_dir))
 
 
 def review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,7 +253,7 @@ def review_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def supplier_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per supplier across its valid uploads: reviewed rows, rows needing review, recall exposure."""
     t = _tables(spark, source_dir)
-    return review.supplier_exposure(review.supplier_review(t.supplier_files, t), t.supplier_files)
+    return review.supplier_exposure(review.supplier_review(t), t.supplier_files)
 
 
 def duplicate_skus(spark: SparkSession, source_dir: str) -> DataFrame:

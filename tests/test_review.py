@@ -44,7 +44,7 @@ def reviewed(spark):
     files = [(1, "Supplier A", "a.csv", T, GOOD), (2, "Supplier A", "b.csv", T, "sku,name\nx,y\n"),
              (3, "Supplier B", "c.csv", T, "sku,barcode\n,03017620422003\n")]
     t = EvidenceTables(fixture_sources(spark, files))
-    return t, review.supplier_review(t.supplier_files, t)
+    return t, review.supplier_review(t)
 
 
 def test_one_row_per_input_row_with_issues(reviewed):

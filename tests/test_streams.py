@@ -1,6 +1,7 @@
 """Streams fed file by file, out of order and with a restart, against the batch results."""
 
 import os
+import shutil
 
 from fixture_sources import PRICES, RECALLS, fixture_sources
 from shelfcheck import schemas
@@ -63,9 +64,15 @@ def test_upload_stream_restart_reviews_each_file_once(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     _drop_file(spark, landing, "supplier_files-1", files[:2], schemas.SUPPLIER_FILES)
     uploads_stream.start_upload_review(spark, landing, "supplier_files*.parquet", t, out, ck).awaitTermination()
+    # Made-up leftovers of an attempt at the next micro-batch that stopped during its write.
+    for table in ("parsed", "validation", "review"):
+        left = os.path.join(out, table, "micro_batch=1", "attempt=try-stopped")
+        source = os.path.join(out, table, "micro_batch=0")
+        shutil.copytree(os.path.join(source, os.listdir(source)[0]), left, ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS.crc"))
+    os.makedirs(os.path.join(out, "done", "micro_batch=1", "_temporary"))
     _drop_file(spark, landing, "supplier_files-2", files[2:], schemas.SUPPLIER_FILES)
     uploads_stream.start_upload_review(spark, landing, "supplier_files*.parquet", t, out, ck).awaitTermination()
     validation, rows = uploads_stream.reviewed(spark, out)
     assert sorted(r["file_id"] for r in validation.collect()) == [1, 2, 3]
-    want = review.supplier_review(t.supplier_files, t)
+    want = review.supplier_review(t)
     assert _rows(rows.select(*want.columns)) == _rows(want)
