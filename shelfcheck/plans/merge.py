@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfcheck.operators.latest import keep_first
 from shelfcheck.plans import build
+from shelfcheck.plans.tables import EvidenceTables
+from shelfcheck.sources.files import hand_over
 
 
 def accepted_with_upload_time(rows: DataFrame) -> DataFrame:
@@ -75,3 +77,17 @@ def refresh_price_counts(
         ]
     ).withColumn("review_status", build.review_status(F.col("name"), F.col("notice_count"), F.col("name_conflict")))
     return keep.unionByName(redo.select(*build.CATALOGUE_COLUMNS))
+
+
+def store_price_batch(t: EvidenceTables, cutoff, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Upsert the rows uploaded from ``cutoff`` on into the accepted prices of the earlier ones.
+
+    Writes the merged prices and the catalogue with its price counts brought up
+    to date below ``folder``, and returns both.
+    """
+    earlier, batch = split_by_upload_time(t.price_rows, cutoff)
+    spark = earlier.sparkSession
+    accepted = hand_over(spark, accepted_with_upload_time(earlier), f"{folder}/accepted")
+    merged = hand_over(spark, merge_price_batch(accepted, batch), f"{folder}/prices")
+    before = build.catalogue(t.products, build.price_counts_by_code(accepted), t.recall_counts)
+    return merged, hand_over(spark, refresh_price_counts(before, accepted, merged, batch), f"{folder}/catalogue")

@@ -263,8 +263,11 @@ def duplicate_skus(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sample_supplier_file(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A 25-row sample upload of the best-evidenced priced products, to try the review."""
-    return review.sample_supplier_file(_tables(spark, source_dir))
+    """A 25-row sample upload of the best-evidenced priced products, also written as a CSV file to try the review."""
+    folder = f"{shared_dir(spark)}/sample-{uuid.uuid4().hex}"
+    rows = hand_over(spark, review.sample_supplier_file(_tables(spark, source_dir)), f"{folder}/rows")
+    review.write_sample_csv(rows, f"{folder}/csv")
+    return rows
 
 
 # ---------------------------------------------------------------- star schema and measures
@@ -460,14 +463,14 @@ def default_cutoff(rows: DataFrame):
 
 
 def price_batch_merge(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
-    """Accepted prices built from rows uploaded before ``cutoff``, then upserted with the rest."""
+    """Accepted prices of rows uploaded before ``cutoff`` (default: half of them), upserted with the rest.
+
+    The merged prices and the catalogue with refreshed price counts are written below the shared folder.
+    """
     t = _tables(spark, source_dir)
-    rows = t.price_rows
-    if cutoff is None:
-        cutoff = default_cutoff(rows)
-    earlier, batch = merge.split_by_upload_time(rows, cutoff)
-    base = merge.accepted_with_upload_time(earlier)
-    return merge.merge_price_batch(base, batch).select(*build.PRICE_COLUMNS)
+    cutoff = default_cutoff(t.price_rows) if cutoff is None else cutoff
+    merged, _ = merge.store_price_batch(t, cutoff, f"{shared_dir(spark)}/price-merge-{uuid.uuid4().hex}")
+    return merged.select(*build.PRICE_COLUMNS)
 
 
 # ---------------------------------------------------------------- streams

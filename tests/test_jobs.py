@@ -47,6 +47,13 @@ def test_price_merge_refreshes_catalogue(spark, t):
     assert _rows(refreshed.select(*build.CATALOGUE_COLUMNS)) == _rows(t.catalogue.select(*build.CATALOGUE_COLUMNS))
 
 
+def test_stored_price_merge(spark, t, scratch):
+    merge.store_price_batch(t, datetime(2026, 6, 1), scratch)
+    prices, catalogue = (spark.read.parquet(os.path.join(scratch, name)) for name in ("prices", "catalogue"))
+    assert _rows(prices.select(*build.PRICE_COLUMNS)) == _rows(t.prices)
+    assert _rows(catalogue.select(*build.CATALOGUE_COLUMNS)) == _rows(t.catalogue.select(*build.CATALOGUE_COLUMNS))
+
+
 def test_sketches_within_bounds(t):
     exact = {
         "products": t.product_source.where(F.col("gtin").isNotNull()).select("gtin").distinct().count(),

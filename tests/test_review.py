@@ -82,7 +82,6 @@ def test_summary_histogram_and_export(spark, reviewed):
 
 def test_review_csv_files_and_sample_text(spark, reviewed, scratch):
     import csv
-    import io
     import os
 
     t, rows = reviewed
@@ -93,7 +92,19 @@ def test_review_csv_files_and_sample_text(spark, reviewed, scratch):
         lines = list(csv.reader(fh))
     assert lines[0] == [c for c in review.EXPORT_COLUMNS if c != "file_id"]
     assert [r[0] for r in lines[1:]] == ["1", "2", "3"]
-    text = review.sample_file_text(review.sample_supplier_file(t))
-    got = list(csv.reader(io.StringIO(text)))
+    folder = os.path.join(scratch, "sample")
+    review.write_sample_csv(review.sample_supplier_file(t), folder)
+    (part,) = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    with open(os.path.join(folder, part), encoding="utf-8") as fh:
+        assert fh.readline() == "sku,barcode,name,batch\n"
+        fh.seek(0)
+        got = list(csv.reader(fh))
     assert got[0] == ["sku", "barcode", "name", "batch"]
     assert got[1][0] == "DEMO-001" and got[1][1].strip().lstrip("0") == "3017620422003"
+
+
+def test_exposure_per_supplier(reviewed):
+    t, rows = reviewed
+    got = {r["supplier_name"]: tuple(r)[1:] for r in review.supplier_exposure(rows, t.supplier_files).collect()}
+    # files, rows, rows to review, rows with candidate notices, codes among those
+    assert got == {"Supplier A": (1, 3, 3, 2, 2), "Supplier B": (1, 1, 1, 1, 1)}
