@@ -65,6 +65,17 @@ def test_rollups(s):
     assert _rows(measures.rollup_country(s)) == [("FR", 2), ("Unknown", 1)]
 
 
+def test_measures(spark, s):
+    assert measures.star_measures(s).first().asDict() == {
+        "catalogue_products": 2, "products_with_prices": 2, "price_coverage": 1.0,
+        "products_with_recall_candidates": 2, "recall_coverage": 1.0,
+        "missing_product_names": 0, "missing_name_share": 0.0, "all_three_sources": 2,
+        "price_observations": 3, "historical_notices": 2, "candidate_links": 3,
+        "linked_notices": 2, "candidate_product_codes": 2, "description_review_links": 3,
+        "observed_stores": 2,
+    }
+
+
 def test_product_page(t):
     assert _rows(analytics.product_card(t, "3017620422003"), "gtin", "price_count", "notice_count") == [(SPREAD, 2, 2)]
     assert _rows(analytics.product_card(t, "12345")) == []
