@@ -7,9 +7,10 @@ which is a range of hashes, and chains the entries whose hashes collide. Texts
 count as equal only if their bytes are equal: the hash merely finds the bucket.
 
 Defined results: null text counts as empty; of equal texts the row with the
-smallest id stays (null ids only if there is no other); rows that repeat an id
-share its fate; an empty table gives an empty result. Other columns of the
-documents pass through whatever their names.
+smallest id stays (null ids only if there is no other); rows that repeat an id are
+all reported as its text is, but ``without_duplicates`` returns one row of each
+text; an empty table gives an empty result. Other columns of the documents pass
+through whatever their names.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcheck.llm.folders import written
+from shelfcheck.llm.folders import numbered, written
 
 #: Leading hash bits a directory can tell apart, and entries a bucket holds before it splits.
 DIRECTORY_BITS = 18
@@ -53,17 +54,19 @@ def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
     )
 
 
-def build_index(docs: DataFrame, folder: str, bucket_entries: int = BUCKET_ENTRIES, key=F.xxhash64) -> DataFrame:
+def build_index(
+    docs: DataFrame, folder: str, bucket_entries: int = BUCKET_ENTRIES, key=F.xxhash64, keep: str = "min(doc_id)"
+) -> DataFrame:
     """Write the index of the distinct texts of ``docs(doc_id, text)`` below ``folder``.
 
     Columns: bucket, key, chain (place among the texts with this key), text_sha256,
-    keep_id (smallest id that has the text) and group_size.
+    keep_id (what ``keep`` picks: the smallest id that has the text) and group_size.
     """
-    texts = docs.select("doc_id", normalised(F.col("text")).alias("body"))
+    texts = docs.withColumn("body", normalised(F.col("text")))
     # Grouping by the text itself compares bytes; copies meet in their own tasks before the shuffle.
     entries = written(
         texts.groupBy(key("body").alias("key"), "body")
-        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .agg(F.expr(keep).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select("key", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"),
         f"{folder}/entries",
     )
@@ -96,5 +99,8 @@ def exact_duplicates(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_duplicates(docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that stay, with their columns as given."""
-    return look_up(docs, build_index(docs, folder)).where("kept").select("row.*")
+    """One document of each text, that with the smallest id, with its columns as given."""
+    rows = numbered(docs, f"{folder}/rows")
+    first = f"min_by(number, coalesce(doc_id, {2**63 - 1}))"
+    index = build_index(rows.select("number", "row.doc_id", "row.text"), folder, keep=first)
+    return rows.join(index.select(F.col("keep_id").alias("number")), "number", "left_semi").select("row.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcheck.session import shared_dir
 
@@ -18,3 +19,8 @@ def written(df: DataFrame, path: str) -> DataFrame:
     """Write a table and go on from its files, so that lost executors cost no recomputation."""
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, path: str) -> DataFrame:
+    """Write a table with a ``number`` for each ``row``, which tells apart rows that are equal or lack an id."""
+    return written(df.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), path)

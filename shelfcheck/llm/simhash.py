@@ -13,8 +13,10 @@ Fingerprints that share a key are compared bit by bit. Equal fingerprints are
 searched once.
 
 Defined results: null text counts as empty; texts without words have fingerprint
-zero and link like any other; an empty table gives an empty result; other columns
-pass through ``one_of_each`` whatever their names.
+zero and link like any other; rows without an id are compared too, and rows that
+repeat an id each by its own text; ``one_of_each`` returns one row of each group, a
+null id only if there is no other; an empty table gives an empty result; other
+columns pass through ``one_of_each`` whatever their names.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 from shelfcheck.llm.batches import text_slices
 from shelfcheck.llm.blocks import block_pairs, compare_blocks, join_sets, pairs_within
 from shelfcheck.llm.components import components
-from shelfcheck.llm.folders import written
+from shelfcheck.llm.folders import numbered, written
 
 #: Words a shingle has, and differing bits that still link two fingerprints.
 SHINGLE_WORDS = 3
@@ -146,6 +148,10 @@ def near_duplicates(docs: DataFrame, folder: str, words: int = SHINGLE_WORDS) ->
 
 
 def one_of_each(docs: DataFrame, folder: str, words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents with the smallest id of their group, with their columns as given."""
-    stay = near_duplicates(docs, folder, words).where("doc_id = component_id").select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group, with its columns as given."""
+    rows = numbered(docs, f"{folder}/rows")
+    groups = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), folder, words)
+    ids = rows.select("number", F.isnull("row.doc_id").alias("last"), "row.doc_id")
+    members = groups.select(F.col("doc_id").alias("number"), "component_id").join(ids, "number")
+    stay = members.groupBy("component_id").agg(F.min(F.struct("last", "doc_id", "number")).alias("first")).select("first.number")
+    return rows.join(stay, "number", "left_semi").select("row.*")

@@ -39,3 +39,11 @@ def test_full_buckets_split(spark):
 def test_other_columns_pass_through(spark, scratch):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "a", None)], "doc_id long, text string, keep_id string")
     assert [tuple(r) for r in X.without_duplicates(docs, scratch + "/d").collect()] == [(1, "a", "x")]
+
+
+def test_one_row_of_each_text_stays(spark, scratch):
+    rows = [(None, "a"), (None, "a"), (None, "b"), (4, "b"), (4, "b"), (4, "c"), (9, None), (None, "")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, number int")
+    left = X.without_duplicates(docs, scratch + "/e")
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([(None, "a"), (4, "b"), (4, "c"), (9, None)], key=str)

@@ -82,3 +82,12 @@ def test_components_of_chains_and_stars(spark):
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     real = [x for x in links if x[0] != x[1]]
     assert got == brute_components({n for x in real for n in x}, real)
+
+
+def test_one_row_of_each_group_stays(spark, scratch):
+    a, b, c = (" ".join(f"{x}{i * i}" for i in range(60)) for x in "abc")
+    rows = [(None, a), (None, a), (None, b), (5, b), (5, b), (5, c), (3, c), (None, None), (8, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, number string")
+    left = S.one_of_each(docs, scratch + "/d")
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([(None, a), (5, b), (3, c), (8, "")], key=str)
