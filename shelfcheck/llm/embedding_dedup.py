@@ -9,7 +9,8 @@ the first table where it meets.
 
 Defined results: vectors that are null, empty, zero, or hold null or non-finite
 components link with nothing; vectors of different lengths never link; equal
-vectors are searched once and counted in full; an empty table gives an empty
+vectors are searched once and counted in full; rows that repeat or lack an id are
+compared like any other, each by its own vector; an empty table gives an empty
 result; other columns are ignored.
 """
 
@@ -72,7 +73,7 @@ def _entries(classes: DataFrame) -> DataFrame:
                     out = [pa.array(codes.ravel()), pa.array(np.tile(np.arange(TABLES, dtype=np.int32), len(codes)))]
                     yield pa.record_batch([*out, *held.columns], ["bucket", "table", *held.schema.names])
 
-    return classes.mapInArrow(run, "bucket long, table int, vec_id long, weight long, embedding array<float>")
+    return classes.mapInArrow(run, "bucket long, table int, number long, weight long, embedding array<float>")
 
 
 def _compare(table: pa.Table, starts: np.ndarray) -> pa.Table:
@@ -80,7 +81,7 @@ def _compare(table: pa.Table, starts: np.ndarray) -> pa.Table:
     n = table.num_rows
     vectors = table["embedding"].combine_chunks()
     vectors = vectors.chunk(0) if isinstance(vectors, pa.ChunkedArray) else vectors
-    ids, weight, no = (table[c].to_numpy() for c in ("vec_id", "weight", "table"))
+    ids, weight, no = (table[c].to_numpy() for c in ("number", "weight", "table"))
     side, whole = table["side"].to_numpy(), table["i"].to_numpy() == table["j"].to_numpy()
     label, links, unit, codes, length = np.arange(n), np.zeros(n, np.int64), {}, {}, np.zeros(n, np.int64)
     place = np.zeros(n, np.int64)
@@ -116,16 +117,19 @@ def near_duplicates(embeddings: DataFrame, folder: str) -> DataFrame:
     broken = "exists(embedding, x -> x is null or isnan(x) or abs(x) = float('infinity'))"
     valid = vectors.where(f"size(embedding) > 0 and not {broken} and exists(embedding, x -> x <> 0)")
     classes = written(
-        valid.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("weight")).select("vec_id", "weight", "embedding"),
+        valid.groupBy("embedding")
+        .agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("weight"))
+        .select(F.monotonically_increasing_id().alias("number"), "first_id", "weight", "embedding"),
         f"{folder}/classes",
     )
-    found = written(compare_blocks(block_pairs(_entries(classes), "vec_id"), _compare, "a long, b long, n long"), f"{folder}/links")
-    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("others"))
-    groups = components(found.select("a", "b")).withColumnRenamed("node", "vec_id")
+    found = written(compare_blocks(block_pairs(_entries(classes.select("number", "weight", "embedding")), "number"), _compare, "a long, b long, n long"), f"{folder}/links")
+    counts = found.groupBy(F.col("a").alias("number")).agg(F.sum("n").alias("others"))
+    groups = components(found.select("a", "b")).withColumnRenamed("node", "number")
+    first = classes.join(groups, "number").groupBy("component").agg(F.min("first_id").alias("component_id"))
     known = (
-        classes.join(counts, "vec_id", "left")
-        .join(groups, "vec_id", "left")
-        .select("embedding", (F.coalesce("others", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        classes.join(counts, "number", "left")
+        .join(groups.join(first, "component"), "number", "left")
+        .select("embedding", (F.coalesce("others", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))
     )
     return (
         vectors.join(known, "embedding", "left")

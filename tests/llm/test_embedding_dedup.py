@@ -25,3 +25,11 @@ def test_links_match_brute_force(spark, scratch):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got.values())
     assert all(got[i + 1].n_links == 0 for i in range(len(odd)))
     assert E.near_duplicates(docs.limit(0), scratch + "/b").count() == 0
+
+
+def test_missing_and_repeated_ids(spark, scratch):
+    a, b, c = [1.0, 2.0, 3.0], [-1.0, 2.0, 0.5], [5.0, -1.0, 0.0]
+    rows = [(None, a), (4, a), (4, b), (6, [1.0, 2.0, 3.01]), (7, b), (None, c)]
+    got = E.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scratch + "/c").collect()
+    want = [(None, 2, 4), (4, 2, 4), (4, 1, 4), (6, 2, 4), (7, 1, 4), (None, 0, None)]
+    assert sorted((tuple(r)[:3] for r in got), key=str) == sorted(want, key=str)
