@@ -14,8 +14,9 @@ anchors, wherever they stand.
 3. The marked windows of each document are merged into spans and cut out.
 
 Defined results: null text counts as empty; matches never cross documents; rows
-without an id are returned whole and not compared; rows that repeat an id count as
-one document; an empty table gives an empty result; other columns are ignored.
+without an id are returned whole and not compared; rows that repeat an id and its
+text count as one document, and those that repeat an id with another text are
+returned whole; an empty table gives an empty result; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -210,6 +211,7 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     shared = found.where("open").select(F.col("anchor").alias("bucket"), "doc_id", "start", "windows")
     body = F.expr(f"substring(cast(text as binary), cast(start + 1 as int), cast(windows + {MATCH - 1} as int))")
     texts = block_pairs(shared, "doc_id", "start").join(docs.select("doc_id", "text"), "doc_id").withColumn("body", body).drop("text")
+    texts = texts.where(F.length("body") == F.col("windows") + MATCH - 1)  # not so in another text with the same id
     marked = compare_blocks(texts, _mark, "doc_id long, start long, windows long")
     return found.where("not open").select("doc_id", "start", "windows").union(marked)
 
@@ -217,6 +219,9 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
 def without_repeats(docs: DataFrame, folder: str) -> DataFrame:
     """What is left of each document: doc_id, n_bytes, n_removed, n_spans and the kept bytes."""
     spans = repeated_windows(docs, folder).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
+    version = F.xxhash64(F.coalesce("text", F.lit("")))
+    versions = docs.groupBy("doc_id").agg(F.min(version).alias("one"), F.max(version).alias("other"))
+    spans = spans.join(versions.where("one <> other"), "doc_id", "left_anti")
 
     def run(batches):
         for part, texts in text_slices(batches):

@@ -42,3 +42,11 @@ def test_empty_and_repeated_rows(spark, scratch):
     docs = spark.createDataFrame([(1, "x" * 50 + "y" * 80), (1, "x" * 50 + "y" * 80), (None, "z" * 300)], "doc_id long, text string")
     assert {(r.doc_id, r.n_removed) for r in R.without_repeats(docs, scratch + "/b").collect()} == {(1, 0), (None, 0)}
     assert R.without_repeats(docs.limit(0), scratch + "/c").count() == 0
+
+
+def test_another_text_with_the_same_id_stays_whole(spark, scratch):
+    rng = random.Random(9)
+    a, b = ("".join(rng.choice("abcdefgh") for _ in range(n)) for n in (900, 300))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b)], "doc_id long, text string")
+    got = {(r.doc_id, r.n_bytes): r.n_removed for r in R.without_repeats(docs, scratch + "/d").collect()}
+    assert {k: got[k] for k in [(1, 900), (2, 900), (2, 300)]} == {(1, 900): 0, (2, 900): 0, (2, 300): 0}
