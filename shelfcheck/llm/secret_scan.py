@@ -46,6 +46,21 @@ RULES = (
 FINDINGS = "array<struct<rule:string,spans:array<struct<start:int,end:int>>>>"
 
 
+#: Findings of a text that are handled together, so that the work does not grow with the square of their number.
+CHUNK = 256
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chunks(items: Column) -> Column:
+    """The items of an array that is not empty, in arrays of up to CHUNK."""
+    last = F.floor((F.size(items) - 1) / CHUNK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * CHUNK + 1, CHUNK))
+
+
 def blob_id(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
@@ -71,8 +86,13 @@ def rule_spans(text: Column, rule: Rule) -> Column:
         found = F.when(part["group"] >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), found.alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(parts, start, add, lambda s: s["spans"])).otherwise(none)
+    def add_chunk(state: Column, chunk: Column) -> Column:
+        inner = F.aggregate(chunk, F.struct(state["at"].alias("at"), none.alias("spans")), add)
+        return _bound(inner, lambda s: F.struct(s["at"].alias("at"), F.concat(state["lists"], F.array(s["spans"])).alias("lists")))
+
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<array<struct<start:int,end:int>>>)").alias("lists"))
+    found = _bound(parts, lambda p: F.aggregate(_chunks(p), start, add_chunk, lambda s: F.flatten(s["lists"])))
+    return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
 def empty_ledger(spark) -> DataFrame:
@@ -133,13 +153,26 @@ def listed(found: Column) -> Column:
 def redacted(text: Column, found: Column, mark: str = "[secret]") -> Column:
     """The text with every finding replaced; overlapping findings are replaced as one."""
 
-    def cut(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        out = F.when(s["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(out.alias("out"), F.greatest(state["at"], s["end"]).alias("at"))
+    def cut_chunk(state: Column, chunk: Column) -> Column:
+        begin = state["at"]
+        section = F.substring(text, begin + 1, F.array_max(F.transform(chunk, lambda s: s["end"])) - begin)
+
+        def cut_section(section: Column) -> Column:
+            def cut(inner: Column, s: Column) -> Column:
+                gap = F.substring(section, inner["at"] - begin + 1, s["start"] - inner["at"])
+                out = F.when(s["start"] >= inner["at"], F.concat(inner["out"], gap, F.lit(mark))).otherwise(inner["out"])
+                return F.struct(out.alias("out"), F.greatest(inner["at"], s["end"]).alias("at"))
+
+            return F.aggregate(chunk, F.struct(F.lit("").alias("out"), begin.alias("at")), cut)
 
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    rest = F.aggregate(found, start, cut, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+        done = _bound(section, cut_section)
+        return _bound(done, lambda d: F.struct(F.concat(state["out"], F.array(d["out"])).alias("out"), d["at"].alias("at")))
+
+    start = F.struct(F.expr("cast(array() as array<string>)").alias("out"), F.lit(0).alias("at"))
+    rest = F.aggregate(
+        _chunks(found), start, cut_chunk,
+        lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.char_length(text))),
+    )
     return F.when(F.size(found) > 0, rest).otherwise(text)
 
 
