@@ -10,8 +10,9 @@ Template: a conversation starts with ``<s>``; each turn is
 backslash after their first character, which reading takes out again.
 
 Defined results: null texts and roles count as empty; messages with the same place
-are ordered by role and text, repeated rows all stay; an empty table gives an empty
-result; other columns are ignored.
+are ordered by role and text, repeated rows all stay; rows without a conversation's
+id make one conversation; an empty table gives an empty result; other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -111,7 +112,7 @@ def digests(parts: DataFrame) -> DataFrame:
 
         def finished():
             row = [at, n[0], said.hexdigest(), n[1], trained.hexdigest(), n[2]]
-            return pa.record_batch([pa.array([v]) for v in row], names)
+            return pa.record_batch([pa.array([v], pa.string() if isinstance(v, str) else pa.int64()) for v in row], names)
 
         for batch in batches:
             for row in batch.to_pylist():

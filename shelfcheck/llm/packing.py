@@ -3,8 +3,9 @@
 Texts are tokenized and closed with an end mark; only those longer than a sequence
 are cut. Each task packs its share of the pieces, longest first: a segment tree
 over remaining capacities finds the tightest open sequence that a piece fits, in
-as many steps as the capacity has bits. Shares hold so many pieces that packing
-them apart costs at most a partly filled sequence or so each.
+as many steps as the capacity has bits. Shares hold so many pieces, up to a bound
+that fits in memory, that packing them apart costs at most a partly filled sequence
+or so each.
 
 Defined results: null text counts as empty and gives the end mark alone; rows that
 repeat an id are packed one by one; an empty table gives an empty result; other
@@ -26,6 +27,8 @@ from shelfcheck.llm.token_ids import ChunkEncoder, encoded_slices
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
+#: Pieces that a task packs together.
+SHARE = 2_000_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -115,14 +118,27 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def pack(parts: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def _shares(batches, most: int):
+    """Tables of at least ``most`` rows, but for the last."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= most:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if n:
+        yield pa.Table.from_batches(held)
+
+
+def pack(parts: DataFrame, capacity: int = SEQUENCE_TOKENS, share: int = SHARE) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to every piece of ``parts`` (see ``pieces``)."""
 
     def run(batches):
-        table = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
-        if table is not None:
+        first = TaskContext.get().partitionId() << 40
+        for table in _shares(batches, share):
             bins, offsets = best_fit(table["length"].to_numpy(), capacity)
-            first = TaskContext.get().partitionId() << 40
             yield from table.append_column("sequence_id", pa.array(bins + first)).append_column("offset", pa.array(offsets)).to_batches()
+            first += int(bins.max()) + 1
 
     return parts.repartition("doc_id", "piece").mapInArrow(run, f"{PIECE}, sequence_id long, offset long")

@@ -85,3 +85,17 @@ def test_counts_over_block_ends(spark, scratch):
         want |= {(name, i): (n, i < len(counts) - 1) for i, n in enumerate(counts) if i < len(counts) - 1 or n}
     got = token_counts.token_counts(spark, scratch + "/in", scratch + "/runs", end_id=0, token_bytes=2, block_bytes=64)
     assert {(r.file, r.place): (r.n_tokens, r.closed) for r in got.collect()} == want
+
+
+def test_packing_in_shares(spark):
+    parts = spark.range(500).selectExpr("id doc_id", "0 piece", "0L start", "id % 90 + 1 length", "0L ids_crc32")
+    bins = {}
+    for r in packing.pack(parts, capacity=100, share=20).collect():
+        bins.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for held in bins.values():
+        at = 0
+        for offset, length in sorted(held):
+            assert offset == at
+            at += length
+        assert at <= 100
+    assert sum(map(len, bins.values())) == 500
