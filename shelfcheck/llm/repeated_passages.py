@@ -37,6 +37,8 @@ from shelfcheck.llm.folders import written
 #: Bytes of a string that counts as repeated, and of the strings whose hashes choose anchors.
 MATCH = 100
 ANCHOR = 32
+#: Bytes of text cut at a time; each takes about a hundred bytes of memory.
+SLICE = 1_000_000
 
 _STEP = 0x9E3779B97F4A7C15  # odd multiplier of the rolling hash
 _U = np.uint64
@@ -109,7 +111,7 @@ def pieces(docs: DataFrame) -> DataFrame:
     """Pieces of all texts; ``again``: an earlier one with the same content was in the same slice of rows."""
 
     def run(batches):
-        for part, texts in text_slices(batches, most=2_000_000):
+        for part, texts in text_slices(batches, most=SLICE):
             data, offsets = text_bytes(texts)
             anchor, piece, start, windows, loops = cut_pieces(data, offsets)
             row = np.searchsorted(offsets, start, side="right") - 1
@@ -224,7 +226,7 @@ def without_repeats(docs: DataFrame, folder: str) -> DataFrame:
     spans = spans.join(versions.where("one <> other"), "doc_id", "left_anti")
 
     def run(batches):
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, most=SLICE):
             data, offsets = text_bytes(texts)
             lists = part["spans"]
             counts = np.array([0 if n is None else n for n in pc.list_value_length(lists).to_pylist()], np.int64)
