@@ -29,9 +29,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return secret_scan.without_secrets(docs, run_folder(spark, "secret-scan"))
 
 
+#: Words whose token ids a packing worker keeps; it still holds memory of the stages before.
+REMEMBERED_WORDS = 300_000
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens in training sequences."""
-    return packing.pack(packing.pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    return packing.pack(packing.pieces(docs, tokenizer_file("word_bpe_49k.json"), remembered=REMEMBERED_WORDS))
 
 
 STAGES = [

@@ -23,6 +23,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: i
             end = max(start + 1, int(np.searchsorted(size, done + most, side="right")))
             yield batch.slice(start, end - start), texts.slice(start, end - start)
             start = end
+    pa.default_memory_pool().release_unused()  # workers live on after a task, beside the next stage's needs
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

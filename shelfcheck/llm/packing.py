@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from shelfcheck.llm.token_ids import ChunkEncoder, encoded_slices
+from shelfcheck.llm.token_ids import REMEMBERED, ChunkEncoder, encoded_slices
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -34,7 +34,7 @@ PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> ChunkEncoder:
+def _encoder(definition: str, remembered: int) -> ChunkEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -42,18 +42,19 @@ def _encoder(definition: str) -> ChunkEncoder:
     def encode(chunks: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
-    return ChunkEncoder(encode, keep_spaces=False)
+    return ChunkEncoder(encode, keep_spaces=False, remembered=remembered)
 
 
-def pieces(docs: DataFrame, definition: str, most: int = SEQUENCE_TOKENS) -> DataFrame:
+def pieces(docs: DataFrame, definition: str, most: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED) -> DataFrame:
     """The pieces of every row of ``docs(doc_id, text)``: place, length and checksum of their token ids.
 
-    ``definition`` is the content of a tokenizer file whose words end at white space.
+    ``definition`` is the content of a tokenizer file whose words end at white space;
+    ``remembered``: distinct words whose ids a worker keeps, which trades memory for time.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches):
-        for part, ids, counts in encoded_slices(batches, _encoder(shared.value)):
+        for part, ids, counts in encoded_slices(batches, _encoder(shared.value, remembered)):
             rows, at = [], 0
             for doc, n in zip(part["doc_id"].to_pylist(), counts.tolist()):
                 own = np.append(ids[at : at + n], np.uint32(END_ID)).astype("<u4")

@@ -29,12 +29,12 @@ REMEMBERED = 1_500_000
 class ChunkEncoder:
     """Encodes texts with ``encode``, a function from distinct stretches of text to their ids."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep_spaces: bool = True):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], keep_spaces: bool = True, remembered: int = REMEMBERED):
         """``encode`` returns ids as little-endian unsigned 32-bit integers; ``keep_spaces``: they belong to what follows."""
-        self.encode, self.keep_spaces, self.known = encode, keep_spaces, {}
+        self.encode, self.keep_spaces, self.remembered, self.known = encode, keep_spaces, remembered, {}
 
     def _look_up(self, chunks: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         new = [c for c in chunks if c not in self.known]
         if new:
