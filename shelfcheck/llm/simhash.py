@@ -125,9 +125,10 @@ def _entries(prints: DataFrame) -> DataFrame:
 
 def _compare(table: pa.Table, starts: np.ndarray) -> pa.Table:
     values = table["fingerprint"].to_numpy()
+    bits = values.view(np.uint64)  # of signed numbers bitwise_count counts the absolute value
     label = np.arange(len(values))
     for a, b in pairs_within(starts, len(values)):
-        close = np.bitwise_count(values[a] ^ values[b]) <= MAX_BITS
+        close = np.bitwise_count(bits[a] ^ bits[b]) <= MAX_BITS
         label = join_sets(label, a[close], b[close])
     moved = np.flatnonzero(label != np.arange(len(values)))
     return pa.table({"a": values[moved], "b": values[label[moved]]})
