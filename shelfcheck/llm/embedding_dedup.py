@@ -3,7 +3,7 @@
 Normalised vectors with cosine c lie sqrt(2 - 2c) apart. Each hash table projects
 them on random Gaussian directions, shifts and cuts the projections into steps;
 vectors with equal steps share a bucket. Over all tables, a pair at the threshold
-of 0.9 meets with a probability of about 0.96, closer pairs almost surely. Every
+of 0.9 meets with a probability of about 0.998, closer pairs almost surely. Every
 pair that meets is checked by its cosine in double precision, and counted only in
 the first table where it meets.
 
@@ -26,7 +26,7 @@ from shelfcheck.llm.components import components
 from shelfcheck.llm.folders import written
 
 THRESHOLD = 0.9
-TABLES = 32
+TABLES = 64
 PROJECTIONS = 12
 STEP = 2.0
 SEED = 17
@@ -67,9 +67,9 @@ def _entries(classes: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             for rows, matrix in _by_length(batch["embedding"]) if batch.num_rows else ():
-                for at in range(0, len(rows), 512):
-                    codes = hash_codes(normalised(matrix[at : at + 512]))
-                    held = batch.take(pa.array(np.repeat(rows[at : at + 512], TABLES)))
+                for at in range(0, len(rows), 256):
+                    codes = hash_codes(normalised(matrix[at : at + 256]))
+                    held = batch.take(pa.array(np.repeat(rows[at : at + 256], TABLES)))
                     out = [pa.array(codes.ravel()), pa.array(np.tile(np.arange(TABLES, dtype=np.int32), len(codes)))]
                     yield pa.record_batch([*out, *held.columns], ["bucket", "table", *held.schema.names])
 

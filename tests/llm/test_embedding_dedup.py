@@ -33,3 +33,18 @@ def test_missing_and_repeated_ids(spark, scratch):
     got = E.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scratch + "/c").collect()
     want = [(None, 2, 4), (4, 2, 4), (4, 1, 4), (6, 2, 4), (7, 1, 4), (None, 0, None)]
     assert sorted((tuple(r)[:3] for r in got), key=str) == sorted(want, key=str)
+
+
+def test_pairs_near_the_threshold_are_found(spark, scratch):
+    rng = np.random.default_rng(8)
+    a, b = rng.standard_normal((2, 2000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = rng.uniform(0.9001, 0.92, (2000, 1))
+    rows = np.float32(np.concatenate([a, cosine * a + np.sqrt(1 - cosine**2) * b]))
+    v = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = np.count_nonzero(v @ v.T >= 0.9) - len(v)
+    docs = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = sum(r.n_links for r in E.near_duplicates(docs, scratch + "/d").collect())
+    assert 0.995 * links <= found <= links, (found, links)
