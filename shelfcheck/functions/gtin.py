@@ -25,16 +25,19 @@ REASON_CHECK_DIGIT = "check_digit"
 _DIGITS = "^(?:[0-9]{8}|[0-9]{12,14})\\z"
 
 
+# Every other hexadecimal digit of a number of 14.
+_LOW_DIGITS = 0x0F0F0F0F0F0F0F
+
+
 def _weighted_digit_sum(padded: Column) -> Column:
-    # Weights 3,1,3,1,... on positions 1..14; ascii()-48 never fails on odd input.
-    terms = [
-        (F.ascii(F.substring(padded, pos, 1)) - 48) * (3 if pos % 2 == 1 else 1)
-        for pos in range(1, GTIN_LENGTH + 1)
-    ]
-    total = terms[0]
-    for term in terms[1:]:
-        total = total + term
-    return total
+    """Digits of a 14-digit text with weights 3, 1, 3, 1, ... added up.
+
+    Read as hexadecimal, the text is a number whose bytes hold two digits each. Their
+    weighted sums fit a byte, and the bytes of a number add up to its remainder by 255.
+    """
+    pairs = F.conv(padded, 16, 10).cast("bigint")
+    sums = pairs.bitwiseAND(F.lit(_LOW_DIGITS)) + F.shiftright(pairs, 4).bitwiseAND(F.lit(_LOW_DIGITS)) * 3
+    return sums % 255
 
 
 def gtin_reason(raw: Column) -> Column:

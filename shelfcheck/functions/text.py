@@ -86,16 +86,15 @@ def ascii_fold(col: Column) -> Column:
     """NFKD-decompose and keep only ASCII: accents vanish, 'œ' and 'ß' vanish entirely."""
     src, dst, multi = ascii_projection()
     folded = F.translate(col, src, dst)
-    if multi:
-        expanded = folded
-        for ch, proj in multi:
-            expanded = F.replace(expanded, F.lit(ch), F.lit(proj))
-        # Guard: only texts holding such a character (rare) pay for the replace chain.
-        # Deleting them with translate and comparing lengths is one hash lookup per
-        # character, far cheaper than a regex class of a few hundred code points.
-        multi_chars = "".join(ch for ch, _ in multi)
-        holds_multi = F.length(F.translate(folded, multi_chars, "")) < F.length(folded)
-        folded = F.when(holds_multi, expanded).otherwise(folded)
+    # Guard: only texts holding such a character (rare) are taken apart.
+    # Deleting them with translate and comparing lengths is one hash lookup per
+    # character, far cheaper than a regex class of a few hundred code points.
+    holds_multi = F.length(F.translate(folded, "".join(ch for ch, _ in multi), "")) < F.length(folded)
+    # One literal holds the whole table, so that the expression stays small however often it is used.
+    table = F.str_to_map(F.lit("\u0001".join(f"{ch}\u0002{proj}" for ch, proj in multi)), F.lit("\u0001"), F.lit("\u0002"))
+    characters = F.regexp_extract_all(folded, F.lit("(?s)."), 0)
+    expanded = F.array_join(F.transform(characters, lambda c: F.coalesce(F.try_element_at(table, c), c)), "")
+    folded = F.when(holds_multi, expanded).otherwise(folded)
     return F.regexp_replace(folded, "[^\\x00-\\x7F]", "")
 
 

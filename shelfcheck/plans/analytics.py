@@ -13,7 +13,8 @@ from shelfcheck.functions.gtin import canonical_gtin
 from shelfcheck.functions.recall import utc_wall_clock
 from shelfcheck.operators.median import exact_median
 from shelfcheck.plans.build import REVIEW_STATUSES
-from shelfcheck.plans.tables import EvidenceTables
+from shelfcheck.plans.tables import EvidenceTables, PublishedTables
+from shelfcheck.sources.files import hand_over
 
 TOP_LABELS = 8
 UNKNOWN_COUNTRY = "Unknown"
@@ -44,7 +45,7 @@ def _top(df: DataFrame, n: int) -> DataFrame:
 
 def overview(t: EvidenceTables) -> DataFrame:
     """Five dashboard sections: status, month, country, coverage, category."""
-    cat = t.catalogue
+    cat = t.catalogue.select("review_status", "price_count", "notice_count")
     status = cat.groupBy(F.col("review_status").alias("label")).agg(F.count(F.lit(1)).alias("value"))
     month = (
         t.notices.where(F.col("published_at").isNotNull())
@@ -81,19 +82,10 @@ def overview(t: EvidenceTables) -> DataFrame:
     return out
 
 
-def build_report_of(t: EvidenceTables) -> DataFrame | None:
-    """The build report written beside a published snapshot's tables (None for derived tables)."""
-    path = getattr(t, "path", None)
-    if path is None:
-        return None
-    from shelfcheck.plans.snapshot import REPORT_SCHEMA
-
-    return t.spark.read.schema(REPORT_SCHEMA).json(f"{path}/_report")
-
-
-def overview_with_report(t: EvidenceTables) -> tuple[DataFrame, DataFrame | None]:
-    """Dashboard sections together with the snapshot's build report."""
-    return overview(t), build_report_of(t)
+def write_dashboard(t: PublishedTables, folder: str) -> DataFrame:
+    """Write the dashboard of a snapshot below ``folder``: its sections, and its build report as JSON beside them."""
+    t.build_report.coalesce(1).write.mode("errorifexists").json(f"{folder}/build_report")
+    return hand_over(t.spark, overview(t), f"{folder}/sections")
 
 
 def like_pattern(q: str) -> str:
@@ -135,13 +127,11 @@ def search(t: EvidenceTables, q: str = "", status: str = "all", page: int = 1, p
     matches = search_matches(t.catalogue, q, status)
     page = max(int(page), 1)
     page_size = max(int(page_size), 1)
-    # The total is one scalar: measured first, then bound into the page as a literal.
-    total = matches.count()
     return (
         matches.orderBy(*search_order())
         .offset((page - 1) * page_size)
         .limit(page_size)
-        .withColumn("total", F.lit(total).cast("bigint"))
+        .withColumn("total", matches.select(F.count(F.lit(1))).scalar())
     )
 
 
@@ -176,8 +166,8 @@ def product_card(t: EvidenceTables, code: str | None) -> DataFrame:
 
 
 def _known(t: EvidenceTables, code: str | None) -> DataFrame:
-    # The catalogue has exactly the products' codes; the filter on the grouping
-    # key is pushed below the dedup aggregate, so only that product is read.
+    # The catalogue has exactly the products' codes. The filter on the grouping key is pushed
+    # below the dedup aggregate: into the files of a snapshot, or to the rows of the raw source.
     return t.products.where(F.col("gtin") == canonical_code_value(code)).select("gtin")
 
 
@@ -221,8 +211,7 @@ def product_price_trend(t: EvidenceTables, code: str | None) -> DataFrame:
 def best_evidenced_code(t: EvidenceTables) -> str | None:
     """The catalogue code with the most price observations (ties by code): a default product to show."""
     row = (
-        t.catalogue.where(F.col("price_count") > 0)
-        .orderBy(F.col("price_count").desc(), F.col("gtin").asc())
+        t.priced_products.orderBy(F.col("price_count").desc(), F.col("gtin").asc())
         .select("gtin")
         .first()
     )

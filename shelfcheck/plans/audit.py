@@ -102,11 +102,14 @@ def notice_price_evidence(t: EvidenceTables) -> DataFrame:
 def store_recall_exposure(t: EvidenceTables) -> DataFrame:
     """Per store: accepted prices of recall-candidate codes and how many such codes."""
     candidates = t.recall_links.select("gtin").distinct()
-    exposed = t.prices.where(F.col("location_id").isNotNull()).join(candidates, "gtin", "left_semi")
-    return exposed.groupBy("location_id").agg(
-        F.count_distinct("gtin").alias("candidate_codes"),
-        F.count(F.lit(1)).alias("observations"),
-        F.max("observed_on").alias("last_observed"),
+    # Counted per code and store first: a hot code reaches the join with one row per store.
+    seen = t.prices.where(F.col("location_id").isNotNull()).groupBy("gtin", "location_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max("observed_on").alias("last")
+    )
+    return seen.join(candidates, "gtin", "left_semi").groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("candidate_codes"),
+        F.sum("n").alias("observations"),
+        F.max("last").alias("last_observed"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcheck.functions.gtin import canonical_gtin, gtin_reason
 from shelfcheck.functions.recall import identification_text, parse_publication_time
 from shelfcheck.functions.text import first_token, name_tokens, strip_ws, tokens_conflict
-from shelfcheck.operators.latest import asc, desc, keep_first
+from shelfcheck.operators.latest import asc, desc, keep_first, order_key
 
 FOOD_FAMILY = "alimentation"
 
@@ -107,27 +107,32 @@ def product_source(product_records: DataFrame) -> DataFrame:
     )
 
 
+PRODUCT_ORDER = [desc("modified_at"), asc("raw_code"), asc("name")]
+
+
 def products_latest(product_src: DataFrame) -> DataFrame:
     """One product per gtin: the latest modified record plus the number of records behind it."""
     valid = product_src.where(F.col("gtin").isNotNull())
     return keep_first(
         valid,
         ["gtin"],
-        [desc("modified_at"), asc("raw_code"), asc("name")],
+        PRODUCT_ORDER,
         count_as="source_rows",
     ).select(*PRODUCT_COLUMNS, "source_rows")
 
 
-def duplicate_product_codes(product_src: DataFrame, products: DataFrame) -> DataFrame:
+def duplicate_product_codes(product_src: DataFrame) -> DataFrame:
     """Codes that several source records normalise to, with their raw renderings and the kept one."""
-    groups = (
-        product_src.where(F.col("gtin").isNotNull())
-        .groupBy("gtin")
-        .agg(F.count(F.lit(1)).alias("source_rows"), F.array_sort(F.collect_set("raw_code")).alias("raw_codes"))
+    coded = product_src.where(F.col("gtin").isNotNull())
+    return (
+        coded.groupBy("gtin")
+        .agg(
+            F.count(F.lit(1)).alias("source_rows"),
+            F.array_sort(F.collect_set("raw_code")).alias("raw_codes"),
+            F.min_by("raw_code", order_key(coded, PRODUCT_ORDER)).alias("kept_raw_code"),
+        )
         .where(F.col("source_rows") > 1)
     )
-    kept = products.select("gtin", F.col("raw_code").alias("kept_raw_code"))
-    return groups.join(kept, "gtin", "left").select("gtin", "source_rows", "raw_codes", "kept_raw_code")
 
 
 # ---------------------------------------------------------------- prices

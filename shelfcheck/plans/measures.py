@@ -110,16 +110,13 @@ def filtered_star(star: Star, sel: Selection) -> Star:
     unit, date and country selections restrict price facts only (a country
     selection also the store dimension). Notices are never filtered by facts.
     """
-    products = star.DimProduct
-    links = star.FactRecallLink
+    kept = {"FactPrice": lambda: selected_prices(star, sel)}
     if sel.product_codes is not None:
-        products = products.where(F.col("ProductCode").isin(list(sel.product_codes)))
-        links = links.where(F.col("ProductCode").isin(list(sel.product_codes)))
-    stores = star.DimLocation
+        chosen = F.col("ProductCode").isin(list(sel.product_codes))
+        kept |= {"DimProduct": lambda: star.DimProduct.where(chosen), "FactRecallLink": lambda: star.FactRecallLink.where(chosen)}
     if sel.countries is not None:
-        stores = stores.where(F.col("CountryCode").isin(list(sel.countries)))
-    return Star(products, selected_prices(star, sel), stores, star.DimNotice, links, star.DimPriceDate,
-                star.DimRecallDate)
+        kept["DimLocation"] = lambda: star.DimLocation.where(F.col("CountryCode").isin(list(sel.countries)))
+    return star.replace(**kept)
 
 
 def star_measures(star: Star, sel: Selection | None = None) -> DataFrame:
@@ -250,32 +247,27 @@ def validation_checks(
     return spark.createDataFrame(rows, "check_name string, actual double, expected double, passed boolean")
 
 
-def default_selection(prices: DataFrame, code: str | None) -> Selection:
-    """Selection of one code with its most observed currency and unit (ties by text)."""
-    if code is None:
-        return Selection(product_codes=())
-    unit = F.coalesce(F.col("price_per"), F.lit("Unspecified"))
-    top = (
-        prices.where(F.col("gtin") == F.lit(code))
-        .groupBy("currency", unit.alias("unit"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.col("n").desc(), "currency", "unit")
-        .first()
-    )
+def default_selection(star: Star) -> Selection:
+    """The code, currency and unit with most price rows (ties ascending); selects nothing when there are no prices."""
+    keys = ["ProductCode", "Currency", "PriceUnit"]
+    top = star.FactPrice.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), *keys).first()
     if top is None:
-        return Selection(product_codes=(code,))
-    return Selection(product_codes=(code,), currencies=(top["currency"],), units=(top["unit"],))
+        return Selection(product_codes=())
+    return Selection(product_codes=(top["ProductCode"],), currencies=(top["Currency"],), units=(top["PriceUnit"],))
 
 
 def expected_from_snapshot(t, selected: Selection) -> dict[str, float | None]:
-    """Expected check values measured on the snapshot tables, independently of the star."""
+    """Expected check values: measured on the snapshot tables, independently of the star.
+
+    Real data holds many codes, so a median over all of it must stay blank, in total and
+    for every month; data where it doesn't fails these two checks.
+    """
     cat = t.catalogue.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if((F.col("price_count") > 0) & (F.col("notice_count") > 0)).alias("three"),
         F.count_if(F.trim(F.col("name")) == "").alias("missing"),
     ).first()
     unit = F.coalesce(F.col("price_per"), F.lit("Unspecified"))
-    combos = t.prices.select("gtin", "currency", unit.alias("unit")).distinct().limit(2).count()
     chosen = t.prices
     if selected.product_codes is not None:
         chosen = chosen.where(F.col("gtin").isin(list(selected.product_codes)))
@@ -285,8 +277,6 @@ def expected_from_snapshot(t, selected: Selection) -> dict[str, float | None]:
         chosen = chosen.where(unit.isin(list(selected.units)))
     sel = chosen.agg(F.count(F.lit(1)).alias("n"), exact_median("price").alias("m")).first()
     known = t.products.select("gtin")
-    mixed = combos != 1
-    months = 0 if mixed else t.prices.select(F.trunc("observed_on", "month")).distinct().count()
     return {
         "Catalogue products": cat["rows"],
         "Price observations": t.prices.count(),
@@ -294,10 +284,10 @@ def expected_from_snapshot(t, selected: Selection) -> dict[str, float | None]:
         "Candidate links": t.recall_links.count(),
         "All three sources": cat["three"],
         "Missing names": cat["missing"],
-        "Mixed prices stay blank": 1 if mixed else 0,
+        "Mixed prices stay blank": 1,
         "Selected price rows": sel["n"],
         "Selected price median": sel["m"] if sel["n"] else None,
-        "Mixed monthly medians suppressed": months,
+        "Mixed monthly medians suppressed": 0,
         "Unmatched codes with prices": t.prices.select("gtin").distinct().join(known, "gtin", "left_anti").count(),
         "Unmatched codes with recalls": t.recall_links.select("gtin").distinct().join(known, "gtin", "left_anti").count(),
     }

@@ -21,11 +21,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfcheck.plans import build
 from shelfcheck.plans.gates import CHECK_REPORT_KEYS, GateError, enforce, reconciliation_checks
-from shelfcheck.plans.tables import EvidenceTables, PublishedTables
+from shelfcheck.plans.tables import REPORT_SCHEMA, SNAPSHOT_TABLES, EvidenceTables, PublishedTables
 from shelfcheck.sources.files import committed, hand_over, manifest_of, run_concurrently, write_table
 from shelfcheck.sources.raw import Sources
 
@@ -36,23 +35,6 @@ METRICS = (
     "three_source_overlap", "description_conflicts", "invalid_product_codes", "duplicate_product_rows",
 )
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("scope", T.StringType()),
-    T.StructField("built_at", T.TimestampType()),
-    T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
-    T.StructField("sources", T.ArrayType(T.StructType([
-        T.StructField("source", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("retrieved_at", T.TimestampType()),
-        T.StructField("bytes", T.LongType()),
-        T.StructField("sha256", T.StringType()),
-        T.StructField("etag", T.StringType()),
-    ]))),
-    T.StructField("checks", T.MapType(T.StringType(), T.BooleanType())),
-    T.StructField("build_seconds", T.DoubleType()),
-])
-
-
 class SnapshotExists(RuntimeError):
     """The snapshot id is already published; published snapshots are immutable."""
 
@@ -221,8 +203,6 @@ def tables_for(spark: SparkSession, source_dir: str, snapshots_root: str) -> Pub
 
 def snapshot_manifest(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """Rows, bytes and SHA-256 of every table file of a written snapshot."""
-    from shelfcheck.plans.tables import SNAPSHOT_TABLES
-
     return manifest_of(spark, snapshot_path, list(SNAPSHOT_TABLES))
 
 

@@ -7,6 +7,7 @@ links), so unmatched evidence stays visible instead of being dropped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfcheck.functions.recall import utc_date
 from shelfcheck.plans.gates import GateError
-from shelfcheck.plans.tables import EvidenceTables
-from shelfcheck.sources.files import manifest_of, write_table
+from shelfcheck.plans.tables import EvidenceTables, PublishedTables
+from shelfcheck.sources.files import hand_over, manifest_of, run_concurrently, write_table
 
 # Public record page of a price observation, followed by its id.
 PRICE_URL_PREFIX = "https://prices.openfoodfacts.org/prices/"
@@ -36,13 +37,7 @@ GROUP_RECALLS = "Recall candidates only"
 GROUP_RECORD = "Product record only"
 
 STAR_TABLES = (
-    ("DimProduct", "dim_product"),
-    ("FactPrice", "fact_price"),
-    ("DimLocation", "dim_location"),
-    ("DimNotice", "dim_notice"),
-    ("FactRecallLink", "fact_recall_link"),
-    ("DimPriceDate", "dim_price_date"),
-    ("DimRecallDate", "dim_recall_date"),
+    "DimProduct", "FactPrice", "DimLocation", "DimNotice", "FactRecallLink", "DimPriceDate", "DimRecallDate",
 )
 
 # (fact table, fact column, dimension table, dimension column); filters flow dimension -> fact.
@@ -54,6 +49,8 @@ RELATIONSHIPS = (
     ("FactRecallLink", "NoticeId", "DimNotice", "NoticeId"),
     ("DimNotice", "PublishedDate", "DimRecallDate", "Date"),
 )
+# The many side whose key may be missing.
+UNDATED_ALLOWED = ("DimNotice", "PublishedDate")
 
 
 def _nonblank_or(col, default: str):
@@ -174,35 +171,50 @@ def dim_recall_date(t: EvidenceTables) -> DataFrame:
     return calendar(t.notices.select(utc_date(F.col("published_at")).alias("d")), "d")
 
 
-@dataclass
 class Star:
-    """The seven star tables."""
+    """The seven star tables, each made when first used.
+
+    Tables are given by name, as DataFrames or as functions that make them, so
+    that a report over notices never touches products or prices.
+    """
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = tables
 
-    DimProduct: DataFrame
-    FactPrice: DataFrame
-    DimLocation: DataFrame
-    DimNotice: DataFrame
-    FactRecallLink: DataFrame
-    DimPriceDate: DataFrame
-    DimRecallDate: DataFrame
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._tables:
+            raise AttributeError(name)
+        made = self._tables[name]
+        if not isinstance(made, DataFrame):
+            made = self._tables[name] = made()
+        return made
 
     @classmethod
     def derive(cls, t: EvidenceTables) -> "Star":
         return cls(
-            dim_product(t), fact_price(t), dim_location(t), dim_notice(t), fact_recall_link(t),
-            dim_price_date(t), dim_recall_date(t),
+            DimProduct=lambda: dim_product(t), FactPrice=lambda: fact_price(t), DimLocation=lambda: dim_location(t),
+            DimNotice=lambda: dim_notice(t), FactRecallLink=lambda: fact_recall_link(t),
+            DimPriceDate=lambda: dim_price_date(t), DimRecallDate=lambda: dim_recall_date(t),
         )
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Star":
-        return cls(**{name: spark.read.parquet(f"{folder}/{name}") for name, _ in STAR_TABLES})
+        return cls(**{name: spark.read.parquet(f"{folder}/{name}") for name in STAR_TABLES})
+
+    def replace(self, **tables: DataFrame | Callable[[], DataFrame]) -> "Star":
+        """The same star with some tables exchanged."""
+        return Star(**(self._tables | tables))
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
 
 def relationship_checks(star: Star) -> DataFrame:
-    """Duplicate dimension keys and orphan fact rows for each of the six relationships."""
+    """Duplicate dimension keys and orphan fact rows for each of the six relationships.
+
+    A relationship passes when it has neither. Notices without a publication date
+    count as orphans of their calendar but don't fail it: the register has them.
+    """
     parts = []
     for fact, fcol, dim, dcol in RELATIONSHIPS:
         dim_keys = star.table(dim).select(F.col(dcol).alias("k"))
@@ -217,16 +229,19 @@ def relationship_checks(star: Star) -> DataFrame:
                  F.lit(dim).alias("dimension_table"), F.lit(dcol).alias("dimension_column")]
         parts.append(dup.select(*label, F.lit("dup").alias("kind"), "v"))
         parts.append(orphans.select(*label, F.lit("orphan").alias("kind"), "v"))
+        if (fact, fcol) == UNDATED_ALLOWED:
+            undated = keys.where(F.col("k").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
+            parts.append(undated.select(*label, F.lit("allowed").alias("kind"), "v"))
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     out = stacked.groupBy("fact_table", "fact_column", "dimension_table", "dimension_column").agg(
         F.max(F.when(F.col("kind") == "dup", F.col("v"))).cast("bigint").alias("duplicate_dimension_keys"),
         F.max(F.when(F.col("kind") == "orphan", F.col("v"))).cast("bigint").alias("orphan_rows"),
+        F.coalesce(F.max(F.when(F.col("kind") == "allowed", F.col("v"))), F.lit(0)).alias("allowed"),
     )
-    return out.withColumn(
-        "passed", (F.col("duplicate_dimension_keys") == 0) & (F.col("orphan_rows") == 0)
-    )
+    passed = (F.col("duplicate_dimension_keys") == 0) & (F.col("orphan_rows") == F.col("allowed"))
+    return out.withColumn("passed", passed).drop("allowed")
 
 
 def enforce_relationships(checks: DataFrame) -> list[dict]:
@@ -262,44 +277,31 @@ class StarExport:
     manifest: DataFrame
 
 
-def export_star(spark: SparkSession, t: EvidenceTables, folder: str) -> StarExport:
-    """Write the seven tables, gate the written files, then write the manifest."""
+def export_star(spark: SparkSession, t: PublishedTables, folder: str) -> StarExport:
+    """Write the seven tables of a published snapshot, gate the written files, then write the manifest.
+
+    Raises GateError, and writes no manifest, when a relationship fails.
+    """
     derived = Star.derive(t)
-    for name, _ in STAR_TABLES:
-        write_table(derived.table(name), f"{folder}/{name}")
+    run_concurrently(*[lambda n=name: write_table(derived.table(n), f"{folder}/{n}") for name in STAR_TABLES])
     written = Star.read(spark, folder)
     checks = enforce_relationships(relationship_checks(written))
-    counts = spark.createDataFrame(
-        [(name, written.table(name).count()) for name, _ in STAR_TABLES], "table_name string, row_count bigint"
-    )
-    files = manifest_of(spark, folder, [name for name, _ in STAR_TABLES])
-    unmapped = written.DimNotice.where(F.col("Category") == UNMAPPED_CATEGORY).count()
-    manifest_doc = files.groupBy().agg(
-        F.collect_list(F.struct("table_name", "file_name", "rows", "bytes", "sha256")).alias("files")
-    ).select(
-        "files",
-        F.lit(unmapped).cast("bigint").alias("unmapped_categories"),
-        F.array(*[
-            F.struct(F.lit(f).alias("fact_table"), F.lit(fc).alias("fact_column"),
-                     F.lit(d).alias("dimension_table"), F.lit(dc).alias("dimension_column"),
-                     F.lit(next(r["passed"] for r in checks if r["fact_table"] == f and r["fact_column"] == fc)).alias("passed"))
-            for f, fc, d, dc in RELATIONSHIPS
-        ]).alias("relationships"),
-    )
-    report_path = getattr(t, "path", None)
-    if report_path is not None:
-        # Build counts of the snapshot the star was exported from (one-row report).
-        report_row = spark.read.json(f"{report_path}/_report").select("counts").first()
-        build_counts = report_row["counts"].asDict() if report_row and report_row["counts"] else {}
-    else:
-        build_counts = {}
-    manifest_doc = manifest_doc.withColumn(
-        "build_counts",
-        F.create_map(*[x for k, v in sorted(build_counts.items()) for x in (F.lit(k), F.lit(v).cast("bigint"))])
-        if build_counts else F.create_map().cast("map<string,bigint>"),
+    files = hand_over(spark, manifest_of(spark, folder, list(STAR_TABLES)), f"{folder}/_files")
+    relationships = spark.createDataFrame(
+        [(r["fact_table"], r["fact_column"], r["dimension_table"], r["dimension_column"], r["passed"]) for r in checks],
+        "fact_table string, fact_column string, dimension_table string, dimension_column string, passed boolean",
     )
-    manifest_doc.coalesce(1).write.mode("errorifexists").json(f"{folder}/_manifest")
-    return StarExport(folder, counts, checks, files)
+    manifest = {
+        "files": files.select(F.collect_list(F.struct("*"))),
+        "relationships": relationships.select(F.collect_list(F.struct("*"))),
+        "unmapped_categories": written.DimNotice.where(F.col("Category") == UNMAPPED_CATEGORY).select(F.count(F.lit(1))),
+        # What the snapshot was built from: one report of one row.
+        "build_counts": t.build_report.select("counts"),
+    }
+    document = spark.range(1).select(*[part.scalar().alias(name) for name, part in manifest.items()])
+    document.coalesce(1).write.mode("errorifexists").json(f"{folder}/_manifest")
+    per_table = files.groupBy("table_name").agg(F.sum("rows").cast("bigint").alias("row_count"))
+    return StarExport(folder, per_table, checks, files)
 
 
 __all__ = [

@@ -9,8 +9,10 @@ the Parquet written by the snapshot build.
 from __future__ import annotations
 
 from functools import cached_property
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shelfcheck.plans import build
 from shelfcheck.sources import upload
@@ -34,6 +36,24 @@ SNAPSHOT_TABLES = (
 )
 
 
+# The build report written beside a snapshot's tables.
+REPORT_SCHEMA = T.StructType([
+    T.StructField("scope", T.StringType()),
+    T.StructField("built_at", T.TimestampType()),
+    T.StructField("counts", T.MapType(T.StringType(), T.LongType())),
+    T.StructField("sources", T.ArrayType(T.StructType([
+        T.StructField("source", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("retrieved_at", T.TimestampType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("sha256", T.StringType()),
+        T.StructField("etag", T.StringType()),
+    ]))),
+    T.StructField("checks", T.MapType(T.StringType(), T.BooleanType())),
+    T.StructField("build_seconds", T.DoubleType()),
+])
+
+
 class EvidenceTables:
     """Lazily derived snapshot tables over one set of raw sources."""
 
@@ -129,6 +149,11 @@ class EvidenceTables:
     def catalogue(self) -> DataFrame:
         return build.catalogue(self.products, self.price_counts, self.recall_counts)
 
+    @cached_property
+    def priced_products(self) -> DataFrame:
+        """gtin and price_count of the products that have price evidence."""
+        return self.price_counts.select("gtin", "price_count").join(self.products.select("gtin"), "gtin", "left_semi")
+
 
 class PublishedTables(EvidenceTables):
     """Snapshot tables read back from a published snapshot directory.
@@ -150,18 +175,30 @@ class PublishedTables(EvidenceTables):
     def price_source(self) -> DataFrame:
         return self.price_rows.select(*build.PRICE_COLUMNS)
 
+    @cached_property
+    def priced_products(self) -> DataFrame:
+        return self.catalogue.where("price_count > 0").select("gtin", "price_count")
+
+    @property
+    def build_report(self) -> DataFrame:
+        """The one-row report written beside the tables."""
+        return self.spark.read.schema(REPORT_SCHEMA).json(f"{self.path}/_report")
+
 
 class WrittenTables(EvidenceTables):
-    """Snapshot tables derived from the sources as they are now, each written once when a job first uses it.
+    """Tables derived from the sources as they are now; those in ``stored`` are written once, when first used.
 
-    For jobs that read a table several times: it is derived once, and later
-    steps start from its files below ``folder``.
+    For jobs that read a table in several Spark jobs: it is derived once, and later
+    steps start from its files below ``folder``. Within one Spark job, a table that is
+    used twice needs no copy: its uses share one shuffle.
     """
 
-    def __init__(self, spark: SparkSession, sources: Sources, folder: str):
+    def __init__(self, spark: SparkSession, sources: Sources, folder: str, stored: tuple[str, ...] = SNAPSHOT_TABLES):
         super().__init__(sources)
         self.spark = spark
         self.folder = folder
+        self.stored = stored
+        self.writing = RLock()
 
     @cached_property
     def price_source(self) -> DataFrame:
@@ -170,7 +207,16 @@ class WrittenTables(EvidenceTables):
 
 def _derived(name: str) -> cached_property:
     derive = getattr(EvidenceTables, name).func
-    prop = cached_property(lambda self: hand_over(self.spark, derive(self), f"{self.folder}/{name}"))
+
+    def table(self: WrittenTables) -> DataFrame:
+        if name not in self.stored:
+            return derive(self)
+        with self.writing:  # steps that run side by side must not write a table twice
+            if name not in self.__dict__:
+                self.__dict__[name] = hand_over(self.spark, derive(self), f"{self.folder}/{name}")
+            return self.__dict__[name]
+
+    prop = cached_property(table)
     prop.__set_name__(WrittenTables, name)
     return prop
 
@@ -184,5 +230,4 @@ def _written(name: str) -> cached_property:
 for _name in SNAPSHOT_TABLES:
     setattr(PublishedTables, _name, _written(_name))
     setattr(WrittenTables, _name, _derived(_name))
-# Written, so that each upload is parsed once however often its rows are read.
 setattr(WrittenTables, "upload_rows", _derived("upload_rows"))

@@ -2,7 +2,9 @@
 
 ``source_dir`` holds the raw tables as ``<table>.parquet``. Each job
 builds its result lazily from those sources; actions run only where a job
-has to write files or gate on measured values.
+has to write files or gate on measured values. Jobs that read finished tables
+also take ``snapshot_path``, the folder of a published snapshot, and then
+derive nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.plans import analytics, audit, build, gates, measures, merge, review, snapshot, star, subset
-from shelfcheck.plans.tables import EvidenceTables, WrittenTables
+from shelfcheck.plans.tables import SNAPSHOT_TABLES, EvidenceTables, PublishedTables, WrittenTables
 from shelfcheck.session import shared_dir
 from shelfcheck.sources import upload
 from shelfcheck.sources.files import hand_over, run_concurrently
@@ -25,9 +27,25 @@ from shelfcheck.streaming import uploads as uploads_stream
 from shelfcheck.sources.raw import Sources
 
 
-def _tables(spark: SparkSession, source_dir: str) -> EvidenceTables:
-    """Tables derived from ``source_dir`` as it is now, each written once to a folder of this run when first used."""
-    return WrittenTables(spark, Sources.read(spark, source_dir), f"{shared_dir(spark)}/run-{uuid.uuid4().hex}")
+def _tables(
+    spark: SparkSession, source_dir: str, snapshot_path: str | None = None, stored: tuple[str, ...] = ()
+) -> EvidenceTables:
+    """Tables of a published snapshot, or derived from ``source_dir`` as it is now.
+
+    Derived tables named in ``stored`` are written to a folder of this run when first
+    used, for jobs that read them in several Spark jobs.
+    """
+    sources = Sources.read(spark, source_dir)
+    if snapshot_path is not None:
+        return PublishedTables(spark, snapshot_path, sources)
+    return WrittenTables(spark, sources, f"{shared_dir(spark)}/run-{uuid.uuid4().hex}", stored)
+
+
+def _snapshot(spark: SparkSession, source_dir: str, snapshot_path: str | None) -> PublishedTables:
+    """The given snapshot, or a new one built and published from ``source_dir``."""
+    if snapshot_path is not None:
+        return PublishedTables(spark, snapshot_path, Sources.read(spark, source_dir))
+    return snapshot.tables_for(spark, source_dir, _snapshots_root(spark))
 
 
 # ---------------------------------------------------------------- build tables
@@ -50,8 +68,7 @@ def products_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_product_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Codes that several records normalise to, with their raw renderings and the record kept."""
-    t = _tables(spark, source_dir)
-    return build.duplicate_product_codes(t.product_source, t.products)
+    return build.duplicate_product_codes(EvidenceTables.read(spark, source_dir).product_source)
 
 
 def price_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,9 +183,9 @@ def snapshot_file_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshot.snapshot_manifest(spark, result.path)
 
 
-def reconciliation_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+def reconciliation_checks(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """The three reconciliation gates, measured on the derived tables; raises GateError when one fails."""
-    t = EvidenceTables.read(spark, source_dir)
+    t = _tables(spark, source_dir, snapshot_path, ("products", "prices", "recall_links", "catalogue"))
     checks = gates.reconciliation_checks(t.products, t.prices, t.recall_links, t.catalogue)
     rows = gates.enforce(checks)
     return spark.createDataFrame(
@@ -179,43 +196,56 @@ def reconciliation_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- interactive reads
 
-def overview_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Dashboard sections: products by status, notices per month, prices per country, coverage, categories."""
-    return analytics.overview(_tables(spark, source_dir))
+def overview_dashboard(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Dashboard of a snapshot: products by status, notices per month, prices per country, coverage, categories.
+
+    The sections are also written below the shared folder, with the snapshot's build report beside them.
+    """
+    t = _snapshot(spark, source_dir, snapshot_path)
+    return analytics.write_dashboard(t, f"{shared_dir(spark)}/dashboard-{uuid.uuid4().hex}")
 
 
 def catalogue_search(
-    spark: SparkSession, source_dir: str, q: str = "", status: str = "all", page: int = 1, page_size: int = 20
+    spark: SparkSession, source_dir: str, q: str = "", status: str = "all", page: int = 1, page_size: int = 20,
+    snapshot_path: str | None = None,
 ) -> DataFrame:
     """One page of catalogue rows matching text, code and status, with the total number of matches."""
-    return analytics.search(_tables(spark, source_dir), q, status, page, page_size)
+    return analytics.search(_tables(spark, source_dir, snapshot_path), q, status, page, page_size)
 
 
 def _code_or_default(t: EvidenceTables, code: str | None) -> str | None:
     return code if code is not None else analytics.best_evidenced_code(t)
 
 
-def product_drilldown(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+def product_drilldown(
+    spark: SparkSession, source_dir: str, code: str | None = None, snapshot_path: str | None = None
+) -> DataFrame:
     """Catalogue card of one code (default: the product with most price evidence)."""
-    t = _tables(spark, source_dir)
+    t = _tables(spark, source_dir, snapshot_path)
     return analytics.product_card(t, _code_or_default(t, code))
 
 
-def product_notices(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+def product_notices(
+    spark: SparkSession, source_dir: str, code: str | None = None, snapshot_path: str | None = None
+) -> DataFrame:
     """Candidate notices of one product (default: the most-priced product), newest first."""
-    t = _tables(spark, source_dir)
+    t = _tables(spark, source_dir, snapshot_path)
     return analytics.product_notices(t, _code_or_default(t, code))
 
 
-def product_latest_prices(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+def product_latest_prices(
+    spark: SparkSession, source_dir: str, code: str | None = None, snapshot_path: str | None = None
+) -> DataFrame:
     """The 100 most recent accepted prices of one product (default: the most-priced product)."""
-    t = _tables(spark, source_dir)
+    t = _tables(spark, source_dir, snapshot_path)
     return analytics.product_latest_prices(t, _code_or_default(t, code))
 
 
-def product_price_trend(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
+def product_price_trend(
+    spark: SparkSession, source_dir: str, code: str | None = None, snapshot_path: str | None = None
+) -> DataFrame:
     """Monthly exact median price of one product per currency and unit (default: the most-priced product)."""
-    t = _tables(spark, source_dir)
+    t = _tables(spark, source_dir, snapshot_path)
     return analytics.product_price_trend(t, _code_or_default(t, code))
 
 
@@ -227,9 +257,15 @@ def supplier_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return review.supplier_file_validation(upload.parsed_files(files))
 
 
-def supplier_review(spark: SparkSession, source_dir: str) -> DataFrame:
+def _upload_rows(spark: SparkSession, t: EvidenceTables) -> DataFrame:
+    """The rows of all valid uploads, written so that each upload is parsed once however often they are read."""
+    return hand_over(spark, t.upload_rows, f"{shared_dir(spark)}/upload-rows-{uuid.uuid4().hex}")
+
+
+def supplier_review(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Every row of every valid upload reviewed against the catalogue and recall candidates."""
-    return review.supplier_review(_tables(spark, source_dir))
+    t = _tables(spark, source_dir, snapshot_path)
+    return review.review_rows(_upload_rows(spark, t), t)
 
 
 def review_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,8 +288,8 @@ def review_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def supplier_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per supplier across its valid uploads: reviewed rows, rows needing review, recall exposure."""
-    t = _tables(spark, source_dir)
-    return review.supplier_exposure(review.supplier_review(t), t.supplier_files)
+    files = Sources.read(spark, source_dir).supplier_files
+    return review.supplier_exposure(supplier_review(spark, source_dir), files)
 
 
 def duplicate_skus(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,9 +308,10 @@ def sample_supplier_file(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- star schema and measures
 
-def _star(spark: SparkSession, source_dir: str) -> tuple[EvidenceTables, star.Star]:
-    t = _tables(spark, source_dir)
-    return t, star.Star.derive(t)
+def _star(
+    spark: SparkSession, source_dir: str, snapshot_path: str | None = None, stored: tuple[str, ...] = ()
+) -> star.Star:
+    return star.Star.derive(_tables(spark, source_dir, snapshot_path, stored))
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,130 +354,125 @@ def unmapped_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.unmapped_categories(_tables(spark, source_dir))
 
 
-def star_relationship_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_relationship_gate(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """The six relationship checks as a table.
 
     The export enforces them (star.enforce_relationships raises a GateError
     naming each failing relationship); this job reports them.
     """
-    _, s = _star(spark, source_dir)
-    return star.relationship_checks(s)
+    return star.relationship_checks(_star(spark, source_dir, snapshot_path, SNAPSHOT_TABLES))
 
 
-def star_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the star under the shared folder, gate it, and return rows per table.
+def star_export(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Write the star of a snapshot under the shared folder, gate it, and return rows per table.
 
-    When the relationship gate fails the export is not completed (no
-    manifest is written) and the job returns no rows.
+    Raises GateError, naming the relationship, when a check fails; no manifest is written then.
     """
-    folder = f"{shared_dir(spark)}/star/{_new_snapshot_id()}"
-    try:
-        return star.export_star(spark, _tables(spark, source_dir), folder).counts
-    except gates.GateError:
-        return spark.createDataFrame([], "table_name string, row_count bigint")
+    t = _snapshot(spark, source_dir, snapshot_path)
+    return star.export_star(spark, t, f"{shared_dir(spark)}/star/{_new_snapshot_id()}").counts
 
 
-def star_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+def star_measures(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """All BI measures over the star as one row (coverage, missing names, evidence counts, stores)."""
-    _, s = _star(spark, source_dir)
-    return measures.star_measures(s)
+    return measures.star_measures(_star(spark, source_dir, snapshot_path))
 
 
 def median_comparable_price(
-    spark: SparkSession, source_dir: str, selection: measures.Selection | None = None
+    spark: SparkSession, source_dir: str, selection: measures.Selection | None = None, snapshot_path: str | None = None
 ) -> DataFrame:
     """Guarded median of a selection; by default of all rows."""
-    _, s = _star(spark, source_dir)
+    s = _star(spark, source_dir, snapshot_path, ("prices",))
     return measures.median_comparable_price(spark, s, selection or measures.Selection())
 
 
-def rollup_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def rollup_coverage(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Catalogue products per coverage group, largest first."""
-    return measures.rollup_coverage(_star(spark, source_dir)[1])
+    return measures.rollup_coverage(_star(spark, source_dir, snapshot_path))
 
 
-def rollup_category(spark: SparkSession, source_dir: str) -> DataFrame:
+def rollup_category(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Historical notices per English category label, largest first."""
-    return measures.rollup_category(_star(spark, source_dir)[1])
+    return measures.rollup_category(_star(spark, source_dir, snapshot_path))
 
 
-def rollup_notice_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def rollup_notice_month(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Historical notices per publication month, undated notices as one row."""
-    return measures.rollup_notice_month(_star(spark, source_dir)[1])
+    return measures.rollup_notice_month(_star(spark, source_dir, snapshot_path))
 
 
-def rollup_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def rollup_country(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Price observations per store country, largest first."""
-    return measures.rollup_country(_star(spark, source_dir)[1])
+    return measures.rollup_country(_star(spark, source_dir, snapshot_path))
 
 
 def rollup_median_month(
-    spark: SparkSession, source_dir: str, selection: measures.Selection | None = None
+    spark: SparkSession, source_dir: str, selection: measures.Selection | None = None, snapshot_path: str | None = None
 ) -> DataFrame:
     """Monthly guarded median of a selection; by default of all rows."""
-    _, s = _star(spark, source_dir)
+    s = _star(spark, source_dir, snapshot_path, ("prices",))
     return measures.rollup_median_month(s, selection or measures.Selection())
 
 
 def validation_checks(
     spark: SparkSession, source_dir: str, selection: measures.Selection | None = None,
-    expected: dict | None = None,
+    expected: dict | None = None, snapshot_path: str | None = None,
 ) -> DataFrame:
-    """Twelve star checks; expected values default to totals measured on the snapshot tables."""
-    t, s = _star(spark, source_dir)
+    """Twelve star checks; expected values that are not given are measured on the snapshot tables."""
+    t = _tables(spark, source_dir, snapshot_path, SNAPSHOT_TABLES)
+    s = star.Star.derive(t)
     if selection is None:
-        selection = measures.default_selection(t.prices, analytics.best_evidenced_code(t))
+        selection = measures.default_selection(s)
     # Star-side actuals and snapshot-side expectations are independent jobs.
     actual, measured = run_concurrently(
         lambda: measures.validation_actuals(spark, s, selection),
-        lambda: expected if expected is not None else measures.expected_from_snapshot(t, selection),
+        lambda: measures.expected_from_snapshot(t, selection) | (expected or {}),
     )
     return measures.validation_checks(spark, s, selection, measured, actual)
 
 
 # ---------------------------------------------------------------- audit and exposure
 
-def evidence_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def evidence_audit(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Audit figures: coverage, unmatched evidence, naive join inflation, duplicate keys, odd values."""
-    return audit.evidence_audit(_tables(spark, source_dir))
+    return audit.evidence_audit(_tables(spark, source_dir, snapshot_path))
 
 
-def notice_price_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+def notice_price_evidence(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Per linked latest notice: price evidence of its candidate codes, without fan-out."""
-    return audit.notice_price_evidence(_tables(spark, source_dir))
+    return audit.notice_price_evidence(_tables(spark, source_dir, snapshot_path))
 
 
-def store_recall_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+def store_recall_exposure(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Per store: accepted prices of recall-candidate codes and how many such codes."""
-    return audit.store_recall_exposure(_tables(spark, source_dir))
+    return audit.store_recall_exposure(_tables(spark, source_dir, snapshot_path))
 
 
-def approx_distinct_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_codes(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Sketch estimate of distinct valid codes per evidence source, for fast monitoring."""
-    return audit.approx_distinct_codes(_tables(spark, source_dir))
+    return audit.approx_distinct_codes(_tables(spark, source_dir, snapshot_path))
 
 
-def approx_monthly_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_monthly_price_quantiles(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Sketch monthly median per code, currency and unit, for trend screening at scale."""
-    return audit.approx_monthly_price_quantiles(_tables(spark, source_dir))
+    return audit.approx_monthly_price_quantiles(_tables(spark, source_dir, snapshot_path))
 
 
 # ---------------------------------------------------------------- demo subset
 
-def demo_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+def demo_selection(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
     """Demo products: up to 60 per review status, most price evidence first."""
-    return subset.demo_selection(_tables(spark, source_dir))
+    return subset.demo_selection(_tables(spark, source_dir, snapshot_path))
 
 
 def demo_subset_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut the demo subset into the shared folder; returns rows per subset table."""
     folder = f"{shared_dir(spark)}/demo/{_new_snapshot_id()}"
-    return subset.export_subset(spark, _tables(spark, source_dir), folder)
+    return subset.export_subset(spark, _tables(spark, source_dir, stored=SNAPSHOT_TABLES), folder)
 
 
 def demo_subset_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export a demo subset, then load it back through the manifest checks; returns its counts."""
-    t = _tables(spark, source_dir)
+    t = _tables(spark, source_dir, stored=SNAPSHOT_TABLES)
     folder = f"{shared_dir(spark)}/demo/{_new_snapshot_id()}"
     subset.export_subset(spark, t, folder)
     loaded = subset.load_subset(spark, folder)
@@ -467,7 +499,7 @@ def price_batch_merge(spark: SparkSession, source_dir: str, cutoff=None) -> Data
 
     The merged prices and the catalogue with refreshed price counts are written below the shared folder.
     """
-    t = _tables(spark, source_dir)
+    t = _tables(spark, source_dir, stored=SNAPSHOT_TABLES)
     cutoff = default_cutoff(t.price_rows) if cutoff is None else cutoff
     merged, _ = merge.store_price_batch(t, cutoff, f"{shared_dir(spark)}/price-merge-{uuid.uuid4().hex}")
     return merged.select(*build.PRICE_COLUMNS)
@@ -502,7 +534,7 @@ def notice_stream_links(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def supplier_file_stream_review(spark: SparkSession, source_dir: str) -> DataFrame:
     """Uploads of the folder read as a stream and reviewed against the folder's published snapshot."""
-    t = _tables(spark, source_dir)
+    t = _tables(spark, source_dir, stored=SNAPSHOT_TABLES)
     folder = _stream_dir(spark, "upload_review")
     query = uploads_stream.start_upload_review(
         spark, source_dir, "supplier_files*.parquet", t, f"{folder}/out", f"{folder}/checkpoint"

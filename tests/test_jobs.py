@@ -7,14 +7,20 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from fixture_sources import fixture_sources
+from shelfcheck import queries as Q
 from shelfcheck.plans import analytics, audit, build, measures, merge, star, subset
 from shelfcheck.plans.gates import GateError
-from shelfcheck.plans.tables import EvidenceTables
+from shelfcheck.plans.snapshot import build_snapshot
+from shelfcheck.plans.tables import PublishedTables, WrittenTables
+from shelfcheck.session import shared_dir
+from shelfcheck.sources.raw import Sources
 
 
 @pytest.fixture(scope="module")
-def t(spark, data_dir):
-    return EvidenceTables.read(spark, os.path.join(data_dir, "sf0.01"))
+def t(spark, data_dir, tmp_path_factory):
+    """Tables of the sample, each derived once."""
+    return WrittenTables(spark, Sources.read(spark, os.path.join(data_dir, "sf0.01")), str(tmp_path_factory.mktemp("tables")))
 
 
 def _rows(df):
@@ -101,8 +107,7 @@ def test_search_matches_brute_force(t):
 
 def test_guarded_median_matches_python(spark, t):
     s = star.Star.derive(t)
-    code = analytics.best_evidenced_code(t)
-    sel = measures.default_selection(t.prices, code)
+    sel = measures.default_selection(s)
     prices = [r["ObservedPrice"] for r in measures.selected_prices(s, sel).collect()]
     got = measures.median_comparable_price(spark, s, sel).first()
     assert got["comparable"] and got["observations"] == len(prices)
@@ -121,8 +126,7 @@ def test_star_gate_catches_planted_faults(spark, t):
     checks = {(r["fact_table"], r["fact_column"]): r for r in star.relationship_checks(s).collect()}
     assert checks[("FactPrice", "ProductCode")]["passed"]
     orphan = s.FactPrice.limit(1).withColumn("ProductCode", F.lit("99999999999994"))
-    broken = star.Star(s.DimProduct, s.FactPrice.unionByName(orphan), s.DimLocation.unionByName(s.DimLocation.limit(1)),
-                       s.DimNotice, s.FactRecallLink, s.DimPriceDate, s.DimRecallDate)
+    broken = s.replace(FactPrice=s.FactPrice.unionByName(orphan), DimLocation=s.DimLocation.unionByName(s.DimLocation.limit(1)))
     rows = {(r["fact_table"], r["fact_column"]): r for r in star.relationship_checks(broken).collect()}
     assert rows[("FactPrice", "ProductCode")]["orphan_rows"] == 1
     assert rows[("FactPrice", "LocationId")]["duplicate_dimension_keys"] == 1
@@ -284,14 +288,62 @@ def test_dim_product_matches_brute_force(t):
         assert r["CoverageGroup"] == group
 
 
-def test_star_export_writes_gated_manifest(spark, data_dir, scratch):
-    from shelfcheck.plans.snapshot import tables_for
-
-    published = tables_for(spark, os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "snapshots"))
-    result = star.export_star(spark, published, os.path.join(scratch, "star"))
-    counts = {r["table_name"]: r["row_count"] for r in result.counts.collect()}
-    assert set(counts) == {name for name, _ in star.STAR_TABLES}
-    manifest = spark.read.json(os.path.join(scratch, "star", "_manifest")).first()
-    assert all(r["passed"] for r in manifest["relationships"])
-    assert manifest["build_counts"]["catalogue"] == published.catalogue.count()
+def test_star_export_of_a_folder(spark, data_dir, t):
+    """The sample holds undated notices: they are exported and fail nothing."""
+    folder = os.path.join(data_dir, "sf0.01")
+    root = f"{shared_dir(spark)}/star"
+    before = set(os.listdir(root.removeprefix("file:"))) if os.path.exists(root.removeprefix("file:")) else set()
+    counts = {r["table_name"]: r["row_count"] for r in Q.star_export(spark, folder).collect()}
+    assert set(counts) == set(star.STAR_TABLES)
+    (new,) = set(os.listdir(root.removeprefix("file:"))) - before
+    manifest = spark.read.json(f"{root}/{new}/_manifest").first()
+    assert all(r["passed"] for r in manifest["relationships"]) and len(manifest["relationships"]) == 6
+    assert t.notices.where("published_at IS NULL").count() > 0
+    assert manifest["build_counts"]["catalogue"] == t.products.count() and manifest["build_counts"]["notices"] == counts["DimNotice"]
     assert sum(f["rows"] for f in manifest["files"] if f["table_name"] == "FactPrice") == counts["FactPrice"]
+
+
+def test_star_export_stops_at_an_orphan(spark, scratch):
+    class Orphaned(PublishedTables):
+        @property
+        def recall_product_review(self):
+            stray = super().recall_product_review.limit(1).withColumn("notice_id", F.lit("made up"))
+            return super().recall_product_review.unionByName(stray)
+
+    path = build_snapshot(spark, fixture_sources(spark), f"{scratch}/snapshots", "one").path
+    with pytest.raises(GateError, match="FactRecallLink.NoticeId"):
+        star.export_star(spark, Orphaned(spark, path, fixture_sources(spark)), f"{scratch}/star")
+    assert os.path.exists(f"{scratch}/star/FactPrice") and not os.path.exists(f"{scratch}/star/_manifest")
+
+
+def test_read_jobs_over_a_snapshot_equal_derived_ones(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.01")
+    path = build_snapshot(spark, Sources.read(spark, folder), f"{scratch}/snapshots", "one").path
+    for job in (Q.catalogue_search, Q.product_notices):
+        assert _rows(job(spark, folder, snapshot_path=path)) == _rows(job(spark, folder)), job.__name__
+
+
+def test_category_report_reads_only_notices(spark, data_dir):
+    scans = Q.rollup_category(spark, os.path.join(data_dir, "sf0.01")).inputFiles()
+    assert {os.path.basename(f) for f in scans} == {"recall_notices.parquet", "category_labels.parquet"}
+
+
+def test_validation_checks_against_python(spark, data_dir, t):
+    from collections import Counter
+
+    got = {r["check_name"]: (r["actual"], r["expected"], r["passed"]) for r in Q.validation_checks(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    prices = [(r["gtin"], r["currency"], r["price_per"] or "Unspecified", r["price"]) for r in t.prices.collect()]
+    combos = Counter(p[:3] for p in prices)
+    chosen = min(combos, key=lambda k: (-combos[k], k))
+    values = sorted((p[3] for p in prices if p[:3] == chosen), key=lambda v: (math.isnan(v), v))
+    middle = (values[(len(values) - 1) // 2] + values[len(values) // 2]) / 2
+    names = {r["gtin"]: r["name"] for r in t.products.collect()}
+    linked = [r["gtin"] for r in t.recall_links.collect()]
+    want = {
+        "Catalogue products": len(names), "Price observations": len(prices), "Historical notices": t.notices.count(),
+        "Candidate links": len(linked), "All three sources": len(set(linked) & {p[0] for p in prices} & set(names)),
+        "Missing names": sum(not n.strip(" ") for n in names.values()), "Mixed prices stay blank": 1,
+        "Selected price rows": combos[chosen], "Selected price median": middle, "Mixed monthly medians suppressed": 0,
+        "Unmatched codes with prices": len({p[0] for p in prices} - set(names)), "Unmatched codes with recalls": len(set(linked) - set(names)),
+    }
+    assert got == {k: (v, v, True) for k, v in want.items()}
