@@ -69,14 +69,19 @@ _END_MARK = "end of field"
 _NUMBER = "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 
-def _quoted_numbers(json_text: Column) -> Column:
-    """Valid JSON with each number as a string of its own characters.
+# Numbers in JSON text: all, and those that a parser may write differently.
+ANY_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+FRACTION_OR_EXPONENT = r"-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)"
+
+
+def quoted_numbers(json_text: Column, number: str = ANY_NUMBER) -> Column:
+    """Valid JSON with each ``number`` as a string of its own characters.
 
     One pass over strings and numbers puts a control character, which JSON text
     cannot hold, around numbers and twice after strings.
     """
-    token = r'("(?:[^"\\]|\\.)*")|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
-    marked = F.regexp_replace(json_text, token, "$1\u0001$2\u0001")
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'  # never backtracks, so that long texts need no deep stack
+    marked = F.regexp_replace(json_text, f"({string})|({number})", "$1\u0001$2\u0001")
     return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
 
 
@@ -103,7 +108,7 @@ def identification_text(raw: Column) -> Column:
     parsed = F.try_variant_get(F.try_parse_json(field), "$", "array<variant>")
     whole = (F.size(parsed) == 2) & (F.try_variant_get(F.get(parsed, F.lit(1)), "$", "string") == _END_MARK)
     value = F.get(parsed, F.lit(0))
-    written = F.get(F.try_variant_get(F.try_parse_json(_quoted_numbers(field)), "$", "array<variant>"), F.lit(0))
+    written = F.get(F.try_variant_get(F.try_parse_json(quoted_numbers(field)), "$", "array<variant>"), F.lit(0))
     elements = F.try_variant_get(value, "$", "array<variant>")
     as_written = F.try_variant_get(written, "$", "array<variant>")
     texts = F.transform(elements, lambda e, i: _value_text(e, F.get(as_written, i)))

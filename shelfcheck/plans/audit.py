@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcheck.functions.recall import utc_date
 from shelfcheck.functions.text import strip_ws
 from shelfcheck.operators.median import approx_median
 from shelfcheck.plans.analytics import UNSPECIFIED_UNIT
@@ -159,3 +160,21 @@ def store_metadata_history(t: EvidenceTables) -> DataFrame:
             F.count(F.lit(1)).alias("observations"),
         )
     )
+
+
+def evidence_date_ranges(t: EvidenceTables) -> DataFrame:
+    """First and last date, days with evidence and undated rows of accepted prices and of notices (UTC days)."""
+
+    def span(source: str, dates: DataFrame) -> DataFrame:
+        # Counted per day first, so that every day reaches the total once.
+        days = dates.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+        return days.agg(
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+            F.count("day").alias("days_with_evidence"),
+            F.coalesce(F.sum(F.when(F.col("day").isNull(), F.col("n"))), F.lit(0)).alias("undated_rows"),
+        ).select(F.lit(source).alias("source"), "*")
+
+    return span("prices", t.prices.select(F.col("observed_on").alias("day"))).unionByName(
+        span("notices", t.notices.select(utc_date(F.col("published_at")).alias("day")))
+    )

@@ -10,13 +10,19 @@ Merging the same batch twice gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.operators.latest import keep_first
 from shelfcheck.plans import build
 from shelfcheck.plans.tables import EvidenceTables
-from shelfcheck.sources.files import hand_over
+from shelfcheck.sources.files import committed, hand_over, write_table
+
+#: Price ids that share a bucket of the stored prices. Ids are handed out in order, so
+#: new observations fall into the last buckets, and corrections into few others.
+IDS_PER_BUCKET = 1_000_000
 
 
 def accepted_with_upload_time(rows: DataFrame) -> DataFrame:
@@ -79,15 +85,66 @@ def refresh_price_counts(
     return keep.unionByName(redo.select(*build.CATALOGUE_COLUMNS))
 
 
+class PriceStore:
+    """Accepted prices stored in buckets of price ids; a batch rewrites only the buckets that it touches.
+
+    ``<folder>/rows/<attempt>/bucket=<n>`` holds the rows of a bucket, and each version in
+    ``<folder>/versions`` names the attempt that holds each bucket. A version is one small
+    file, so readers see a merge as a whole or not at all; what a stopped merge left is
+    never read, and of two merges at a time the later one fails.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ids_per_bucket: int = IDS_PER_BUCKET):
+        self.spark, self.folder, self.ids_per_bucket = spark, folder.rstrip("/"), ids_per_bucket
+
+    def _version(self) -> tuple[int, dict[int, str]]:
+        """Number of the last version, and the attempt that holds each bucket (one entry per bucket, not per row)."""
+        last = -1
+        while committed(self.spark, f"{self.folder}/versions/{last + 1}"):
+            last += 1
+        held = self.spark.read.parquet(f"{self.folder}/versions/{last}").collect() if last >= 0 else []
+        return last, {r["bucket"]: r["attempt"] for r in held}
+
+    def _read(self, held: dict[int, str]) -> DataFrame | None:
+        paths = [f"{self.folder}/rows/{attempt}/bucket={bucket}" for bucket, attempt in sorted(held.items())]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def prices(self) -> DataFrame:
+        """The accepted prices, with the upload time that the acceptance order needs."""
+        return self._read(self._version()[1])
+
+    def merge(self, batch_rows: DataFrame) -> None:
+        """Upsert price rows (price_rows shape); merging the same rows again changes nothing."""
+        last, held = self._version()
+        attempt = uuid.uuid4().hex
+        incoming = hand_over(self.spark, accepted_with_upload_time(batch_rows), f"{self.folder}/incoming/{attempt}")
+        bucket = F.floor(F.col("price_id") / self.ids_per_bucket)
+        touched = [r["bucket"] for r in incoming.select(bucket.alias("bucket")).distinct().collect()]
+        if not touched and last >= 0:
+            return
+        before = self._read({b: held[b] for b in touched if b in held})
+        contenders = incoming if before is None else before.unionByName(incoming)
+        decided = keep_first(contenders, ["price_id"], build.PRICE_WINNER_ORDER).withColumn("bucket", bucket)
+        decided.repartition("bucket").write.partitionBy("bucket").option("compression", "zstd").parquet(f"{self.folder}/rows/{attempt}")
+        now = held | {b: attempt for b in touched}
+        version = self.spark.createDataFrame(sorted(now.items()), "bucket long, attempt string")
+        write_table(version.coalesce(1), f"{self.folder}/versions/{last + 1}")
+
+
 def store_price_batch(t: EvidenceTables, cutoff, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Upsert the rows uploaded from ``cutoff`` on into the accepted prices of the earlier ones.
+    """Upsert the rows uploaded from ``cutoff`` on into the stored prices of the earlier ones.
 
-    Writes the merged prices and the catalogue with its price counts brought up
-    to date below ``folder``, and returns both.
+    Keeps the prices in a PriceStore and the catalogue with its price counts brought
+    up to date below ``folder``, and returns both.
     """
     earlier, batch = split_by_upload_time(t.price_rows, cutoff)
     spark = earlier.sparkSession
-    accepted = hand_over(spark, accepted_with_upload_time(earlier), f"{folder}/accepted")
-    merged = hand_over(spark, merge_price_batch(accepted, batch), f"{folder}/prices")
+    store = PriceStore(spark, f"{folder}/prices")
+    store.merge(earlier)
+    accepted = store.prices()
+    store.merge(batch)
+    merged = store.prices()
+    empty = spark.createDataFrame([], accepted_with_upload_time(earlier).schema)
+    accepted, merged = accepted or empty, merged or empty
     before = build.catalogue(t.products, build.price_counts_by_code(accepted), t.recall_counts)
     return merged, hand_over(spark, refresh_price_counts(before, accepted, merged, batch), f"{folder}/catalogue")

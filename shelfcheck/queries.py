@@ -16,11 +16,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcheck.plans import analytics, audit, build, gates, measures, merge, review, snapshot, star, subset
+from shelfcheck.plans import (
+    alerts, analytics, audit, build, changes, gates, measures, merge, outliers, review, snapshot, star, subset, suggestions,
+)
 from shelfcheck.plans.tables import SNAPSHOT_TABLES, EvidenceTables, PublishedTables, WrittenTables
 from shelfcheck.session import shared_dir
 from shelfcheck.sources import upload
 from shelfcheck.sources.files import hand_over, run_concurrently
+from shelfcheck.streaming import corrections
 from shelfcheck.streaming import notices as notices_stream
 from shelfcheck.streaming import prices as prices_stream
 from shelfcheck.streaming import uploads as uploads_stream
@@ -557,3 +560,52 @@ def gtin_validation_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_metadata_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each version of a store's country, city and name seen in accepted prices, with its date span."""
     return audit.store_metadata_history(_tables(spark, source_dir))
+
+
+def evidence_date_ranges(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """The period that accepted prices and recall notices cover, with days of evidence and undated rows."""
+    return audit.evidence_date_ranges(_tables(spark, source_dir, snapshot_path))
+
+
+def codeless_notice_candidates(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """The five most likely products of every recall notice without a valid code, for manual review."""
+    t = _tables(spark, source_dir, snapshot_path)
+    return suggestions.codeless_notice_candidates(t.notices, t.recall_links, t.product_source, t.products)
+
+
+def price_outlier_review(
+    spark: SparkSession, source_dir: str, factor: float = outliers.FACTOR, snapshot_path: str | None = None
+) -> DataFrame:
+    """Accepted prices far from the median of the same product, currency and unit, or not finite."""
+    prices = _tables(spark, source_dir, snapshot_path, ("prices",)).prices
+    return outliers.price_outliers(prices, f"{shared_dir(spark)}/price-medians-{uuid.uuid4().hex}", factor)
+
+
+#: Records before this moment make the earlier catalogue.
+CHANGES_SINCE = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
+
+def catalogue_changes(spark: SparkSession, source_dir: str, cutoff: datetime = CHANGES_SINCE) -> DataFrame:
+    """Products added, removed or changed since ``cutoff``, by the records there were then.
+
+    ``changes.snapshot_changes`` compares two published snapshots instead.
+    """
+    sources = Sources.read(spark, source_dir)
+    earlier = EvidenceTables(changes.sources_before(sources, cutoff))
+    return changes.catalogue_changes(earlier.catalogue, EvidenceTables(sources).catalogue)
+
+
+def supplier_recall_alerts(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Rows of uploaded files whose product a recall notice has named since the upload."""
+    t = _tables(spark, source_dir, snapshot_path)
+    return alerts.supplier_recall_alerts(t.upload_rows, t.supplier_files, t.recall_links, t.notices)
+
+
+def price_stream_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price observations of the folder read as a stream; per observation, how often its accepted row changed."""
+    folder = _stream_dir(spark, "price_corrections")
+    query = corrections.start_uploads(
+        spark, source_dir, "price_observations*.parquet", f"{folder}/uploads", f"{folder}/checkpoint"
+    )
+    query.awaitTermination()
+    return corrections.price_corrections(spark.read.parquet(f"{folder}/uploads"))

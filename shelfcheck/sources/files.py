@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-# Bound on rows per written file, so every part file stays far below the
-# 2 GB limit of the binary-file reader used for checksums.
+# Bound on rows per written file, so that checksums and later scans spread over tasks.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Bytes of a file that a checksum task holds at a time.
+HASH_BLOCK = 8 << 20
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -62,18 +63,36 @@ def committed(spark: SparkSession, table_dir: str) -> bool:
     return exists(spark, f"{table_dir.rstrip('/')}/_SUCCESS")
 
 
-def file_checksums(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
-    """Bytes and SHA-256 of every Parquet part file of a table, from the raw bytes only."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .load(table_dir)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.regexp_extract("path", "[^/]+$", 0).alias("file_name"),
-            F.col("length").alias("bytes"),
-            F.sha2("content", 256).alias("sha256"),
-        )
+def file_checksums(spark: SparkSession, table_dir: str, table: str, block: int = HASH_BLOCK) -> DataFrame:
+    """Bytes and SHA-256 of every Parquet part file of a table, read in blocks of bounded size.
+
+    Tasks open the files with pyarrow, which reads local, HDFS, S3 and GCS paths.
+    """
+
+    def run(batches):
+        import hashlib
+
+        import pyarrow as pa
+        from pyarrow import fs
+
+        for batch in batches:
+            digests = []
+            for path in batch["path"].to_pylist():
+                store, place = fs.FileSystem.from_uri("file:///" + path[5:].lstrip("/") if path.startswith("file:") else path)
+                digest = hashlib.sha256()
+                with store.open_input_file(place) as f:
+                    while held := f.read(block):
+                        digest.update(held)
+                digests.append(digest.hexdigest())
+            yield pa.record_batch([*batch.columns, pa.array(digests, pa.string())], [*batch.schema.names, "sha256"])
+
+    # Only names and sizes come from this reader; it never loads a file.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_dir).select("path", "length")
+    return files.repartition("path").mapInArrow(run, "path string, length long, sha256 string").select(
+        F.lit(table).alias("table_name"),
+        F.regexp_extract("path", "[^/]+$", 0).alias("file_name"),
+        F.col("length").alias("bytes"),
+        "sha256",
     )
 
 

@@ -8,6 +8,7 @@ inferred.
 
 from __future__ import annotations
 
+import copy
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,12 @@ class Sources:
         """The tables of a source folder, each opened on first use."""
         return SourceFolder(spark, source_dir)
 
+    def replace(self, **tables: DataFrame) -> "Sources":
+        """The same sources with some tables exchanged."""
+        other = copy.copy(self)
+        other.__dict__.update(tables)
+        return other
+
 
 class SourceFolder(Sources):
     """Sources that open a table only when a job asks for it."""

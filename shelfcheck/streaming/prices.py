@@ -11,12 +11,17 @@ Emitted winners are appended per micro-batch to a Parquet log, in a folder
 named by the batch id, and a micro-batch already in the log is skipped on
 replay, so a restart from the checkpoint neither loses nor double counts a
 row. The current winner of an id is its latest emission; per-code counts
-are computed from those, exactly as in a batch build.
+are computed from those, exactly as in a batch build. Compaction writes the
+winners so far to a folder of their own, from which readers then start; it can run
+beside the stream and beside readers, since the log itself is left as it is.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcheck.operators.latest import desc, keep_first
 from shelfcheck.plans import build
@@ -62,5 +67,26 @@ def current_prices(winner_log: DataFrame) -> DataFrame:
     return keep_first(winner_log, ["price_id"], [desc("micro_batch")], fixed_ties=False).drop("micro_batch")
 
 
+def winner_log(spark: SparkSession, log_dir: str, merged_dir: str) -> DataFrame:
+    """The last compacted winners and the micro-batches after them; the whole log before any compaction."""
+    log = spark.read.parquet(log_dir)
+    if not committed(spark, f"{merged_dir}/done"):
+        return log
+    done = spark.read.parquet(f"{merged_dir}/done").orderBy(F.col("upto").desc()).first()
+    winners = spark.read.parquet(f"{merged_dir}/winners/{done['attempt']}")
+    return winners.unionByName(log.where(F.col("micro_batch") > done["upto"]))
+
+
+def compact_winners(spark: SparkSession, log_dir: str, merged_dir: str) -> None:
+    """Write the current winner of every id below ``merged_dir``; micro-batches up to the last one read are no longer needed."""
+    upto = spark.read.parquet(log_dir).agg(F.max("micro_batch")).first()[0]
+    attempt = uuid.uuid4().hex
+    seen = winner_log(spark, log_dir, merged_dir).where(F.col("micro_batch") <= upto)
+    latest = keep_first(seen, ["price_id"], [desc("micro_batch")], fixed_ties=False)
+    write_table(latest, f"{merged_dir}/winners/{attempt}")
+    # One row in one file: a stop before this leaves winners that nobody reads.
+    write_table(spark.createDataFrame([(upto, attempt)], "upto int, attempt string").coalesce(1), f"{merged_dir}/done", mode="append")
+
+
 def price_counts_from_log(winner_log: DataFrame) -> DataFrame:
     return build.price_counts_by_code(current_prices(winner_log))

@@ -14,6 +14,7 @@ from shelfcheck.plans.gates import GateError
 from shelfcheck.plans.snapshot import build_snapshot
 from shelfcheck.plans.tables import PublishedTables, WrittenTables
 from shelfcheck.session import shared_dir
+from shelfcheck.sources.files import file_checksums
 from shelfcheck.sources.raw import Sources
 
 
@@ -53,9 +54,35 @@ def test_price_merge_refreshes_catalogue(spark, t):
     assert _rows(refreshed.select(*build.CATALOGUE_COLUMNS)) == _rows(t.catalogue.select(*build.CATALOGUE_COLUMNS))
 
 
+def test_batch_leaves_other_buckets_alone(spark, t, scratch):
+    store = merge.PriceStore(spark, scratch, ids_per_bucket=3000)
+    store.merge(t.price_rows)
+    before = {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in store.prices().inputFiles()}
+    # A made-up correction of the price with id 5000 and a new one.
+    batch = t.price_rows.where("price_id = 5000 and gtin is not null").limit(1).withColumn("observed_on", F.lit(datetime(2030, 1, 1).date()))
+    batch = batch.unionByName(batch.withColumn("price_id", F.lit(10**9))).withColumn("price", F.lit(1.25)).withColumn("currency", F.lit("EUR"))
+    assert batch.count() == 2
+    for _ in range(2):
+        store.merge(batch)
+        files = store.prices().inputFiles()
+        kept = [f for f in files if f in before]
+        assert len(kept) == len(before) - 1 and len(files) == len(before) + 1
+        assert all(os.stat(f.removeprefix("file://")).st_mtime_ns == before[f] for f in kept)
+        assert _rows(store.prices()) == _rows(merge.accepted_with_upload_time(t.price_rows.unionByName(batch)))
+
+
+def test_checksums_in_blocks(spark, scratch):
+    import hashlib
+
+    spark.range(50_000).selectExpr("id", "uuid() as u").repartition(3).write.parquet(f"{scratch}/table")
+    got = {r["file_name"]: (r["bytes"], r["sha256"]) for r in file_checksums(spark, f"{scratch}/table", "x", block=1000).collect()}
+    files = {f: open(f"{scratch}/table/{f}", "rb").read() for f in os.listdir(f"{scratch}/table") if f.endswith(".parquet")}
+    assert got == {f: (len(b), hashlib.sha256(b).hexdigest()) for f, b in files.items()} and len(got) == 3
+
+
 def test_stored_price_merge(spark, t, scratch):
-    merge.store_price_batch(t, datetime(2026, 6, 1), scratch)
-    prices, catalogue = (spark.read.parquet(os.path.join(scratch, name)) for name in ("prices", "catalogue"))
+    prices, _ = merge.store_price_batch(t, datetime(2026, 6, 1), scratch)
+    catalogue = spark.read.parquet(os.path.join(scratch, "catalogue"))
     assert _rows(prices.select(*build.PRICE_COLUMNS)) == _rows(t.prices)
     assert _rows(catalogue.select(*build.CATALOGUE_COLUMNS)) == _rows(t.catalogue.select(*build.CATALOGUE_COLUMNS))
 

@@ -35,6 +35,21 @@ def test_price_stream_out_of_order_with_restart(spark, scratch):
     assert _rows(got) == _rows(EvidenceTables(fixture_sources(spark)).price_counts)
 
 
+def test_compaction_between_arrivals(spark, scratch):
+    landing, log, merged, ck = (os.path.join(scratch, n) for n in ("landing", "log", "merged", "ck"))
+    os.makedirs(landing)
+    for k, rows in enumerate(([PRICES[2], PRICES[5]], [PRICES[0], PRICES[1], PRICES[3]], [PRICES[4], PRICES[6], PRICES[1]])):
+        _drop_file(spark, landing, f"price_observations-{k}", rows, schemas.PRICE_OBSERVATIONS)
+        prices_stream.start_price_winners(spark, landing, "price_observations*.parquet", log, ck).awaitTermination()
+        want = _rows(prices_stream.price_counts_from_log(spark.read.parquet(log)))
+        during = prices_stream.winner_log(spark, log, merged)  # opened before the compaction
+        prices_stream.compact_winners(spark, log, merged)
+        after = prices_stream.winner_log(spark, log, merged)
+        assert _rows(prices_stream.price_counts_from_log(during)) == _rows(prices_stream.price_counts_from_log(after)) == want
+        assert after.count() == after.select("price_id").distinct().count()  # superseded winners are no longer read
+    assert want == _rows(EvidenceTables(fixture_sources(spark)).price_counts)
+
+
 def test_notice_stream_later_version_first(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
