@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcheck.llm import bpe, embedding_dedup, exact_dedup, packing, repeated_passages, secret_scan, simhash, toxicity
+from shelfcheck.llm import (
+    bpe, embedding_dedup, exact_dedup, html_text, importance, packing, repeated_passages, secret_scan, simhash, toxicity,
+)
 from shelfcheck.llm.folders import run_folder
 
 
@@ -62,3 +64,15 @@ def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame
     """What is left of each document once strings that start earlier in the corpus are cut out."""
     left = repeated_passages.without_repeats(table(spark, source_dir, "documents"), run_folder(spark, "repeated-passages"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark texts, and the rank of those drawn."""
+    docs, target = (table(spark, source_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, target, run_folder(spark, "importance"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = html_text.main_texts(table(spark, source_dir, "pages"), run_folder(spark, "page-texts"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
