@@ -207,7 +207,8 @@ def main_texts(pages: DataFrame, folder: str) -> DataFrame:
     """page_id, url and main text of every row of ``pages(page_id, url, html)``."""
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    known = written(templates(page_tokens(hosted.select("host", "html"))), f"{folder}/templates")
+    tokens = written(page_tokens(hosted.select("host", "html")), f"{folder}/tokens")
+    known = written(templates(tokens), f"{folder}/templates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, html in text_slices(batches, "html"):
