@@ -6,7 +6,7 @@ code (or per code and store) before it meets notices or stores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.recall import utc_date
@@ -178,3 +178,32 @@ def evidence_date_ranges(t: EvidenceTables) -> DataFrame:
     return span("prices", t.prices.select(F.col("observed_on").alias("day"))).unionByName(
         span("notices", t.notices.select(utc_date(F.col("published_at")).alias("day")))
     )
+
+
+def _day(text: Column) -> Column:
+    """A real date written exactly dd/mm/yyyy, else NULL."""
+    written = F.regexp_extract(text, "^[0-9]{2}/[0-9]{2}/[0-9]{4}\\z", 0)
+    return F.concat_ws("-", F.substring(written, 7, 4), F.substring(written, 4, 2), F.substring(written, 1, 2)).try_cast("date")
+
+
+def recalled_product_sightings(t: EvidenceTables) -> DataFrame:
+    """Per candidate link: price observations in the notice's sale period, and after its publication."""
+    notices = t.notices.select(
+        "notice_id", _day(F.col("sale_start")).alias("start"), _day(F.col("sale_end")).alias("end"), utc_date(F.col("published_at")).alias("published")
+    )
+    links = t.recall_links.select("notice_id", "gtin").join(notices, "notice_id")
+    # A hot code reaches the join with one row per day and store.
+    seen = t.prices.groupBy("gtin", "observed_on", "location_id").agg(F.count(F.lit(1)).alias("n"))
+    after = F.col("observed_on") > F.col("published")
+    n = F.coalesce("n", F.lit(0))
+    counted = links.join(seen, "gtin", "left").groupBy("notice_id", "gtin", "start", "end", "published").agg(
+        F.sum(F.when(F.col("observed_on").between(F.col("start"), F.col("end")), n).otherwise(0)).alias("in_sale_period"),
+        F.sum(F.when(after, n).otherwise(0)).alias("after_notice"),
+        F.count_distinct(F.when(after, F.col("location_id"))).alias("stores_after"),
+        F.max(F.when(after, F.col("observed_on"))).alias("last_seen_after"),
+    )
+    dated, period = F.col("published").isNotNull(), F.col("start").isNotNull() & F.col("end").isNotNull()
+    return counted.select(
+        "notice_id", "gtin", F.when(period, F.col("in_sale_period")).alias("in_sale_period"),
+        *[F.when(dated, F.col(c)).alias(c) for c in ("after_notice", "stores_after", "last_seen_after")],
+    )

@@ -15,17 +15,21 @@ from shelfcheck.sources.raw import Sources
 COMPARED = ["name", "price_count", "notice_count", "review_status"]
 
 
-def sources_before(sources: Sources, cutoff: datetime) -> Sources:
-    """The records that were there before ``cutoff`` (with a time zone): edited, uploaded or published earlier, or undated."""
-    moment = F.timestamp_micros(F.lit(int(cutoff.timestamp() * 1_000_000)))
-
-    def earlier(rows: DataFrame, time) -> DataFrame:
-        return rows.where(time.isNull() | (time < moment))
+def sources_around(sources: Sources, cutoff: datetime) -> tuple[Sources, Sources]:
+    """Records from before ``cutoff`` (with a time zone), and the others.
 
-    return sources.replace(
-        product_records=earlier(sources.product_records, F.timestamp_seconds("last_modified_t")),
-        price_observations=earlier(sources.price_observations, F.col("created")),
-        recall_notices=earlier(sources.recall_notices, parse_publication_time(F.col("date_publication"))),
+    A record's time is its last edit, upload or publication; undated records count as earlier.
+    """
+    moment = F.timestamp_micros(F.lit(int(cutoff.timestamp() * 1_000_000)))
+    times = {
+        "product_records": F.timestamp_seconds("last_modified_t"),
+        "price_observations": F.col("created"),
+        "recall_notices": parse_publication_time(F.col("date_publication")),
+    }
+    later = {name: F.coalesce(time >= moment, F.lit(False)) for name, time in times.items()}
+    return (
+        sources.replace(**{name: getattr(sources, name).where(~is_later) for name, is_later in later.items()}),
+        sources.replace(**{name: getattr(sources, name).where(is_later) for name, is_later in later.items()}),
     )
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -85,8 +86,8 @@ def _stacked_counts(parts: dict[str, DataFrame]) -> dict[str, int]:
     return {r["name"]: int(r["n"]) for r in stacked.collect()}
 
 
-def snapshot_counts(t: EvidenceTables, written: PublishedTables) -> dict[str, int]:
-    """All build metrics, measured on the written tables (recall records on the source)."""
+def snapshot_counts(written: PublishedTables) -> dict[str, int]:
+    """All build metrics, measured on the written tables."""
     counts = _stacked_counts({
         "product_source": written.product_source,
         "invalid_product_codes": written.product_source.where(F.col("gtin").isNull()),
@@ -98,7 +99,7 @@ def snapshot_counts(t: EvidenceTables, written: PublishedTables) -> dict[str, in
         "recall_rejected": written.recall_rejected,
         "catalogue": written.catalogue,
         "locations": written.locations,
-        "recall_source_records": t.sources.recall_notices,
+        "recall_source_records": written.recall_records,
         "recall_price_overlap": written.recall_links.select("gtin").distinct()
         .join(written.prices.select("gtin").distinct(), "gtin", "left_semi"),
         "three_source_overlap": written.catalogue.where((F.col("price_count") > 0) & (F.col("notice_count") > 0)),
@@ -129,6 +130,7 @@ def write_snapshot_tables(spark: SparkSession, t: EvidenceTables, folder: str) -
         )
 
     def recalls_branch():
+        write_table(t.recall_records, f"{folder}/recall_records")
         notices = hand_over(spark, t.notices, f"{folder}/notices")
         blocks = t.recall_blocks
         links = hand_over(spark, build.recall_links(blocks, notices), f"{folder}/recall_links")
@@ -163,20 +165,30 @@ def build_snapshot(
     spark: SparkSession, sources: Sources, snapshots_root: str, snapshot_id: str
 ) -> BuildResult:
     """Build, gate and publish one immutable snapshot."""
+    return publish(
+        spark, sources, snapshots_root, snapshot_id,
+        lambda folder: write_snapshot_tables(spark, EvidenceTables(sources), folder),
+    )
+
+
+def publish(
+    spark: SparkSession, sources: Sources, snapshots_root: str, snapshot_id: str,
+    write: Callable[[str], PublishedTables],
+) -> BuildResult:
+    """Let ``write`` fill a new folder with the snapshot tables, gate them, report on them and publish them."""
     started = time.time()
     root = f"{snapshots_root.rstrip('/')}/{snapshot_id}"
     if published_path(spark, snapshots_root, snapshot_id) is not None:
         raise SnapshotExists(f"snapshot {snapshot_id} is already published")
     folder = f"{root}/attempt-{uuid.uuid4().hex}"
-    lazy = EvidenceTables(sources)
-    written = write_snapshot_tables(spark, lazy, folder)
+    written = write(folder)
 
     # Gates and counts read the same written tables and are independent jobs.
     checks, counts = run_concurrently(
         lambda: enforce(
             reconciliation_checks(written.products, written.prices, written.recall_links, written.catalogue)
         ),
-        lambda: snapshot_counts(lazy, written),
+        lambda: snapshot_counts(written),
     )
     seconds = time.time() - started
     report = report_frame(

@@ -21,10 +21,12 @@ from shelfcheck.sources.raw import Sources
 
 # Tables a snapshot build writes, by folder name. product_source and price_rows
 # are the projected sources with their canonical codes, persisted first so that
-# every later filter on the code is a Parquet pushdown.
+# every later filter on the code is a Parquet pushdown. With recall_records they also
+# let a later refresh decide again about any key.
 SNAPSHOT_TABLES = (
     "product_source",
     "price_rows",
+    "recall_records",
     "products",
     "prices",
     "locations",
@@ -112,6 +114,10 @@ class EvidenceTables:
         return build.price_counts_by_code(self.prices)
 
     # recalls
+    @cached_property
+    def recall_records(self) -> DataFrame:
+        return self.sources.recall_notices
+
     @cached_property
     def notices_flattened(self) -> DataFrame:
         return build.notices_flattened(self.sources.recall_notices)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcheck.plans import (
-    alerts, analytics, audit, build, changes, gates, measures, merge, outliers, review, snapshot, star, subset, suggestions,
+    alerts, analytics, audit, build, changes, disputes, gates, hints, measures, merge, outliers, refresh, review, snapshot, star, subset,
+    suggestions,
 )
 from shelfcheck.plans.tables import SNAPSHOT_TABLES, EvidenceTables, PublishedTables, WrittenTables
 from shelfcheck.session import shared_dir
@@ -591,8 +592,20 @@ def catalogue_changes(spark: SparkSession, source_dir: str, cutoff: datetime = C
     ``changes.snapshot_changes`` compares two published snapshots instead.
     """
     sources = Sources.read(spark, source_dir)
-    earlier = EvidenceTables(changes.sources_before(sources, cutoff))
-    return changes.catalogue_changes(earlier.catalogue, EvidenceTables(sources).catalogue)
+    earlier, _ = changes.sources_around(sources, cutoff)
+    return changes.catalogue_changes(EvidenceTables(earlier).catalogue, EvidenceTables(sources).catalogue)
+
+
+def snapshot_refresh(spark: SparkSession, source_dir: str, cutoff: datetime = CHANGES_SINCE) -> DataFrame:
+    """Publish a snapshot of the records before ``cutoff``, refresh it with the later ones, and say what that changed.
+
+    ``refresh.refresh_snapshot`` does the same for any published snapshot and new records.
+    """
+    earlier, later = changes.sources_around(Sources.read(spark, source_dir), cutoff)
+    root = _snapshots_root(spark)
+    before = snapshot.build_snapshot(spark, earlier, root, _new_snapshot_id()).path
+    after = refresh.refresh_snapshot(spark, before, later, root, _new_snapshot_id()).path
+    return refresh.refresh_summary(PublishedTables(spark, before), PublishedTables(spark, after))
 
 
 def supplier_recall_alerts(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
@@ -609,3 +622,32 @@ def price_stream_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return corrections.price_corrections(spark.read.parquet(f"{folder}/uploads"))
+
+
+def recalled_product_sightings(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Per candidate recall link: was the product seen in shops in the sale period, and after the notice?"""
+    return audit.recalled_product_sightings(_tables(spark, source_dir, snapshot_path))
+
+
+def notice_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each later version of a recall notice changed."""
+    t = EvidenceTables.read(spark, source_dir)
+    return disputes.notice_revisions(t.notices_flattened, t.recall_blocks)
+
+
+def source_record_conflicts(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Fields on which the source records of one product contradict each other."""
+    t = _tables(spark, source_dir, snapshot_path)
+    return disputes.source_record_conflicts(t.product_source, t.products)
+
+
+def barcode_corrections(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Products that uploaded codes with a wrong check digit may mean."""
+    t = _tables(spark, source_dir, snapshot_path)
+    return hints.barcode_corrections(t.upload_rows, t.products)
+
+
+def recall_batch_check(spark: SparkSession, source_dir: str, snapshot_path: str | None = None) -> DataFrame:
+    """Recall notices that mention the batch of an uploaded row."""
+    t = _tables(spark, source_dir, snapshot_path)
+    return hints.recall_batch_check(t.upload_rows, t.recall_links, t.recall_rejected)

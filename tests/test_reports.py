@@ -1,5 +1,6 @@
 """Evidence reports against plain-Python versions, over the sample tables."""
 
+import glob
 import json
 import math
 import os
@@ -19,9 +20,9 @@ from shelfcheck import queries as Q
 from shelfcheck import schemas
 from shelfcheck.functions.text import STOPWORDS
 from shelfcheck.operators.medians import group_medians
-from shelfcheck.plans import alerts, audit, changes, outliers, register, suggestions
+from shelfcheck.plans import alerts, audit, changes, disputes, hints, outliers, refresh, register, suggestions
 from shelfcheck.plans.snapshot import build_snapshot
-from shelfcheck.plans.tables import EvidenceTables, WrittenTables
+from shelfcheck.plans.tables import SNAPSHOT_TABLES, EvidenceTables, PublishedTables, WrittenTables
 from shelfcheck.sources.raw import Sources
 from shelfcheck.streaming import corrections
 from test_streams import _drop_file
@@ -30,8 +31,7 @@ from test_streams import _drop_file
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def t(spark, data_dir, tmp_path_factory, request):
     sources = Sources.read(spark, os.path.join(data_dir, request.param))
-    stored = ("product_source", "products", "price_rows", "prices", "notices", "recall_links", "recall_rejected", "upload_rows")
-    return WrittenTables(spark, sources, str(tmp_path_factory.mktemp("tables")), stored)
+    return WrittenTables(spark, sources, str(tmp_path_factory.mktemp("tables")), (*SNAPSHOT_TABLES, "upload_rows"))
 
 
 def _rows(df):
@@ -129,7 +129,7 @@ def test_date_ranges(t):
 
 def test_catalogue_changes(spark, scratch):
     now = fixture_sources(spark)
-    old = changes.sources_before(now, datetime(2026, 3, 2, tzinfo=timezone.utc))
+    old, _ = changes.sources_around(now, datetime(2026, 3, 2, tzinfo=timezone.utc))
     old = old.replace(product_records=old.product_records.where("code <> '96385074'"))
     before, after = EvidenceTables(old).catalogue, EvidenceTables(now).catalogue
     spread, chocolate = "03017620422003", "00000096385074"
@@ -226,3 +226,108 @@ def test_corrections_in_any_order_of_arrival(spark, scratch):
 def test_corrections_end_with_the_accepted_prices(spark, data_dir, t):
     got = Q.price_stream_corrections(spark, t.sources.source_dir).select("price_id", "price", "observed_on")
     assert _rows(got) == _rows(t.prices.select("price_id", "price", "observed_on"))
+
+
+@pytest.mark.parametrize("cutoff", [datetime(2026, 1, 1, tzinfo=timezone.utc), datetime(2100, 1, 1, tzinfo=timezone.utc)])
+def test_refreshed_snapshot_equals_a_full_build(spark, t, scratch, cutoff):
+    earlier, later = changes.sources_around(t.sources, cutoff)
+    before = build_snapshot(spark, earlier, scratch, "before").path
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{before}/**/*.parquet", recursive=True)}
+    result = refresh.refresh_snapshot(spark, before, later, scratch, "after")
+    old, new = PublishedTables(spark, before), PublishedTables(spark, result.path)
+    for name in ("products", "prices", "locations", "notices", "recall_links", "recall_rejected"):
+        assert _rows(getattr(new, name)) == _rows(getattr(t, name)), name
+    assert _rows(new.catalogue) == _rows(t.catalogue.select(*new.catalogue.columns))
+    assert {f: os.stat(f).st_mtime_ns for f in files} == files
+    assert result.counts["catalogue"] == t.products.count() and result.counts["recall_source_records"] == t.sources.recall_notices.count()
+    for r in refresh.refresh_summary(old, new).collect():
+        assert r.rows_before + r.added - r.removed == r.rows_after == getattr(t, r.table_name).count()
+        assert cutoff.year < 2100 or r.added == r.removed == r.changed == 0
+        key = refresh.COMPARED[r.table_name][0]
+        had, has = ({tuple(x) for x in getattr(s, r.table_name).select(*key).collect()} for s in (old, new))
+        assert (r.added, r.removed) == (len(has - had), len(had - has))
+
+
+def test_notice_revisions(t):
+    records, codes = defaultdict(list), defaultdict(set)
+    for r in t.notices_flattened.collect():
+        records[r.notice_id, r.version].append(r)
+    for r in t.recall_blocks.where("routed = 'link'").collect():
+        codes[r.notice_id, r.version].add(r.gtin)
+
+    def first(key):
+        latest = max((r.published_at for r in records[key] if r.published_at), default=None)
+        return min((r for r in records[key] if r.published_at == latest), key=lambda r: (r.raw_identification, r.name is None, r.name or ""))
+
+    want = []
+    for key in records:
+        before = max((v for n, v in records if n == key[0] and v < key[1]), default=None)
+        if before is not None:
+            old = (key[0], before)
+            want.append((*key, before, first(key).published_at, first(old).name, first(key).name, sorted(codes[key] - codes[old]), sorted(codes[old] - codes[key])))
+    assert _rows(disputes.notice_revisions(t.notices_flattened, t.recall_blocks)) == sorted(want, key=repr)
+
+
+def test_source_record_conflicts(t):
+    held, want = defaultdict(list), []
+    for r in t.product_source.where("gtin is not null").collect():
+        for field in disputes.FIELDS:
+            if (r[field] or "").strip():
+                held[r.gtin, field].append(r[field])
+    kept = {r.gtin: r for r in t.products.collect()}
+    for (gtin, field), texts in held.items():
+        different = len({x.strip().lower() for x in texts})
+        if different > 1:
+            want.append((gtin, field, different, sorted(set(texts), key=str.encode), len(texts), kept[gtin][field]))
+    assert _rows(disputes.source_record_conflicts(t.product_source, t.products)) == sorted(want, key=repr)
+
+
+def test_sightings_of_recalled_products(t):
+    def day(text):
+        try:
+            return datetime.strptime(text or "", "%d/%m/%Y").date() if re.fullmatch(r"\d\d/\d\d/\d{4}", text or "") else None
+        except ValueError:
+            return None
+
+    seen, notices = defaultdict(list), {r.notice_id: r for r in t.notices.collect()}
+    for r in t.prices.collect():
+        seen[r.gtin].append((r.observed_on, r.location_id))
+    want = []
+    for r in t.recall_links.collect():
+        n = notices[r.notice_id]
+        start, end = day(n.sale_start), day(n.sale_end)
+        period = sum(start <= d <= end for d, _ in seen[r.gtin]) if start and end else None
+        after = [(d, s) for d, s in seen[r.gtin] if n.published_at and d > n.published_at.date()]
+        later = (len(after), len({s for _, s in after} - {None}), max((d for d, _ in after), default=None)) if n.published_at else (None,) * 3
+        want.append((r.notice_id, r.gtin, period, *later))
+    assert _rows(audit.recalled_product_sightings(t)) == sorted(want, key=repr)
+
+
+def test_corrections_of_mistyped_codes(t):
+    def valid(code):
+        return sum(int(d) * (1 if k % 2 else 3) for k, d in enumerate(code)) % 10 == 0
+
+    names, want = {r.gtin: r.name for r in t.products.collect()}, []
+    for r in t.upload_rows.collect():
+        code = r.barcode.zfill(14)
+        if not re.fullmatch(r"[0-9]{8}|[0-9]{12,14}", r.barcode) or valid(code):
+            continue
+        near = []
+        for gtin in names:
+            off = [k for k in range(14) if gtin[k] != code[k]]
+            swapped = len(off) == 2 and off[1] == off[0] + 1 and gtin[off[0]] == code[off[1]] and gtin[off[1]] == code[off[0]]
+            if len(off) == 1 or swapped:
+                near.append((-len(_words(r.name) & _words(names[gtin])), gtin, "swap" if swapped else "digit"))
+        want += [(r.file_id, r.row, g, r.barcode, r.name, names[g], kind, -s, k + 1) for k, (s, g, kind) in enumerate(sorted(near))]
+    assert _rows(hints.barcode_corrections(t.upload_rows, t.products)) == sorted(want, key=repr)
+
+
+def test_batches_named_by_notices(spark):
+    # Made-up uploads and notices.
+    batches = ["LOT12", "lot  12", "12", "", "a\\Eb", "é1", "x.y"]
+    rows = spark.createDataFrame([(1, k, "96385074", b) for k, b in enumerate(batches)], "file_id int, row int, barcode string, batch string")
+    gtin = "00000096385074"
+    links = spark.createDataFrame([("a", gtin, "96385074 LOT123 | 96385074 Lot 12, x-y"), ("b", gtin, "96385074 (lot12)"), ("c", "0", "LOT12")], "notice_id string, gtin string, raw_blocks string")
+    rejected = spark.createDataFrame([("a", "A\\eB"), ("b", "É1"), ("b", "né1"), ("c", "LOT12")], "notice_id string, raw_block string")
+    got = {r.batch: (r.notice_count, r.mentioned_in) for r in hints.recall_batch_check(rows, links, rejected).collect()}
+    assert got == {"LOT12": (2, ["b"]), "lot  12": (2, ["a"]), "12": (2, ["a"]), "a\\Eb": (2, ["a"]), "é1": (2, ["b"]), "x.y": (2, [])}
