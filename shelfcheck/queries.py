@@ -522,7 +522,8 @@ def price_stream_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, source_dir, "price_observations*.parquet", f"{folder}/winners", f"{folder}/checkpoint"
     )
     query.awaitTermination()
-    return prices_stream.price_counts_from_log(spark.read.parquet(f"{folder}/winners"))
+    prices_stream.compact_winners(spark, f"{folder}/winners", f"{folder}/merged")
+    return prices_stream.price_counts_from_log(prices_stream.winner_log(spark, f"{folder}/winners", f"{folder}/merged"))
 
 
 def notice_stream_links(spark: SparkSession, source_dir: str) -> DataFrame:
