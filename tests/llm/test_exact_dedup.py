@@ -47,3 +47,14 @@ def test_one_row_of_each_text_stays(spark, scratch):
     left = X.without_duplicates(docs, scratch + "/e")
     assert left.columns == docs.columns
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == sorted([(None, "a"), (4, "b"), (4, "c"), (9, None)], key=str)
+
+
+def test_common_texts_are_split_and_meet_again(spark, scratch):
+    rows = [(i, "the same") for i in range(300)] + [(1000 + i, f"text {i % 90}") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    index = X.build_index(docs, scratch + "/f", bucket_entries=20)
+    entries = spark.read.parquet(scratch + "/f/entries")
+    assert 1 < entries.where("group_size > 5").count() <= 15 and index.count() == 91
+    assert index.select("bucket").distinct().count() > 4
+    got = X.look_up(docs, index).select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    assert sorted(map(tuple, got.collect())) == expected(rows)
