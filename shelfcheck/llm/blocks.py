@@ -63,19 +63,20 @@ def _starts(table: pa.Table, keys: list[str]) -> np.ndarray:
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 4 * BLOCK) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows that end where a group of equal keys ends."""
     held: list[pa.RecordBatch] = []
-    n = 0
+    n, enough = 0, rows
     for batch in batches:
         if not batch.num_rows:
             continue
         held.append(batch)
         n += batch.num_rows
-        if n >= rows:
+        if n >= enough:
             table = pa.Table.from_batches(held)
             last = int(_starts(table, keys)[-1])
             if last:
                 yield table.slice(0, last)
                 table = table.slice(last)
             held, n = table.combine_chunks().to_batches(), table.num_rows
+            enough = max(rows, 2 * n)  # rows of a large group are copied a few times, not for each batch
     if n:
         yield pa.Table.from_batches(held)
 
