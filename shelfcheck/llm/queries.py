@@ -28,9 +28,9 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(table(spark, source_dir, "documents"), run_folder(spark, "exact-dedup"))
 
 
-def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Credentials found in each document."""
-    return secret_scan.secret_findings(table(spark, source_dir, "documents"), run_folder(spark, "secret-scan"))
+def secret_findings(spark: SparkSession, source_dir: str, ledger: str | None = None) -> DataFrame:
+    """Credentials found in each document. With the ledger folder of earlier scans, only new texts are scanned."""
+    return secret_scan.secret_findings(table(spark, source_dir, "documents"), ledger or run_folder(spark, "secret-ledger"))
 
 
 def near_duplicate_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,11 @@ only pairs of blob and rule version that are new: unchanged and copied texts
 cost nothing, and a changed rule rescans with that rule alone. Findings are
 joined back to every document (path) that holds the blob.
 
+The ledger is a folder of files. Each scan reads what is there and appends its own
+part, which appears as a whole or not at all, so a failed scan can simply run again.
+Give the same folder to later scans, of other tables too, to scan only what changed.
+A rule needs a new version whenever its pattern, group or least length changes.
+
 Defined results: null text counts as empty and has no findings; repeated rows
 all get theirs; an empty table gives an empty result; other columns are ignored
 by the scan and pass through redaction whatever their names.
@@ -15,11 +20,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcheck.llm.folders import written
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -95,16 +98,20 @@ def rule_spans(text: Column, rule: Rule) -> Column:
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
-def empty_ledger(spark) -> DataFrame:
-    return spark.createDataFrame([], f"blob_id string, findings {FINDINGS}")
+def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger in a folder; a new one if nothing is there."""
+    new = spark.createDataFrame([], f"blob_id string, findings {FINDINGS}")
+    new.write.mode("ignore").parquet(folder)
+    return spark.read.schema(new.schema).parquet(folder)
 
 
-def scan_new_blobs(docs: DataFrame, ledger: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Scan what the ledger has not seen, write it as the ledger's next part below ``folder``, return the whole ledger.
+def scan_new_blobs(docs: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger in ``folder`` has not seen, append it there, and return the whole ledger.
 
     A ledger row holds a blob and, for each rule version that scanned it in that
-    part, the spans found (none included).
+    scan, the spans found (none included).
     """
+    ledger = read_ledger(docs.sparkSession, folder)
     blobs = docs.select(blob_id(F.col("text")).alias("blob_id"), F.coalesce("text", F.lit("")).alias("body")).distinct()
     seen = ledger.groupBy("blob_id").agg(F.flatten(F.collect_list("findings.rule")).alias("seen"))
     to_do = F.array_except(F.array(*[F.lit(r.key) for r in rules]), F.coalesce("seen", F.expr("cast(array() as array<string>)")))
@@ -114,13 +121,14 @@ def scan_new_blobs(docs: DataFrame, ledger: DataFrame, folder: str, rules: tuple
         for r in rules
     ]
     part = unseen.select("blob_id", F.filter(F.array(*scans), F.isnotnull).cast(FINDINGS).alias("findings"))
-    return ledger.unionByName(written(part, folder))
+    part.write.mode("append").option("compression", "zstd").parquet(folder)
+    return read_ledger(docs.sparkSession, folder)
 
 
 def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Each row of ``docs`` as ``row``, with ``found``: array of (start, place of the rule in ``rules``, rule, end), in order.
 
-    Only blobs with findings by these rule versions are joined.
+    Only blobs with findings by these rule versions are joined. Scans that ran side by side may both hold a blob.
     """
     keys = F.array(*[F.lit(r.key) for r in rules])
     held = (
@@ -128,7 +136,7 @@ def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule,
         .where(F.array_contains(keys, F.col("f.rule")) & (F.size("f.spans") > 0))
         .select("blob_id", (F.array_position(keys, F.col("f.rule")) - 1).cast("int").alias("no"), F.col("f.spans").alias("spans"))
         .groupBy("blob_id")
-        .agg(F.collect_list(F.struct("no", "spans")).alias("by_rule"))
+        .agg(F.collect_set(F.struct("no", "spans")).alias("by_rule"))
     )
     names = F.array(*[F.lit(r.name) for r in rules])
     flat = F.flatten(
@@ -177,21 +185,21 @@ def redacted(text: Column, found: Column, mark: str = "[secret]") -> Column:
 
 
 def secret_findings(docs: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """One row per document: doc_id, findings per rule, digest of their list and the list."""
+    """One row per document: doc_id, findings per rule, digest of their list and the list. ``folder`` holds the ledger."""
     docs = docs.select("doc_id", "text")
-    ledger = scan_new_blobs(docs, empty_ledger(docs.sparkSession), folder, rules)
+    ledger = scan_new_blobs(docs, folder, rules)
     found = F.col("found")
     counts = [F.expr(f"size(filter(found, s -> s.rule = '{r.name}'))").cast("long").alias(f"n_{r.name}") for r in rules]
     return (
         findings_by_document(docs, ledger, rules)
         .select(F.col("row.doc_id").alias("doc_id"), *counts, listed(found).alias("spans"))
-        .withColumn("base_sha256", F.sha2("spans", 256))
+        .select("doc_id", *[f"n_{r.name}" for r in rules], F.sha2("spans", 256).alias("base_sha256"), "spans")
     )
 
 
 def without_secrets(docs: DataFrame, folder: str) -> DataFrame:
     """All documents, secrets in their texts replaced, other columns as given (n_chars, if there, counted anew)."""
-    ledger = scan_new_blobs(docs, empty_ledger(docs.sparkSession), folder)
+    ledger = scan_new_blobs(docs, folder)
     out = findings_by_document(docs, ledger).select("row", redacted(F.col("row.text"), F.col("found")).alias("clean"))
     new = {"text": F.col("clean"), "n_chars": F.char_length("clean").cast(dict(docs.dtypes).get("n_chars", "long"))}
     return out.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
