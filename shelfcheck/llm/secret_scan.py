@@ -125,8 +125,8 @@ def scan_new_blobs(docs: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES
     return read_ledger(docs.sparkSession, folder)
 
 
-def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Each row of ``docs`` as ``row``, with ``found``: array of (start, place of the rule in ``rules``, rule, end), in order.
+def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES, columns: str = "*") -> DataFrame:
+    """Each row of ``docs`` (or one of its columns) as ``row``, with ``found``: array of (start, place of the rule in ``rules``, rule, end), in order.
 
     Only blobs with findings by these rule versions are joined. Scans that ran side by side may both hold a blob.
     """
@@ -148,7 +148,7 @@ def findings_by_document(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule,
             ),
         )
     )
-    rows = docs.select(F.struct("*").alias("row"), blob_id(F.col("text")).alias("blob_id"))
+    rows = docs.select(F.struct(columns).alias("row"), blob_id(F.col("text")).alias("blob_id"))
     nothing = F.expr("cast(array() as array<struct<start:int,no:int,rule:string,end:int>>)")
     return rows.join(held, "blob_id", "left").select("row", F.coalesce(F.array_sort(flat), nothing).alias("found"))
 
@@ -191,7 +191,7 @@ def secret_findings(docs: DataFrame, folder: str, rules: tuple[Rule, ...] = RULE
     found = F.col("found")
     counts = [F.expr(f"size(filter(found, s -> s.rule = '{r.name}'))").cast("long").alias(f"n_{r.name}") for r in rules]
     return (
-        findings_by_document(docs, ledger, rules)
+        findings_by_document(docs, ledger, rules, "doc_id")
         .select(F.col("row.doc_id").alias("doc_id"), *counts, listed(found).alias("spans"))
         .select("doc_id", *[f"n_{r.name}" for r in rules], F.sha2("spans", 256).alias("base_sha256"), "spans")
     )
