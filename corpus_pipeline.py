@@ -1,4 +1,10 @@
-"""Training sequences from raw documents: filter, deduplicate, redact and pack, one written table per stage."""
+"""Training sequences from raw documents: filter, deduplicate, redact and pack, one written table per stage.
+
+Defined results: null texts count as empty, and one of them stays; rows without an id are
+treated like others, but of copies one with an id stays; rows that repeat an id are each
+judged by their own text; other columns pass through all stages but the last, whatever
+their names; without labels of both kinds nothing is toxic; an empty table gives no sequences.
+"""
 
 from __future__ import annotations
 
