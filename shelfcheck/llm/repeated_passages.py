@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcheck.llm.batches import ragged_take, text_bytes, text_slices
-from shelfcheck.llm.blocks import block_pairs, compare_blocks, whole_groups
+from shelfcheck.llm.blocks import block_pairs, compare_blocks
 from shelfcheck.llm.folders import written
 
 #: Bytes of a string that counts as repeated, and of the strings whose hashes choose anchors.
@@ -130,17 +130,31 @@ def pieces(docs: DataFrame) -> DataFrame:
 
 
 def sorted_out(found: DataFrame) -> DataFrame:
-    """What repeats: whole pieces (``open`` false), and first pieces that share their anchor with others or loop (``open``)."""
+    """What repeats: whole pieces (``open`` false), and first pieces that share their anchor with others or loop (``open``).
+
+    A task keeps two rows at most between batches, however many pieces have one anchor.
+    """
 
     def run(batches):
-        for table in whole_groups(batches, ["anchor"], rows=200_000):
+        # Of the anchor that the last batch ended in: its first row and the first one of its last piece.
+        held, told = [], np.zeros(0, bool)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            table = pa.Table.from_batches([*held, batch]).combine_chunks()
             anchor, piece, doc, start, loops, again = (table[c].to_numpy() for c in ("anchor", "piece", "doc_id", "start", "loops", "again"))
             repeated = again | _repeats(anchor, piece, doc, start)
-            first = np.append(True, (anchor[1:] != anchor[:-1]) | (piece[1:] != piece[:-1])) & ~again
-            group = np.cumsum(np.append(0, anchor[1:] != anchor[:-1]))
+            new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+            new_piece = new_anchor | np.append(True, piece[1:] != piece[:-1])
+            first = new_piece & ~again
+            group = np.cumsum(new_anchor) - 1
             shared = first & (loops | (np.bincount(group, weights=first)[group] > 1))
+            told = np.append(told, np.zeros(batch.num_rows, bool))
             out = table.select(["doc_id", "start", "windows", "anchor"]).append_column("open", pa.array(shared))
-            yield from out.filter(pa.array(repeated | shared)).to_batches()
+            yield from out.filter(pa.array((repeated | shared) & ~told)).to_batches()
+            told |= repeated | shared
+            keep = np.unique([np.flatnonzero(new_anchor)[-1], np.flatnonzero(new_piece)[-1]])
+            held, told = table.take(pa.array(keep)).to_batches(), told[keep]
 
     # Rows known to repeat need no owner: they spread by document, so that copies never crowd one task.
     owner = F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))

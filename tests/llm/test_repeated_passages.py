@@ -50,3 +50,22 @@ def test_another_text_with_the_same_id_stays_whole(spark, scratch):
     docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, b)], "doc_id long, text string")
     got = {(r.doc_id, r.n_bytes): r.n_removed for r in R.without_repeats(docs, scratch + "/d").collect()}
     assert {k: got[k] for k in [(1, 900), (2, 900), (2, 300)]} == {(1, 900): 0, (2, 900): 0, (2, 300): 0}
+
+
+def test_one_passage_in_many_pieces_over_many_batches(spark, scratch):
+    # One anchor with equal and different pieces, whose rows arrive in batches of every size.
+    rows = [(5, 1, d, 0, 10, False, d > 2 and d % 3 == 0) for d in range(40)]
+    rows += [(5, 2, d, 7, 10, False, False) for d in range(40, 50)] + [(6, 3, 1, 90, 10, False, False), (7, 4, 1, 200, 10, True, False)]
+    rows += [(8, p, 2, p * 100, 10, False, False) for p in range(9)] + [(9, 1, d, 500, 10, False, False) for d in range(9)]
+    found = spark.createDataFrame(rows, "anchor long, piece long, doc_id long, start long, windows long, loops boolean, again boolean")
+    first = {(5, 0, 0), (5, 40, 7), (7, 1, 200)} | {(8, 2, p * 100) for p in range(9)}
+    want = sorted([(*f, True) for f in first] + [(r[0], r[2], r[3], False) for r in rows if r[0] in (5, 9) and (r[0], r[2], r[3]) not in first | {(9, 0, 500)}])
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for rows_each in (1, 2, 3, 7, 10_000):
+            spark.conf.set(size, rows_each)
+            got = sorted((r.anchor, r.doc_id, r.start, r.open) for r in R.sorted_out(found).collect())
+            assert got == want, rows_each
+    finally:
+        spark.conf.set(size, before)
