@@ -15,19 +15,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcheck.llm.folders import written
+
 #: Items a block holds.
 BLOCK = 4096
 
 
-def block_pairs(entries: DataFrame, *item: str, block: int = BLOCK) -> DataFrame:
+def block_pairs(entries: DataFrame, *item: str, folder: str, block: int = BLOCK) -> DataFrame:
     """Give each entry of ``entries(bucket, ...)``, which ``item`` tells apart, the comparisons it takes part in.
 
     Adds ``i`` and ``j`` (the two blocks to compare) and ``side`` (which of them
     holds the entry). A bucket that fits one block has one comparison, and one of
     n blocks has n(n+1)/2, over as many tasks.
+
+    The buckets that need cutting are counted first and written to ``folder``. Spark
+    then knows how few they are and sends them to the entries, so that a large bucket
+    is cut where its entries are and never gathers in one task.
     """
     large = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > block)
-    large = large.select("bucket", F.ceil(F.col("held") / block).cast("int").alias("blocks"))
+    large = written(large.select("bucket", F.ceil(F.col("held") / block).cast("int").alias("blocks")), folder)
     return (
         entries.join(large, "bucket", "left")
         .withColumn("blocks", F.coalesce("blocks", F.lit(1)))

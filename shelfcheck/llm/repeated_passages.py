@@ -226,7 +226,7 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     found = written(sorted_out(pieces(docs)), f"{folder}/pieces")
     shared = found.where("open").select(F.col("anchor").alias("bucket"), "doc_id", "start", "windows")
     body = F.expr(f"substring(cast(text as binary), cast(start + 1 as int), cast(windows + {MATCH - 1} as int))")
-    texts = block_pairs(shared, "doc_id", "start").join(docs.select("doc_id", "text"), "doc_id").withColumn("body", body).drop("text")
+    texts = block_pairs(shared, "doc_id", "start", folder=f"{folder}/large").join(docs.select("doc_id", "text"), "doc_id").withColumn("body", body).drop("text")
     texts = texts.where(F.length("body") == F.col("windows") + MATCH - 1)  # not so in another text with the same id
     marked = compare_blocks(texts, _mark, "doc_id long, start long, windows long")
     return found.where("not open").select("doc_id", "start", "windows").union(marked)

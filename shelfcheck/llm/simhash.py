@@ -138,7 +138,8 @@ def near_duplicates(docs: DataFrame, folder: str, words: int = SHINGLE_WORDS) ->
     """One row per document: doc_id, fingerprint (16 hex digits), component_id (smallest doc_id reachable by links)."""
     prints = written(fingerprints(docs, words), f"{folder}/fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = compare_blocks(block_pairs(_entries(distinct.select("fingerprint")), "fingerprint"), _compare, "a long, b long")
+    pairs = block_pairs(_entries(distinct.select("fingerprint")), "fingerprint", folder=f"{folder}/large")
+    links = compare_blocks(pairs, _compare, "a long, b long")
     groups = written(components(links).select(F.col("node").alias("fingerprint"), "component"), f"{folder}/groups")
     first = distinct.join(groups, "fingerprint").groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = groups.join(first, "component").select("fingerprint", "component_id")

@@ -48,3 +48,23 @@ def test_pairs_near_the_threshold_are_found(spark, scratch):
     docs = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<float>")
     found = sum(r.n_links for r in E.near_duplicates(docs, scratch + "/d").collect())
     assert 0.995 * links <= found <= links, (found, links)
+
+
+def test_zeros_of_either_sign_are_equal(spark, scratch):
+    rows = [(1, [0.0, 1.0, 2.0]), (2, [-0.0, 1.0, 2.0]), (3, [2.0, 1.0, 0.0]), (4, [2.0, 1.0, -0.0])]
+    got = E.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scratch + "/e").collect()
+    assert sorted(tuple(r)[:3] for r in got) == [(1, 1, 1), (2, 1, 1), (3, 1, 3), (4, 1, 3)]
+
+
+def test_sketches_keep_every_pair_at_the_threshold():
+    rng = np.random.default_rng(4)
+    a, b = rng.standard_normal((2, 20_000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+
+    def differ(x, y):
+        return np.bitwise_count((E.sketches(x) ^ E.sketches(y)).view(np.uint64)).sum(axis=1)
+
+    assert (differ(a, 0.9 * a + np.sqrt(0.19) * b) <= E.DIFFERENT).all()
+    assert (differ(a, b) <= E.DIFFERENT).mean() < 0.001

@@ -1,4 +1,5 @@
 import random
+import uuid
 
 import numpy as np
 import xxhash
@@ -66,20 +67,21 @@ def test_groups_match_brute_force(spark, scratch):
     assert S.near_duplicates(docs.limit(0), scratch + "/c").count() == 0
 
 
-def test_links_reach_over_the_highest_bit(spark):
+def test_links_reach_over_the_highest_bit(spark, scratch):
     base, far = 0x0123456789ABCDEF, 0x7000000000000000
     near = [base ^ (1 << 63) ^ sum(1 << b for b in bits) for bits in ((), (0,), (0, 40), (62, 61))]
     apart = [far, far ^ (0b11111 << 59)]
     for pairs, linked in (([(base, n) for n in near], True), ([apart], False)):
         for pair in pairs:
             signed = np.array(pair, dtype=np.uint64).view(np.int64)
-            found = compare_blocks(block_pairs(S._entries(spark.createDataFrame([(int(v),) for v in signed], "fingerprint long")), "fingerprint"), S._compare, "a long, b long")
+            entries = S._entries(spark.createDataFrame([(int(v),) for v in signed], "fingerprint long"))
+            found = compare_blocks(block_pairs(entries, "fingerprint", folder=f"{scratch}/{uuid.uuid4()}"), S._compare, "a long, b long")
             assert (found.count() > 0) == linked, [f"{v:016x}" for v in pair]
 
 
-def test_large_buckets_are_cut_into_blocks(spark):
+def test_large_buckets_are_cut_into_blocks(spark, scratch):
     values = [(1, (1 << 40) + (1 << b) + (1 << c)) for b in range(20) for c in range(b)]
-    pairs = block_pairs(spark.createDataFrame(values, "bucket long, fingerprint long"), "fingerprint", block=16)
+    pairs = block_pairs(spark.createDataFrame(values, "bucket long, fingerprint long"), "fingerprint", folder=f"{scratch}/large", block=16)
     assert pairs.select("i", "j").distinct().count() > 50
     links = compare_blocks(pairs, S._compare, "a long, b long")
     found = components(links)
