@@ -55,9 +55,8 @@ def start_notice_records(
 ):
     stream = (
         spark.readStream.schema(RECALL_NOTICES)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(input_dir)
+        .parquet(f"{input_dir.rstrip('/')}/{file_glob}")  # a match is a file, or a folder of part files
     )
     writer = notice_records(stream).writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -4,6 +4,7 @@ import os
 import shutil
 
 from fixture_sources import PRICES, RECALLS, fixture_sources
+from shelfcheck import queries as Q
 from shelfcheck import schemas
 from shelfcheck.plans.tables import EvidenceTables
 from shelfcheck.streaming import notices as notices_stream
@@ -91,3 +92,16 @@ def test_upload_stream_restart_reviews_each_file_once(spark, scratch):
     assert sorted(r["file_id"] for r in validation.collect()) == [1, 2, 3]
     want = review.supplier_review(t)
     assert _rows(rows.select(*want.columns)) == _rows(want)
+
+
+def _folder_of_part_files(spark, scratch, uploads=()):
+    """Every source table as a folder of several part files, as Spark writes it."""
+    sources = fixture_sources(spark, uploads)
+    for table in schemas.SOURCE_SCHEMAS:
+        getattr(sources, table).repartition(3).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    return scratch
+
+
+def test_notice_stream_reads_folders_of_part_files(spark, scratch):
+    folder = _folder_of_part_files(spark, scratch)
+    assert _rows(Q.notice_stream_links(spark, folder)) == _rows(Q.recall_links(spark, folder)) != []
