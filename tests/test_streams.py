@@ -105,3 +105,10 @@ def _folder_of_part_files(spark, scratch, uploads=()):
 def test_notice_stream_reads_folders_of_part_files(spark, scratch):
     folder = _folder_of_part_files(spark, scratch)
     assert _rows(Q.notice_stream_links(spark, folder)) == _rows(Q.recall_links(spark, folder)) != []
+
+
+def test_correction_stream_reads_folders_of_part_files(spark, scratch):
+    folder = _folder_of_part_files(spark, scratch)
+    got = Q.price_stream_corrections(spark, folder).select("price_id", "observed_on", "changes")
+    assert _rows(got.drop("changes")) == _rows(Q.prices_accepted(spark, folder).select("price_id", "observed_on"))
+    assert {r.price_id: r.changes for r in got.collect()}[2] == 1
