@@ -112,3 +112,8 @@ def test_correction_stream_reads_folders_of_part_files(spark, scratch):
     got = Q.price_stream_corrections(spark, folder).select("price_id", "observed_on", "changes")
     assert _rows(got.drop("changes")) == _rows(Q.prices_accepted(spark, folder).select("price_id", "observed_on"))
     assert {r.price_id: r.changes for r in got.collect()}[2] == 1
+
+
+def test_price_stream_reads_folders_of_part_files(spark, scratch):
+    folder = _folder_of_part_files(spark, scratch)
+    assert _rows(Q.price_stream_counts(spark, folder)) == _rows(Q.price_counts_by_code(spark, folder)) != []
