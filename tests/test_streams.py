@@ -117,3 +117,13 @@ def test_correction_stream_reads_folders_of_part_files(spark, scratch):
 def test_price_stream_reads_folders_of_part_files(spark, scratch):
     folder = _folder_of_part_files(spark, scratch)
     assert _rows(Q.price_stream_counts(spark, folder)) == _rows(Q.price_counts_by_code(spark, folder)) != []
+
+
+def test_upload_stream_reads_folders_of_part_files(spark, scratch):
+    from datetime import datetime
+
+    # Made-up supplier uploads for the test.
+    files = [(k, "A", f"{k}.csv", datetime(2026, 3, k), f"sku,barcode\nS{k},3017620422003\n") for k in (1, 2, 3)]
+    folder = _folder_of_part_files(spark, scratch, files)
+    got = Q.supplier_file_stream_review(spark, folder)
+    assert _rows(got) == _rows(Q.supplier_review(spark, folder).select(*got.columns)) != []
