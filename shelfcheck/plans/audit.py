@@ -84,19 +84,25 @@ def notice_price_evidence(t: EvidenceTables) -> DataFrame:
     per_code = t.prices.groupBy("gtin").agg(
         F.count(F.lit(1)).alias("n"), F.max("observed_on").alias("last")
     )
-    volume = links.join(per_code, "gtin", "left").groupBy("notice_id").agg(
+    # ... and stores as distinct (code, store) pairs, so no price row is counted twice.
+    code_stores = t.prices.where(F.col("location_id").isNotNull()).select("gtin", "location_id").distinct()
+    sold = code_stores.groupBy("gtin").agg(F.count(F.lit(1)).alias("stores"))
+    volume = links.join(per_code, "gtin", "left").join(sold, "gtin", "left").groupBy("notice_id").agg(
         F.count_distinct("gtin").alias("linked_codes"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("price_rows"),
         F.max("last").alias("last_price_date"),
+        F.max(F.struct(F.coalesce("stores", F.lit(0).cast("bigint")).alias("stores"), "gtin")).alias("widest"),
     )
-    # ... and stores as distinct (code, store) pairs, so no price row is counted twice.
-    code_stores = t.prices.where(F.col("location_id").isNotNull()).select("gtin", "location_id").distinct()
-    stores = links.join(code_stores, "gtin").groupBy("notice_id").agg(
-        F.count_distinct("location_id").alias("stores")
+    # The stores of a notice's most widely sold code count as a number. Only stores that another
+    # code adds to them are listed, once for each pair of codes, however many notices name it.
+    others = links.join(volume.select("notice_id", F.col("widest.gtin").alias("widest")), "notice_id").where("gtin != widest")
+    added = others.select("widest", "gtin").distinct().join(code_stores, "gtin").join(
+        code_stores.select(F.col("gtin").alias("widest"), "location_id"), ["widest", "location_id"], "left_anti"
     )
-    return volume.join(stores, "notice_id", "left").select(
+    more = others.join(added, ["widest", "gtin"]).groupBy("notice_id").agg(F.count_distinct("location_id").alias("more"))
+    return volume.join(more, "notice_id", "left").select(
         "notice_id", "linked_codes", "price_rows",
-        F.coalesce("stores", F.lit(0).cast("bigint")).alias("stores"), "last_price_date",
+        (F.col("widest.stores") + F.coalesce("more", F.lit(0))).alias("stores"), "last_price_date",
     )
 
 

@@ -3,9 +3,12 @@
 import contextlib
 import io
 import os
+from datetime import date, timedelta
 
 import pytest
 
+from fixture_sources import T1, _notice, _price, fixture_sources
+from shelfcheck import schemas
 from shelfcheck.plans import analytics, audit, measures, star, subset
 from shelfcheck.plans.snapshot import tables_for
 from shelfcheck.plans.tables import EvidenceTables
@@ -56,3 +59,32 @@ def test_no_cartesian_or_nested_loop_joins(derived, job):
     text = plan(df)
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def _joined_rows(df) -> int:
+    """The most rows that a join of the plan gives when it runs."""
+    df.collect()
+    most, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if "Join" in node.nodeName():
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+@pytest.mark.parametrize("report", [audit.notice_price_evidence])
+def test_hot_code_does_not_multiply_prices_by_notices(spark, report):
+    code, other, n = "3017620422003", "96385074", 400
+    prices = [_price(i, code, 1.0, "EUR", date(2024, 1, 1) + timedelta(i), i, T1) for i in range(n)]
+    prices += [_price(n + i, other, 1.0, "EUR", date(2024, 1, 1), n - i, T1) for i in range(3)]
+    notices = [_notice(f"N{i}", "alimentation", 1, "2024-03-01", "x", None, f'["{code}", "|{other}"]') for i in range(n)]
+    sources = fixture_sources(spark).replace(
+        price_observations=spark.createDataFrame(prices, schemas.PRICE_OBSERVATIONS),
+        recall_notices=spark.createDataFrame(notices, schemas.RECALL_NOTICES),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _joined_rows(report(EvidenceTables(sources))) <= 10 * n
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
