@@ -6,7 +6,7 @@ code (or per code and store) before it meets notices or stores.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcheck.functions.recall import utc_date
@@ -198,18 +198,38 @@ def recalled_product_sightings(t: EvidenceTables) -> DataFrame:
         "notice_id", _day(F.col("sale_start")).alias("start"), _day(F.col("sale_end")).alias("end"), utc_date(F.col("published_at")).alias("published")
     )
     links = t.recall_links.select("notice_id", "gtin").join(notices, "notice_id")
-    # A hot code reaches the join with one row per day and store.
-    seen = t.prices.groupBy("gtin", "observed_on", "location_id").agg(F.count(F.lit(1)).alias("n"))
-    after = F.col("observed_on") > F.col("published")
-    n = F.coalesce("n", F.lit(0))
-    counted = links.join(seen, "gtin", "left").groupBy("notice_id", "gtin", "start", "end", "published").agg(
-        F.sum(F.when(F.col("observed_on").between(F.col("start"), F.col("end")), n).otherwise(0)).alias("in_sale_period"),
-        F.sum(F.when(after, n).otherwise(0)).alias("after_notice"),
-        F.count_distinct(F.when(after, F.col("location_id"))).alias("stores_after"),
-        F.max(F.when(after, F.col("observed_on"))).alias("last_seen_after"),
-    )
-    dated, period = F.col("published").isNotNull(), F.col("start").isNotNull() & F.col("end").isNotNull()
-    return counted.select(
-        "notice_id", "gtin", F.when(period, F.col("in_sale_period")).alias("in_sale_period"),
-        *[F.when(dated, F.col(c)).alias(c) for c in ("after_notice", "stores_after", "last_seen_after")],
+    # Links ask for running totals of their code at three days, so that a hot code's prices never meet its notices.
+    asked = links.select("notice_id", "gtin", F.explode(F.create_map(
+        F.lit("start"), "start", F.lit("end"), "end", F.lit("published"), "published",
+    )).alias("which", "day"))
+    zero = F.lit(0).cast("bigint")
+    per_day = t.prices.groupBy("gtin", F.col("observed_on").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    # A store is seen after a day exactly if its last sighting is later.
+    last_seen = t.prices.where(F.col("location_id").isNotNull()).groupBy("gtin", "location_id").agg(F.max("observed_on").alias("day"))
+    stores = last_seen.groupBy("gtin", "day").agg(F.count(F.lit(1)).alias("stores"))
+    events = (
+        per_day.withColumn("stores", zero).unionByName(stores.withColumn("n", zero))
+        .join(links.select("gtin").distinct(), "gtin", "left_semi")
+        .unionByName(asked.where("day is not null").select("gtin", "day", zero.alias("n"), zero.alias("stores")).distinct())
+    )
+    code = Window.partitionBy("gtin")
+    until = code.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = events.groupBy("gtin", "day").agg(F.sum("n").alias("n"), F.sum("stores").alias("stores")).select(
+        "gtin", "day",
+        F.sum("n").over(until).alias("until"),
+        (F.sum("n").over(until) - F.col("n")).alias("before"),
+        (F.sum("n").over(code) - F.sum("n").over(until)).alias("after"),
+        (F.sum("stores").over(code) - F.sum("stores").over(until)).alias("stores_after"),
+        F.max(F.when(F.col("n") > 0, F.col("day"))).over(code).alias("last"),
+    )
+
+    def at(which: str, value: str | Column) -> Column:
+        return F.max(F.when(F.col("which") == which, F.col(value) if isinstance(value, str) else value))
+
+    in_period = at("end", "until") - at("start", "before")
+    return asked.join(totals, ["gtin", "day"], "left").groupBy("notice_id", "gtin").agg(
+        F.when(in_period < 0, 0).otherwise(in_period).alias("in_sale_period"),  # the period ends before it starts
+        at("published", "after").alias("after_notice"),
+        at("published", "stores_after").alias("stores_after"),
+        at("published", F.when(F.col("last") > F.col("day"), F.col("last"))).alias("last_seen_after"),
     )

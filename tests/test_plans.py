@@ -73,7 +73,7 @@ def _joined_rows(df) -> int:
     return most
 
 
-@pytest.mark.parametrize("report", [audit.notice_price_evidence])
+@pytest.mark.parametrize("report", [audit.notice_price_evidence, audit.recalled_product_sightings])
 def test_hot_code_does_not_multiply_prices_by_notices(spark, report):
     code, other, n = "3017620422003", "96385074", 400
     prices = [_price(i, code, 1.0, "EUR", date(2024, 1, 1) + timedelta(i), i, T1) for i in range(n)]
