@@ -67,8 +67,9 @@ def token_counts(spark: SparkSession, folder: str, scratch: str, end_id: int, to
         .select("path", "block", "first", (F.col("tails") - F.col("at_mark")).alias("carried"), "last")
     )
     total = F.col("n") + F.when(F.col("k") == 0, F.col("carried")).otherwise(0)
+    # Counts take little room in files but much in memory, so neither side is broadcast for its file size.
     return (
-        runs.join(summary, ["path", "block"])
+        runs.join(summary.hint("merge"), ["path", "block"])
         .select(F.regexp_extract("path", "[^/]+$", 0).alias("file"), (F.col("first") + F.col("k")).alias("place"), total.alias("n_tokens"), (~F.col("open")).alias("closed"), (F.col("block") == F.col("last")).alias("at_end"))
         .where("closed or at_end and n_tokens > 0")
         .drop("at_end")

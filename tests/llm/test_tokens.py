@@ -1,4 +1,6 @@
 import hashlib
+import contextlib
+import io
 import os
 import random
 import zlib
@@ -85,6 +87,10 @@ def test_counts_over_block_ends(spark, scratch):
         want |= {(name, i): (n, i < len(counts) - 1) for i, n in enumerate(counts) if i < len(counts) - 1 or n}
     got = token_counts.token_counts(spark, scratch + "/in", scratch + "/runs", end_id=0, token_bytes=2, block_bytes=64)
     assert {(r.file, r.place): (r.n_tokens, r.closed) for r in got.collect()} == want
+    # Small files can hold millions of counts: a plan by file size must not send them through the driver.
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        got.explain()
+    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
 
 
 def test_packing_in_shares(spark):
