@@ -48,6 +48,10 @@ def test_top_k_per_status_limits_before_shuffle(published):
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_product_dimension_reads_the_catalogue_once(published):
+    assert plan(star.dim_product(published)).count("/catalogue]") == 1
+
+
 @pytest.mark.parametrize("job", ["catalogue", "measures", "audit", "exposure"])
 def test_no_cartesian_or_nested_loop_joins(derived, job):
     df = {
