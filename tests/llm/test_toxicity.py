@@ -91,3 +91,20 @@ def test_scores_and_one_training_step_equal_plain_loops():
             assert abs(step - slope / np.sqrt(1e-3 + slope * slope)) < 0.02, (new.shape, place, step, slope)
             checked += 1
     assert checked > 40
+
+
+def test_long_texts_are_learned_from_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "SHARE", 700)
+    rows = corpus(1500, 2)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string").selectExpr("doc_id", "concat(text, ' ', repeat('x', 20000)) AS text")
+    model = T.train(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    assert model is not None
+    fresh = corpus(300, 4)
+    scores = model.scores(pa.array([f"{t} {'x' * 20_000}" for _, t, _ in fresh]))
+    assert np.mean([(s >= 0.5) == y for s, (_, _, y) in zip(scores, fresh)]) > 0.95
+
+
+def test_packed_words_score_like_texts():
+    model, texts = T.Classifier.new(), ["one two", "", "three", "four one six seven", ""]
+    words = T.Words.of(pa.array(texts))
+    assert np.allclose(model.logits(T.Words.unpacked(words.packed())), model.logits(words), atol=1e-5)
