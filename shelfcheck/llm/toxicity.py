@@ -35,8 +35,10 @@ from pyspark.sql import functions as F
 
 from shelfcheck.llm.batches import text_slices
 
-#: Labelled texts, about, that one task learns from in each round.
+#: Labelled texts, about, that one task learns from in each round, as long as there are no more than MOST_SHARES.
 SHARE = 4000
+#: Bounds what the Spark driver merges in a round: about 3 MB a share.
+MOST_SHARES = 32
 
 BUCKETS = 1 << 15
 SIZE = 8
@@ -259,15 +261,16 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     texts = sum(counts.values())
     labelled = docs.select("doc_id", "text").join(known, "doc_id").withColumn("apart", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0)
     # A fixed order, so that the same tables give the same model.
-    shares = _packed(labelled.where("NOT apart")).repartition(math.ceil(texts / SHARE), "doc_id")
+    shares = _packed(labelled.where("NOT apart")).repartition(min(math.ceil(texts / SHARE), MOST_SHARES), "doc_id")
     shares = shares.sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "words", "toxic").persist(StorageLevel.DISK_ONLY)
     # Both classes count alike while the model learns; the thresholds then follow their true numbers.
     weights = np.array([texts / counts[t] / 2 for t in (0, 1)], np.float32)
     model = Classifier.new()
     for number in range(EPOCHS):
-        moved = _changes(shares, model, weights, number).groupBy("place").agg(F.avg("change"), F.avg("square")).toArrow()
-        place, *changes = (c.to_numpy() for c in moved.columns)
-        model.move(place, np.array(changes))
+        place, *changes = (c.to_numpy() for c in _changes(shares, model, weights, number).toArrow().columns)
+        tasks = np.bincount(place)
+        moved = np.flatnonzero(tasks)
+        model.move(moved, np.array([np.bincount(place, c)[moved] / tasks[moved] for c in changes]))
     shares.unpersist()
     model.squares = None
     found = _logits(labelled.where("apart"), model).groupBy("value", "language", "toxic").count().toArrow()
@@ -294,11 +297,11 @@ def _changes(shares: DataFrame, model: Classifier, weights: np.ndarray, number:
         for batch in batches:
             toxic = batch["toxic"].to_numpy()
             own.learn(batch["words"].to_pylist(), toxic.astype(np.float32), weights[toxic], number)
-        change = (own.state() - shared.value.state()).astype(float)
+        change = own.state() - shared.value.state()
         moved = np.flatnonzero(change.any(axis=0))
-        yield pa.record_batch([pa.array(moved), *map(pa.array, change[:, moved])], ["place", "change", "square"])
+        yield pa.record_batch([pa.array(moved.astype(np.int32)), *map(pa.array, change[:, moved])], ["place", "change", "square"])
 
-    return shares.select("words", "toxic").mapInArrow(run, "place long, change double, square double")
+    return shares.select("words", "toxic").mapInArrow(run, "place int, change float, square float")
 
 
 def _logits(examples: DataFrame, model: Classifier) -> DataFrame:
