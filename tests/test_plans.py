@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 
 from fixture_sources import T1, _notice, _price, fixture_sources
-from shelfcheck import schemas
+from shelfcheck import queries, schemas
 from shelfcheck.plans import analytics, audit, measures, star, subset
 from shelfcheck.plans.snapshot import tables_for
 from shelfcheck.plans.tables import EvidenceTables
@@ -52,6 +52,28 @@ def test_product_dimension_reads_the_catalogue_once(published):
     assert plan(star.dim_product(published)).count("/catalogue]") == 1
 
 
+@pytest.mark.parametrize("report", [queries.star_measures])
+def test_reports_read_no_details_that_they_do_not_show(spark, data_dir, report):
+    text = plan(report(spark, os.path.join(data_dir, "sf0.001")))
+    assert "categories_tags" not in text and "location_osm_display_name" not in text
+
+
+def test_brief_tables_keep_the_same_records(spark):
+    # Made up for the test: the records of a key differ only in columns behind the business order.
+    products = [("96385074", [("fr", "Noix")], brand, quantity, value, "g", [tag], None, 100)
+                for brand, quantity, value, tag in (("B", "1", "9", "x"), ("A", "2", "8", "y"), ("A", "2", "7", "z"), (None, "0", "1", "a"))]
+    prices = [_price(1, "96385074", 2.0, "EUR", date(2024, 1, 1), place, T1, unit) for place, unit in ((7, "UNIT"), (5, "UNIT"), (3, None))]
+    sources = fixture_sources(spark).replace(
+        product_records=spark.createDataFrame(products, schemas.PRODUCT_RECORDS),
+        price_observations=spark.createDataFrame(prices, schemas.PRICE_OBSERVATIONS),
+    )
+    full, brief = EvidenceTables(sources), EvidenceTables(sources, brief=True)
+    for name in ("products", "prices", "catalogue", "locations"):
+        short = getattr(brief, name)
+        assert short.collect() == getattr(full, name).select(*short.columns).collect()
+    assert (brief.products.first()["brand"], brief.prices.first()["location_id"]) == ("A", 5)
+
+
 @pytest.mark.parametrize("job", ["catalogue", "measures", "audit", "exposure"])
 def test_no_cartesian_or_nested_loop_joins(derived, job):
     df = {
