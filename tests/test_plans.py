@@ -52,7 +52,7 @@ def test_product_dimension_reads_the_catalogue_once(published):
     assert plan(star.dim_product(published)).count("/catalogue]") == 1
 
 
-@pytest.mark.parametrize("report", [queries.star_measures])
+@pytest.mark.parametrize("report", [queries.star_measures, queries.rollup_coverage])
 def test_reports_read_no_details_that_they_do_not_show(spark, data_dir, report):
     text = plan(report(spark, os.path.join(data_dir, "sf0.001")))
     assert "categories_tags" not in text and "location_osm_display_name" not in text
