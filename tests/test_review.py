@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixture_sources import fixture_sources
 from shelfcheck.plans import review
@@ -108,3 +109,16 @@ def test_exposure_per_supplier(reviewed):
     got = {r["supplier_name"]: tuple(r)[1:] for r in review.supplier_exposure(rows, t.supplier_files).collect()}
     # files, rows, rows to review, rows with candidate notices, codes among those
     assert got == {"Supplier A": (1, 3, 3, 2, 2), "Supplier B": (1, 1, 1, 1, 1)}
+
+
+def test_rows_of_a_common_code_are_spread_over_tasks(spark):
+    # Made up for the test: one code on every row, and a row without a valid code.
+    text = "sku,barcode\n" + "".join(f"S{i},3017620422003\n" for i in range(2000)) + "X,12\n"
+    rows = review.supplier_review(EvidenceTables(fixture_sources(spark, [(1, "Supplier A", "a.csv", T, text)])))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = rows.select("row", "notice_count", F.size("notices").alias("listed"), F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted((r["row"], r["notice_count"], r["listed"]) for r in got) == [(i, 2, 2) for i in range(1, 2001)] + [(2001, 0, 0)]
+    assert len({r["task"] for r in got if r["notice_count"]}) > 1
